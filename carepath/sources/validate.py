@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,7 +57,24 @@ def validate_sources(
     """One row per table: row count, schema differences and an ``ok`` flag."""
     parts = []
     for name in tables or CORE_TABLES:
-        raw = spark.read.parquet(table_path(folder, name))
+        try:
+            raw = spark.read.parquet(table_path(folder, name))
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            # An absent table: every declared column is missing.
+            declared = sorted(f.name for f in schema_of(name).fields)
+            parts.append(
+                spark.range(1).select(
+                    F.lit(name).alias("table_name"),
+                    F.lit(None).cast("bigint").alias("rows"),
+                    _array(declared).alias("missing"),
+                    _array([]).alias("mismatched"),
+                    _array([]).alias("extra"),
+                    F.lit(False).alias("ok"),
+                )
+            )
+            continue
         missing, mismatched, extra = compare_schema(schema_of(name), raw.schema)
         parts.append(
             raw.agg(F.count(F.lit(1)).alias("rows")).select(
