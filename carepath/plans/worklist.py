@@ -67,13 +67,20 @@ def build_stages(
     keep = stage or (lambda name, df: df)
     referrals = keep("referral_info", referral_info(src, cfg, detail))
     orders = keep("order_info", order_info(src, cfg, detail))
-    appointments = keep("schedule_info", schedule_info(src, referrals))
-    diagnoses = keep("encounter_dx", encounter_dx(src, orders, detail))
-    cpt = keep("procedure_cpt", procedure_cpt(src, orders))
+    if detail and stage is None:
+        # Unstaged, the detailed datasets would be recomputed inside every
+        # dataset they narrow.  The lean forms carry the same referral,
+        # coverage, encounter and procedure keys with far smaller plans.
+        referral_keys, order_keys = referral_info(src, cfg), order_info(src, cfg)
+    else:
+        referral_keys, order_keys = referrals, orders
+    appointments = keep("schedule_info", schedule_info(src, referral_keys))
+    diagnoses = keep("encounter_dx", encounter_dx(src, order_keys, detail))
+    cpt = keep("procedure_cpt", procedure_cpt(src, order_keys))
     if rank_all_spans:
-        coverage = coverage_info(src, cfg, referrals, detail)
+        coverage = coverage_info(src, cfg, referral_keys, detail)
     else:
-        coverage = rank1_spans(src, cfg, referrals, detail)
+        coverage = rank1_spans(src, cfg, referral_keys, detail)
     coverage = keep("coverage_info", coverage)
     return WorklistStages(referrals, orders, appointments, diagnoses, cpt, coverage, rank_all_spans)
 

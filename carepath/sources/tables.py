@@ -58,7 +58,14 @@ class Sources:
         return cls(spark, tables=tables)
 
     def _empty(self, table: str) -> DataFrame:
-        return self.spark.createDataFrame([], schema_of(table))
+        # A relation Catalyst knows to be empty (a false filter becomes an
+        # empty local relation), so joins against it fold away.
+        from pyspark.sql import functions as F
+
+        schema = schema_of(table)
+        return self.spark.range(1).select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+        ).where(F.lit(False))
 
     def table(self, name: str) -> DataFrame:
         if name not in ALL_TABLES:
@@ -97,13 +104,9 @@ class Sources:
     def codes(self, code_set: str) -> DataFrame:
         """The ``code -> name`` rows of one code table held in ``zc_codes``.
 
-        Copies of a row are dropped so that decoding never multiplies rows.
+        ``zc_codes`` holds each (code set, code) once, so decoding never
+        multiplies rows.
         """
         from pyspark.sql import functions as F
 
-        return (
-            self.table("zc_codes")
-            .filter(F.col("code_set") == code_set)
-            .select("code", "name")
-            .distinct()
-        )
+        return self.table("zc_codes").filter(F.col("code_set") == code_set).select("code", "name")
