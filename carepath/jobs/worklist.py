@@ -216,6 +216,30 @@ FROM d
 """
 
 
+def worklist_age_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """The backlog report: unscheduled pairs per scheduling status and order-age band."""
+    src, cfg = _inputs(spark, folder)
+    return worklist_plans.worklist_age_bands(src, cfg)
+
+
+WORKLIST_AGE_BANDS_SQL = f"""
+WITH ri AS ({REFERRAL_INFO_SQL}), oi AS ({ORDER_INFO_SQL}),
+pairs AS (
+  SELECT DISTINCT ri.referral_id, ri.order_id, ri.sched_status,
+         CAST(date_diff('day', oi.order_date, {AS_OF}) AS INTEGER) AS order_age
+  FROM ri JOIN oi ON ri.order_id = oi.order_proc_id
+  LEFT JOIN f_sched_appt a ON a.referral_id = ri.referral_id
+  WHERE a.contact_date IS NULL
+)
+SELECT sched_status AS scheduling_status,
+       CASE WHEN order_age < 0 THEN 'future' WHEN order_age <= 30 THEN '0-30'
+            WHEN order_age <= 90 THEN '31-90' WHEN order_age <= 180 THEN '91-180'
+            WHEN order_age <= 365 THEN '181-365' WHEN order_age > 365 THEN 'over 365' END AS age_band,
+       count(*) AS pairs, count(DISTINCT referral_id) AS referrals, max(order_age) AS oldest_order_age
+FROM pairs GROUP BY 1, 2
+"""
+
+
 def source_schema_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Every source file checked against its declared schema."""
     return validate_sources(spark, folder)

@@ -163,9 +163,10 @@ def unscheduled_referral_worklist(
 PAIR_COLUMNS = ("patient_id", "account_number", "referral_id", "order_id", "order_age")
 
 
-def referral_order_rows(src: Sources, cfg: WorklistConfig) -> DataFrame:
-    """referral_info joined to order_info, with the pair columns."""
-    r = referral_info(src, cfg).select("referral_id", "order_id", "pat_id")
+def referral_order_rows(src: Sources, cfg: WorklistConfig, extra: tuple[str, ...] = ()) -> DataFrame:
+    """referral_info joined to order_info, with the pair columns and any
+    ``extra`` referral_info columns."""
+    r = referral_info(src, cfg).select("referral_id", "order_id", "pat_id", *extra)
     o = order_info(src, cfg).select("order_proc_id", "hsp_account_id", "order_date")
     rows = r.join(o, r["order_id"] == o["order_proc_id"], "inner")
     return rows.select(
@@ -174,6 +175,7 @@ def referral_order_rows(src: Sources, cfg: WorklistConfig) -> DataFrame:
         "referral_id",
         "order_id",
         days_from("order_date", cfg.as_of).cast("int").alias("order_age"),
+        *extra,
     )
 
 
@@ -188,3 +190,43 @@ def unscheduled_referral_pairs(src: Sources, cfg: WorklistConfig) -> DataFrame:
     rows = referral_order_rows(src, cfg)
     rows = drop_fully_scheduled(rows, src.table("f_sched_appt"), "referral_id", "contact_date")
     return rows.distinct()
+
+
+# Order-age bands of the backlog report: (label, lowest age, highest age).
+AGE_BANDS: tuple[tuple[str, int | None, int | None], ...] = (
+    ("future", None, -1),
+    ("0-30", 0, 30),
+    ("31-90", 31, 90),
+    ("91-180", 91, 180),
+    ("181-365", 181, 365),
+    ("over 365", 366, None),
+)
+
+
+def age_band(age: F.Column) -> F.Column:
+    band = None
+    for label, low, high in AGE_BANDS:
+        test = F.lit(True)
+        if low is not None:
+            test = test & (age >= low)
+        if high is not None:
+            test = test & (age <= high)
+        band = F.when(test, label) if band is None else band.when(test, label)
+    return band
+
+
+def worklist_age_bands(src: Sources, cfg: WorklistConfig) -> DataFrame:
+    """Unscheduled pairs per scheduling status and order-age band, with the
+    number of distinct referrals and the oldest order age of each cell."""
+    rows = referral_order_rows(src, cfg, extra=("sched_status",))
+    rows = drop_fully_scheduled(rows, src.table("f_sched_appt"), "referral_id", "contact_date")
+    pairs = rows.select("referral_id", "order_id", "sched_status", "order_age").distinct()
+    return (
+        pairs.withColumn("age_band", age_band(F.col("order_age")))
+        .groupBy(F.col("sched_status").alias("scheduling_status"), "age_band")
+        .agg(
+            F.count(F.lit(1)).alias("pairs"),
+            F.count_distinct("referral_id").alias("referrals"),
+            F.max("order_age").alias("oldest_order_age"),
+        )
+    )
