@@ -20,11 +20,12 @@ def decode(
 ) -> DataFrame:
     """Adds ``name_col``, the name of ``code_col`` in ``codes`` (``code``, ``name``).
 
-    A NULL or unknown code gives NULL and keeps the row.
+    A NULL or unknown code gives NULL and keeps the row.  The join is on the
+    column name, so no helper column has to be dropped afterwards; like any
+    join on a name, it moves ``code_col`` to the front.
     """
-    key = f"__{name_col}_code"
-    lookup = codes.select(F.col("code").alias(key), F.col("name").alias(name_col))
-    return df.join(lookup, df[code_col] == lookup[key], "left").drop(key)
+    lookup = codes.select(F.col("code").alias(code_col), F.col("name").alias(name_col))
+    return df.join(lookup, code_col, "left")
 
 
 def join_first_line(
@@ -79,13 +80,12 @@ def left_enrich(
     The dimension is projected and renamed before the join, so one table can
     serve several roles (the same department table for the referred-to,
     ordering and encounter departments) without name clashes.  Unmatched
-    rows keep NULLs.
+    rows keep NULLs.  The join is on the column name ``left_key``.
     """
-    key = f"__{left_key}_{dim_key}_key"
     picked = dim.select(
-        F.col(dim_key).alias(key), *[F.col(src).alias(out) for out, src in columns.items()]
+        F.col(dim_key).alias(left_key), *[F.col(src).alias(out) for out, src in columns.items()]
     )
-    return left.join(picked, left[left_key] == picked[key], "left").drop(key)
+    return left.join(picked, left_key, "left")
 
 
 def drop_fully_scheduled(

@@ -149,7 +149,8 @@ def schedule_info(src: Sources, referrals: DataFrame) -> DataFrame:
     """Every appointment of a referral in ``referrals``, each source row once,
     with all its columns and the decoded status."""
     appts = semi_join(src.table("f_sched_appt"), referrals, "referral_id", "referral_id")
-    return decode(appts, src.codes("zc_appt_status"), "appt_status_c", "appt_status")
+    decoded = decode(appts, src.codes("zc_appt_status"), "appt_status_c", "appt_status")
+    return decoded.select(*appts.columns, "appt_status")
 
 
 COVERAGE_INFO_COLUMNS = (
