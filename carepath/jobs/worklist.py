@@ -17,7 +17,7 @@ from carepath.jobs.datasets import (
 )
 from carepath.jobs.filters import _inputs
 from carepath.jobs.sql_text import AS_OF, TYPE_NAMES_EXCLUDED
-from carepath.operators.ranking import number_within
+from carepath.operators.ranking import covered_points, number_within
 from carepath.plans import extract as extract_plans
 from carepath.plans import worklist as worklist_plans
 from carepath.plans.worklist import PAIR_COLUMNS, WORKLIST_COLUMNS, assemble, build_stages
@@ -145,28 +145,23 @@ def _profile(stages, rows: DataFrame) -> DataFrame:
         *[c.alias(n) for c, n in zip(_projection_columns(rows), names)],
         F.col("r_cvg_id").alias("__cvg"),
     )
-    # Lower-ranked spans are tested once per distinct (coverage, patient,
-    # order day) of the uninsured rows, not once per worklist row.
+    # Each distinct (coverage, patient, order day) of the uninsured rows is
+    # tested against the group's lower-ranked spans in one sorted sweep.
     lower = stages.coverage.filter(F.col("rn") > 1).select(
-        F.col("coverage_id").alias("__v_cvg"), F.col("pat_id").alias("__v_pat"),
+        F.col("coverage_id").alias("__cvg"), F.col("pat_id").alias("__pat"),
         "mem_eff_from_date", "mem_eff_to_date",
-    ).distinct()
+    )
     probes = keyed.filter(F.col("insurance_coverage_id").isNull()).select(
-        F.col("__cvg").alias("__p_cvg"), F.col("patient_id").alias("__p_pat"),
-        F.col("order_date").alias("__p_day"),
-    ).distinct()
-    at = F.col("__p_day").cast("timestamp_ntz")
-    hits = probes.join(
-        lower,
-        (probes["__p_cvg"] == lower["__v_cvg"]) & (probes["__p_pat"] == lower["__v_pat"])
-        & (lower["mem_eff_from_date"] <= at)
-        & (lower["mem_eff_to_date"].isNull() | (lower["mem_eff_to_date"] >= at)),
-        "left_semi",
+        "__cvg", F.col("patient_id").alias("__pat"), F.col("order_date").alias("__day")
+    )
+    hits = covered_points(
+        probes, lower, ["__cvg", "__pat"], "__day", "mem_eff_from_date", "mem_eff_to_date"
     ).withColumn("__hit", F.lit(True))
+    day = keyed["order_date"].cast("timestamp_ntz")
     flagged = keyed.join(
         hits,
-        (keyed["__cvg"] == hits["__p_cvg"]) & (keyed["patient_id"] == hits["__p_pat"])
-        & (keyed["order_date"] == hits["__p_day"]) & keyed["insurance_coverage_id"].isNull(),
+        (keyed["__cvg"] == hits["__cvg"]) & (keyed["patient_id"] == hits["__pat"])
+        & (day == hits["__day"]) & keyed["insurance_coverage_id"].isNull(),
         "left",
     ).select(*[keyed[n] for n in names], F.coalesce(hits["__hit"], F.lit(False)).alias("__hit"))
     distinct_rows = flagged.groupBy(*names).agg(F.max("__hit").alias("__hit"))

@@ -19,10 +19,17 @@ from carepath.operators.joins import (
     keep_unscheduled,
     semi_join,
 )
-from carepath.operators.ranking import first_per_group, latest_per_key, number_within
+from carepath.operators.ranking import (
+    covered_points,
+    first_per_group,
+    latest_per_key,
+    number_within,
+    running_within,
+)
 
 __all__ = [
     "attach_span",
+    "covered_points",
     "decode",
     "drop_fully_scheduled",
     "exclude_names",
@@ -38,6 +45,7 @@ __all__ = [
     "not_expired",
     "number_within",
     "open_or_recent",
+    "running_within",
     "semi_join",
     "within_lookback",
 ]

@@ -56,6 +56,55 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick(df, keys, order, largest=False)
 
 
+def running_within(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    how: str = "sum",
+    out: str = "running",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Adds ``out``: the running ``sum`` or ``max`` of ``value`` over the rows
+    of the same ``keys`` group up to and including this one, in ``order``
+    (ascending, NULLs first).  NULL values are ignored, as in SQL.
+
+    A range shuffle over (keys, order) cuts a large group into slices of
+    several partitions; each slice aggregates its own rows, and a small
+    table with one row per group and slice carries the total of the
+    earlier slices.  ``order`` should be a total order; rows tied on it may
+    see each other's values in either order.
+    """
+    keys, order = list(keys), list(order)
+    if how not in ("sum", "max"):
+        raise ValueError("how must be 'sum' or 'max'")
+    agg = F.sum if how == "sum" else F.max
+    ordering = [F.col(c).asc_nulls_first() for c in order]
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    # The partition count is fixed so the partition id is the same wherever
+    # the shuffle output is read.
+    sliced = (
+        df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], *ordering)
+        .withColumn("__pid", F.spark_partition_id())
+        .withColumn("__g", F.struct(*[F.col(k) for k in keys]))
+    )
+    running = Window.partitionBy("__g", "__pid").orderBy(*ordering).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = sliced.withColumn("__local", agg(value).over(running))
+    per_slice = sliced.groupBy("__g", "__pid").agg(agg(value).alias("__slice"))
+    before = Window.partitionBy("__g").orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_slice.select("__g", "__pid", agg("__slice").over(before).alias("__carry"))
+    joined = local.join(carry, ["__g", "__pid"])
+    if how == "sum":
+        total = F.coalesce(F.col("__carry"), F.lit(0)) + F.col("__local")
+    else:
+        total = F.greatest(F.col("__carry"), F.col("__local"))
+    return joined.select(*df.columns, total.alias(out))
+
+
 def number_within(
     df: DataFrame,
     keys: Sequence[str],
@@ -76,35 +125,13 @@ def number_within(
     keys, order = list(keys), list(order)
     columns = df.columns
     carried = [c for c in columns if c not in keys and c not in order]
-    ordering = [F.col(c).asc_nulls_first() for c in order + carried]
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    # Copies become one row with a multiplicity; pre-aggregated map-side.
+    # Copies become one row with a multiplicity, pre-aggregated map-side, so
+    # the remaining rows are totally ordered by all their columns.
     distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__m"))
-
-    # A range shuffle over (keys, ordering) cuts a large group into slices
-    # of several partitions.  The partition count is fixed so the partition
-    # id is the same wherever the shuffle output is read.
-    sliced = (
-        distinct.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], *ordering)
-        .withColumn("__pid", F.spark_partition_id())
-        .withColumn("__g", F.struct(*[F.col(k) for k in keys]))
-    )
-    running = Window.partitionBy("__g", "__pid").orderBy(*ordering).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = sliced.withColumn("__cum", F.sum("__m").over(running))
-
-    # Rows of the group in earlier slices: at most one row per slice and group.
-    per_slice = sliced.groupBy("__g", "__pid").agg(F.sum("__m").alias("__cnt"))
-    before = Window.partitionBy("__g").orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_slice.select(
-        "__g", "__pid", F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__off")
-    )
-    firsts = local.join(offsets, ["__g", "__pid"]).withColumn(
-        "__first", F.col("__off") + F.col("__cum") - F.col("__m") + 1
-    )
+    counted = running_within(distinct, keys, order + carried, "__m", "sum", "__cum", n)
+    firsts = counted.withColumn("__first", F.col("__cum") - F.col("__m") + 1)
 
     # Give the copies back their own numbers.  Rows with many copies are
     # cut into chunks that are spread over tasks before expanding.
@@ -117,9 +144,46 @@ def number_within(
     many = firsts.filter(F.col("__m") > chunk_rows)
     chunked = many.withColumn(
         "__chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("__m") - 1) / chunk_rows)))
-    ).repartition(n, "__g", "__chunk")
+    ).repartition(n, *keys, "__chunk")
     chunk_start = F.col("__chunk") * chunk_rows
     chunk_stop = F.least(F.col("__m"), chunk_start + chunk_rows) - 1
     return expand(few, F.lit(0), F.col("__m") - 1).unionByName(
         expand(chunked, chunk_start, chunk_stop)
     )
+
+
+def covered_points(
+    points: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    start: str,
+    end: str,
+) -> DataFrame:
+    """The ``points`` rows whose ``at`` lies in some interval of the same
+    ``keys`` group: ``start <= at`` and (``end >= at`` or ``end`` is NULL).
+
+    Intervals with a NULL start never cover.  Instead of pairing every point
+    with every interval of its group, points and interval starts are swept
+    in one sorted pass: a point is covered when the furthest end reached by
+    the intervals starting at or before it is at or after the point.
+    """
+    keys = list(keys)
+    open_end = F.lit("9999-12-31 23:59:59.999999").cast("timestamp_ntz")
+    spans = intervals.filter(F.col(start).isNotNull()).select(
+        *keys,
+        F.col(start).cast("timestamp_ntz").alias("__pos"),
+        F.lit(0).alias("__kind"),
+        F.coalesce(F.col(end).cast("timestamp_ntz"), open_end).alias("__reach"),
+    )
+    probes = points.select(
+        *keys,
+        F.col(at).cast("timestamp_ntz").alias("__pos"),
+        F.lit(1).alias("__kind"),
+        F.lit(None).cast("timestamp_ntz").alias("__reach"),
+    ).distinct()
+    swept = running_within(
+        spans.unionByName(probes), keys, ["__pos", "__kind", "__reach"], "__reach", "max", "__far"
+    )
+    hit = swept.filter((F.col("__kind") == 1) & (F.col("__far") >= F.col("__pos")))
+    return hit.select(*keys, F.col("__pos").alias(at))

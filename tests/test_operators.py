@@ -26,7 +26,7 @@ from carepath.operators.joins import (
     keep_unscheduled,
     semi_join,
 )
-from carepath.operators.ranking import first_per_group, latest_per_key, number_within
+from carepath.operators.ranking import covered_points, first_per_group, latest_per_key, number_within
 
 AS_OF = dt.date(2025, 6, 30)
 TS = "id long, ts timestamp_ntz"
@@ -205,3 +205,25 @@ def test_number_within_global_positions(spark):
     assert [r.pos for r in out] == list(range(1, 501))
     keys = [(r.a, r.b is not None, r.b or 0) for r in out]
     assert keys == sorted(keys)
+
+
+def test_covered_points_matches_brute_force(spark):
+    rng = random.Random(11)
+    base = dt.datetime(2024, 1, 1)
+    spans, points = [], []
+    for i in range(1500):
+        g = "hot" if i % 3 else f"g{i % 9}"
+        start = None if i % 50 == 0 else base + dt.timedelta(days=rng.randint(0, 300))
+        end = None if i % 7 == 0 else (start or base) + dt.timedelta(days=rng.randint(-5, 40))
+        spans.append((g, start, end))
+    for i in range(800):
+        g = "hot" if i % 2 else f"g{i % 11}"
+        points.append((g, base + dt.timedelta(days=rng.randint(-10, 360))))
+    s_df = spark.createDataFrame(spans, "g string, s timestamp_ntz, e timestamp_ntz")
+    p_df = spark.createDataFrame(points, "g string, at timestamp_ntz")
+    got = {(r.g, r.at) for r in covered_points(p_df, s_df, ["g"], "at", "s", "e").collect()}
+    want = {
+        (g, at) for g, at in points
+        if any(sg == g and s is not None and s <= at and (e is None or e >= at) for sg, s, e in spans)
+    }
+    assert got == want and want
