@@ -135,7 +135,7 @@ def worklist_profile(spark: SparkSession, folder: str) -> DataFrame:
     undated appointment, insured rows, rows whose rank-1 span hides a
     matching lower-ranked span, and rows with a negative order age."""
     src, cfg = _inputs(spark, folder)
-    stages = build_stages(src, cfg)
+    stages = build_stages(src, cfg, narrow=False)
     return _profile(stages, assemble(stages, cfg))
 
 

@@ -142,6 +142,6 @@ def unscheduled_referrals(
     src: Sources, cfg: WorklistConfig, stages: WorklistStages | None = None
 ) -> DataFrame:
     """The distinct 105-column extract rows (unsorted; ``write_extract`` sorts)."""
-    stages = stages or build_stages(src, cfg, detail=True, rank_all_spans=False)
+    stages = stages or build_stages(src, cfg, detail=True, rank_all_spans=False, narrow=False)
     rows = assemble(stages, cfg)
     return rows.select(*[_column(out, source) for out, source in EXTRACT_COLUMNS]).distinct()

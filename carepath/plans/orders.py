@@ -137,13 +137,16 @@ def primary_diagnoses(src: Sources) -> DataFrame:
     return dx.join(enc, "pat_enc_csn_id", "inner")
 
 
-def encounter_dx(src: Sources, orders: DataFrame, detail: bool = False) -> DataFrame:
-    """Primary diagnoses of the encounters that carry ``orders``.
+def encounter_dx(src: Sources, orders: DataFrame | None, detail: bool = False) -> DataFrame:
+    """Primary diagnoses of the encounters that carry ``orders`` (of every
+    encounter when ``orders`` is None).
 
     With ``detail`` the diagnosis code (the ICD-10 list, else the ICD-9
     list; an empty string is kept) and name come from the diagnosis master.
     """
-    dx = semi_join(primary_diagnoses(src), orders, "pat_enc_csn_id", "order_csn")
+    dx = primary_diagnoses(src)
+    if orders is not None:
+        dx = semi_join(dx, orders, "pat_enc_csn_id", "order_csn")
     columns = ["pat_enc_csn_id", "referral_id", "dx_id"]
     if detail:
         edg = src.table("clarity_edg").select(

@@ -145,12 +145,21 @@ def worklist_referral_keys(referrals: DataFrame) -> DataFrame:
     return referrals.groupBy("referral_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _with_appt_status(src: Sources, appts: DataFrame) -> DataFrame:
+    decoded = decode(appts, src.codes("zc_appt_status"), "appt_status_c", "appt_status")
+    return decoded.select(*appts.columns, "appt_status")
+
+
+def all_appointments(src: Sources) -> DataFrame:
+    """Every appointment with all its columns and the decoded status."""
+    return _with_appt_status(src, src.table("f_sched_appt"))
+
+
 def schedule_info(src: Sources, referrals: DataFrame) -> DataFrame:
     """Every appointment of a referral in ``referrals``, each source row once,
     with all its columns and the decoded status."""
     appts = semi_join(src.table("f_sched_appt"), referrals, "referral_id", "referral_id")
-    decoded = decode(appts, src.codes("zc_appt_status"), "appt_status_c", "appt_status")
-    return decoded.select(*appts.columns, "appt_status")
+    return _with_appt_status(src, appts)
 
 
 COVERAGE_INFO_COLUMNS = (
@@ -163,13 +172,18 @@ COVERAGE_DETAIL_COLUMNS = (
 )
 
 
-def recent_spans(src: Sources, cfg: WorklistConfig, referrals: DataFrame, detail: bool = False) -> DataFrame:
-    """Open or recently ended spans of the referrals' first-listed coverages.
+def recent_spans(
+    src: Sources, cfg: WorklistConfig, referrals: DataFrame | None, detail: bool = False
+) -> DataFrame:
+    """Open or recently ended spans of the referrals' first-listed coverages
+    (of every coverage when ``referrals`` is None).
 
     The member is not checked against the referral's patient here; the
     worklist matches the patient when it attaches the span.
     """
-    spans = semi_join(src.table("coverage_mem_list"), referrals, "coverage_id", "cvg_id")
+    spans = src.table("coverage_mem_list")
+    if referrals is not None:
+        spans = semi_join(spans, referrals, "coverage_id", "cvg_id")
     spans = open_or_recent(spans, "mem_eff_to_date", cfg.as_of, cfg.coverage_lookback_days)
     spans = spans.select(*COVERAGE_INFO_COLUMNS)
     if detail:
@@ -204,14 +218,16 @@ SPAN_ORDER = ("mem_eff_to_date",)
 
 
 def coverage_info(
-    src: Sources, cfg: WorklistConfig, referrals: DataFrame, detail: bool = False
+    src: Sources, cfg: WorklistConfig, referrals: DataFrame | None, detail: bool = False
 ) -> DataFrame:
     """Recent spans numbered per (patient, coverage); all numbers are kept."""
     spans = recent_spans(src, cfg, referrals, detail)
     return number_within(spans, ["pat_id", "coverage_id"], list(SPAN_ORDER), rn="rn")
 
 
-def rank1_spans(src: Sources, cfg: WorklistConfig, referrals: DataFrame, detail: bool = False) -> DataFrame:
+def rank1_spans(
+    src: Sources, cfg: WorklistConfig, referrals: DataFrame | None, detail: bool = False
+) -> DataFrame:
     """The span ``coverage_info`` numbers 1 in each (patient, coverage) group,
     found by an aggregation instead of numbering every span."""
     spans = recent_spans(src, cfg, referrals, detail)

@@ -24,8 +24,14 @@ from pyspark.sql import functions as F
 from carepath.config import WorklistConfig
 from carepath.functions.dates import calendar_day, days_from
 from carepath.operators.joins import attach_span, drop_fully_scheduled, keep_unscheduled
-from carepath.plans.orders import encounter_dx, order_info, procedure_cpt
-from carepath.plans.referrals import coverage_info, rank1_spans, referral_info, schedule_info
+from carepath.plans.orders import encounter_dx, latest_cpt, order_info, procedure_cpt
+from carepath.plans.referrals import (
+    all_appointments,
+    coverage_info,
+    rank1_spans,
+    referral_info,
+    schedule_info,
+)
 from carepath.sources.tables import Sources
 
 
@@ -57,30 +63,47 @@ def build_stages(
     detail: bool = False,
     stage=None,
     rank_all_spans: bool = True,
+    narrow: bool = True,
 ) -> WorklistStages:
     """Builds the six datasets, passing each through ``stage(name, df)``
     (for example ``StagedResults.stage``) before later datasets read it.
 
     ``rank_all_spans=False`` keeps only each group's rank-1 span, found by
     an aggregation; that is all the worklist attaches.
+
+    ``narrow=False`` skips narrowing appointments, diagnoses, CPT versions
+    and spans to the referrals and orders of the first two datasets.  Each
+    narrowing keeps or drops whole groups of the key the worklist later
+    joins on (referral, encounter, procedure, coverage), so the worklist is
+    the same; an unstaged plan then computes referral_info and order_info
+    once instead of once per dataset they narrow.
     """
     keep = stage or (lambda name, df: df)
     referrals = keep("referral_info", referral_info(src, cfg, detail))
     orders = keep("order_info", order_info(src, cfg, detail))
-    if detail and stage is None:
-        # Unstaged, the detailed datasets would be recomputed inside every
-        # dataset they narrow.  The lean forms carry the same referral,
-        # coverage, encounter and procedure keys with far smaller plans.
-        referral_keys, order_keys = referral_info(src, cfg), order_info(src, cfg)
+    if not narrow:
+        appointments = all_appointments(src)
+        diagnoses = encounter_dx(src, None, detail)
+        cpt = latest_cpt(src.table("clarity_eap_ot"))
+        spans_of = None
     else:
-        referral_keys, order_keys = referrals, orders
-    appointments = keep("schedule_info", schedule_info(src, referral_keys))
-    diagnoses = keep("encounter_dx", encounter_dx(src, order_keys, detail))
-    cpt = keep("procedure_cpt", procedure_cpt(src, order_keys))
+        if detail and stage is None:
+            # Unstaged, the detailed datasets would be recomputed inside every
+            # dataset they narrow; the lean forms carry the same keys.
+            referral_keys, order_keys = referral_info(src, cfg), order_info(src, cfg)
+        else:
+            referral_keys, order_keys = referrals, orders
+        appointments = schedule_info(src, referral_keys)
+        diagnoses = encounter_dx(src, order_keys, detail)
+        cpt = procedure_cpt(src, order_keys)
+        spans_of = referral_keys
+    appointments = keep("schedule_info", appointments)
+    diagnoses = keep("encounter_dx", diagnoses)
+    cpt = keep("procedure_cpt", cpt)
     if rank_all_spans:
-        coverage = coverage_info(src, cfg, referral_keys, detail)
+        coverage = coverage_info(src, cfg, spans_of, detail)
     else:
-        coverage = rank1_spans(src, cfg, referral_keys, detail)
+        coverage = rank1_spans(src, cfg, spans_of, detail)
     coverage = keep("coverage_info", coverage)
     return WorklistStages(referrals, orders, appointments, diagnoses, cpt, coverage, rank_all_spans)
 
@@ -156,7 +179,7 @@ def unscheduled_referral_worklist(
     src: Sources, cfg: WorklistConfig, stages: WorklistStages | None = None
 ) -> DataFrame:
     """Distinct worklist rows with appointment, diagnosis, CPT and rank-1 coverage."""
-    stages = stages or build_stages(src, cfg, rank_all_spans=False)
+    stages = stages or build_stages(src, cfg, rank_all_spans=False, narrow=False)
     return _worklist_projection(assemble(stages, cfg)).distinct()
 
 

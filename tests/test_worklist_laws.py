@@ -109,3 +109,14 @@ def test_filters_reach_the_parquet_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(entry_date), GreaterThanOrEqual(entry_date,2024-06-30T00:00)" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "referral_cvg" in line]
     assert scan and "ReadSchema: struct<referral_id:bigint,line:int,cvg_id:bigint>" in scan[0]
+
+
+def test_narrowed_and_unnarrowed_stages_give_the_same_worklist(spark, data_root):
+    from carepath.plans.worklist import build_stages, unscheduled_referral_worklist
+
+    for subset in ("sf0.001", "odd"):
+        src = Sources.from_folder(spark, _folder(data_root, subset))
+        cfg = WorklistConfig()
+        narrowed = unscheduled_referral_worklist(src, cfg, build_stages(src, cfg, narrow=True))
+        whole = unscheduled_referral_worklist(src, cfg, build_stages(src, cfg, narrow=False))
+        assert rows_of(narrowed) == rows_of(whole)
