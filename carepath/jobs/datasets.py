@@ -4,9 +4,8 @@ rank-1 spans derived from them."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from carepath.jobs.filters import _inputs
+from carepath.jobs.inputs import job_inputs
 from carepath.jobs.lookups import _latest_cpt_sql
 from carepath.jobs.sql_text import (
     AS_OF_TS,
@@ -24,7 +23,7 @@ from carepath.plans import referrals as referral_plans
 def referral_info(spark: SparkSession, folder: str) -> DataFrame:
     """Recent referral-order links of living patients with an allowed
     scheduling status, with patient and first-listed coverage details."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     return referral_plans.referral_info(src, cfg)
 
 
@@ -45,7 +44,7 @@ WHERE r.entry_date >= {REFERRAL_START_TS}
 
 def order_info(spark: SparkSession, folder: str) -> DataFrame:
     """In-scope, unexpired orders with procedure, encounter and decoded fields."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     return order_plans.order_info(src, cfg)
 
 
@@ -70,7 +69,7 @@ WHERE o.order_type_c NOT IN {ORDER_TYPES_EXCLUDED}
 
 def order_info_referred_only(spark: SparkSession, folder: str) -> DataFrame:
     """order_info narrowed to orders linked to at least one referral."""
-    src, cfg = _inputs(spark, folder, restrict_orders_to_referrals=True)
+    src, cfg = job_inputs(spark, folder, restrict_orders_to_referrals=True)
     return order_plans.order_info(src, cfg)
 
 
@@ -82,7 +81,7 @@ WHERE oi.order_proc_id IN (SELECT order_id FROM referral_order_id)
 
 def schedule_info(spark: SparkSession, folder: str) -> DataFrame:
     """Every appointment of a referral in referral_info, with its decoded status."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     return referral_plans.schedule_info(src, referral_plans.referral_info(src, cfg))
 
 
@@ -96,7 +95,7 @@ WHERE a.referral_id IN (SELECT referral_id FROM ({REFERRAL_INFO_SQL}) ri)
 
 def encounter_dx(spark: SparkSession, folder: str) -> DataFrame:
     """Primary diagnoses of the encounters that carry order_info's orders."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     return order_plans.encounter_dx(src, order_plans.order_info(src, cfg))
 
 
@@ -110,7 +109,7 @@ WHERE lower(rtrim(d.primary_dx_yn)) = 'y'
 
 def procedure_cpt(spark: SparkSession, folder: str) -> DataFrame:
     """Newest CPT version of each procedure that order_info orders."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     return order_plans.procedure_cpt(src, order_plans.order_info(src, cfg))
 
 
@@ -122,7 +121,7 @@ PROCEDURE_CPT_SQL = _latest_cpt_sql(
 def coverage_info(spark: SparkSession, folder: str) -> DataFrame:
     """Open or recently ended spans of referral_info's first-listed coverages,
     numbered per patient and coverage."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     return referral_plans.coverage_info(src, cfg, referral_plans.referral_info(src, cfg))
 
 
@@ -144,7 +143,7 @@ FROM ({RECENT_SPANS_SQL}) s
 
 def coverage_rank1_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The rank-1 span of each (patient, coverage) in coverage_info."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     spans = referral_plans.rank1_spans(src, cfg, referral_plans.referral_info(src, cfg))
     return spans.select("coverage_id", "pat_id", "mem_eff_from_date", "mem_eff_to_date")
 
@@ -157,7 +156,7 @@ FROM ({COVERAGE_INFO_SQL}) v WHERE rn = 1
 
 def worklist_referral_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct referral ids of referral_info with the number of rows carrying each."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     return referral_plans.worklist_referral_keys(referral_plans.referral_info(src, cfg))
 
 

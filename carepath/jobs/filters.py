@@ -4,9 +4,8 @@ source table, so a site can inspect what a parameter keeps or drops."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from carepath.config import OPTIONAL_EXCLUDED_ORDER_TYPE_NAMES, WorklistConfig
+from carepath.config import OPTIONAL_EXCLUDED_ORDER_TYPE_NAMES
 from carepath.jobs.sql_text import (
     AS_OF_TS,
     COVERAGE_START_TS,
@@ -29,16 +28,12 @@ from carepath.operators.filters import (
 )
 from carepath.operators.joins import decode
 from carepath.plans.orders import filtered_orders
-from carepath.sources.tables import Sources
-
-
-def _inputs(spark: SparkSession, folder: str, **changes) -> tuple[Sources, WorklistConfig]:
-    return Sources.from_folder(spark, folder), WorklistConfig.from_session(spark, **changes)
+from carepath.jobs.inputs import job_inputs
 
 
 def referrals_in_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """Referrals entered on or after the run date minus the lookback (no upper bound)."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     return within_lookback(src.table("referral"), "entry_date", cfg.as_of, cfg.referral_lookback_days)
 
 
@@ -47,7 +42,7 @@ REFERRALS_IN_LOOKBACK_SQL = f"SELECT * FROM referral WHERE entry_date >= {REFERR
 
 def living_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Patients not recorded as deceased; an unknown living status drops the patient."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     pat = not_equal(src.table("patient"), "pat_living_stat_c", cfg.deceased_code)
     return pat.select("pat_id", "pat_mrn_id", "pat_last_name", "pat_living_stat_c", "send_sms_yn")
 
@@ -61,7 +56,7 @@ FROM patient WHERE pat_living_stat_c <> 2
 def referrals_sched_status_allowed(spark: SparkSession, folder: str) -> DataFrame:
     """Referrals whose decoded scheduling status is not excluded (case and
     trailing blanks ignored); NULL or unknown codes drop the referral."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     ref = decode(src.table("referral"), src.codes("zc_sched_status"), "sched_status_c", "sched_status")
     ref = exclude_names(ref, "sched_status", cfg.excluded_sched_statuses)
     return ref.select("referral_id", "sched_status_c", "sched_status")
@@ -77,7 +72,7 @@ WHERE lower(rtrim(z.name)) NOT IN {SCHED_EXCLUDED}
 
 def orders_type_allowed(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose type code is not excluded; a NULL type drops the order."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     orders = exclude_values(src.table("order_proc"), "order_type_c", cfg.excluded_order_types)
     return orders.select("order_proc_id", "order_type_c")
 
@@ -89,7 +84,7 @@ SELECT order_proc_id, order_type_c FROM order_proc WHERE order_type_c NOT IN {OR
 
 def orders_class_allowed(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose class code text is not excluded; compared as exact text."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     orders = exclude_values(
         src.table("order_proc"), "order_class_c", [str(c) for c in cfg.excluded_order_classes]
     )
@@ -104,7 +99,7 @@ SELECT order_proc_id, order_class_c FROM order_proc WHERE order_class_c NOT IN {
 def orders_category_allowed(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose procedure's category is not excluded; an order without a
     procedure row or category drops."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     procs = exclude_values(
         src.table("clarity_eap").select("proc_id", "proc_cat_id"),
         "proc_cat_id",
@@ -123,7 +118,7 @@ WHERE e.proc_cat_id NOT IN {PROC_CATEGORIES_EXCLUDED}
 
 def unexpired_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders with no expiry or expiring at or after midnight of the run date."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     orders = not_expired(src.table("order_proc"), "standing_exp_date", cfg.as_of)
     return orders.select("order_proc_id", "standing_exp_date")
 
@@ -136,7 +131,7 @@ WHERE standing_exp_date IS NULL OR standing_exp_date >= {AS_OF_TS}
 
 def coverage_open_or_recent(spark: SparkSession, folder: str) -> DataFrame:
     """Membership spans that are open-ended or ended within the coverage lookback."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     return open_or_recent(
         src.table("coverage_mem_list"), "mem_eff_to_date", cfg.as_of, cfg.coverage_lookback_days
     )
@@ -150,7 +145,7 @@ WHERE mem_eff_to_date IS NULL OR mem_eff_to_date >= {COVERAGE_START_TS}
 
 def undated_appointments(spark: SparkSession, folder: str) -> DataFrame:
     """Appointments with no date yet, whatever their status."""
-    src, _ = _inputs(spark, folder)
+    src, _ = job_inputs(spark, folder)
     return keep_null(src.table("f_sched_appt"), "contact_date").select(
         "pat_enc_csn_id", "referral_id", "appt_status_c"
     )
@@ -164,7 +159,7 @@ SELECT pat_enc_csn_id, referral_id, appt_status_c FROM f_sched_appt WHERE contac
 def orders_type_name_allowed(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose decoded type name is not on the optional name list, here
     switched on with the commonly excluded names."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     names = cfg.excluded_order_type_names or OPTIONAL_EXCLUDED_ORDER_TYPE_NAMES
     orders = decode(src.table("order_proc"), src.codes("zc_order_type"), "order_type_c", "order_type")
     return exclude_names(orders, "order_type", names).select("order_proc_id", "order_type")
@@ -180,7 +175,7 @@ WHERE lower(rtrim(z.name)) NOT IN {TYPE_NAMES_EXCLUDED}
 
 def primary_dx_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Encounter diagnosis rows flagged primary ('Y' ignoring case and trailing blanks)."""
-    src, _ = _inputs(spark, folder)
+    src, _ = job_inputs(spark, folder)
     return keep_flag(src.table("pat_enc_dx"), "primary_dx_yn", "Y").select(
         "pat_enc_csn_id", "line", "dx_id", "primary_dx_yn"
     )
@@ -194,7 +189,7 @@ WHERE lower(rtrim(primary_dx_yn)) = 'y'
 
 def in_scope_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders passing the type, class, category and expiry tests together."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     return filtered_orders(src, cfg).select("order_proc_id")
 
 

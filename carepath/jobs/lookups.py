@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.functions.dates import calendar_day, days_from
-from carepath.jobs.filters import _inputs
+from carepath.jobs.inputs import job_inputs
 from carepath.jobs.sql_text import AS_OF
 from carepath.operators.joins import attach_span, decode, join_first_line, keep_unscheduled, semi_join
 from carepath.operators.ranking import first_per_group, number_within
@@ -18,7 +18,7 @@ from carepath.plans.referrals import SPAN_ORDER
 
 def referral_order_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Referrals paired with their linked orders; one row per bridge row."""
-    src, _ = _inputs(spark, folder)
+    src, _ = job_inputs(spark, folder)
     ref = src.table("referral").select("referral_id", "pat_id", "entry_date")
     bridge = src.table("referral_order_id").select("referral_id", "order_id", "line")
     return ref.join(bridge, "referral_id", "inner").select(
@@ -34,7 +34,7 @@ FROM referral r JOIN referral_order_id b ON b.referral_id = r.referral_id
 
 def referrals_with_patient(spark: SparkSession, folder: str) -> DataFrame:
     """Every referral with its patient's identifiers and status (NULL without a patient)."""
-    src, _ = _inputs(spark, folder)
+    src, _ = job_inputs(spark, folder)
     pat = src.table("patient").select(
         "pat_id", "pat_mrn_id", "pat_first_name", "pat_last_name",
         calendar_day("birth_date").alias("birth_date"), "pat_living_stat_c",
@@ -78,7 +78,7 @@ def _decode_sql(table: str, key: str, codes) -> str:
 
 def referral_code_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every referral with its six code columns decoded (NULL when unknown)."""
-    src, _ = _inputs(spark, folder)
+    src, _ = job_inputs(spark, folder)
     ref = _decode_all(src, src.table("referral"), REFERRAL_CODES)
     return ref.select("referral_id", *[out for _, _, out in REFERRAL_CODES])
 
@@ -95,7 +95,7 @@ ORDER_CODES = (
 
 def order_code_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every order with its status, result status, type and financial class decoded."""
-    src, _ = _inputs(spark, folder)
+    src, _ = job_inputs(spark, folder)
     orders = _decode_all(src, src.table("order_proc"), ORDER_CODES)
     return orders.select("order_proc_id", *[out for _, _, out in ORDER_CODES])
 
@@ -105,7 +105,7 @@ ORDER_CODE_NAMES_SQL = _decode_sql("order_proc", "order_proc_id", ORDER_CODES)
 
 def referral_first_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Every referral with the coverage on its first line, if any."""
-    src, _ = _inputs(spark, folder)
+    src, _ = job_inputs(spark, folder)
     ref = src.table("referral").select("referral_id")
     return join_first_line(ref, src.table("referral_cvg"), "referral_id", ["cvg_id"])
 
@@ -118,7 +118,7 @@ FROM referral r LEFT JOIN referral_cvg c ON c.referral_id = r.referral_id AND c.
 
 def order_primary_dx(spark: SparkSession, folder: str) -> DataFrame:
     """Every order fanned out to its encounter's primary diagnoses (no deduplication)."""
-    src, _ = _inputs(spark, folder)
+    src, _ = job_inputs(spark, folder)
     dx = primary_diagnoses(src).select(
         F.col("pat_enc_csn_id").alias("__dx_csn"), F.col("line").alias("dx_line"), "dx_id"
     )
@@ -142,7 +142,7 @@ def dx_code_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Code of each primary diagnosis: the ICD-10 list, else the ICD-9 list
     (an empty string is kept), with the diagnosis name, from the diagnosis
     master.  Without a diagnosis master table both are NULL."""
-    src, _ = _inputs(spark, folder)
+    src, _ = job_inputs(spark, folder)
     dx = primary_diagnoses(src).select("pat_enc_csn_id", "line", "dx_id")
     edg = src.table("clarity_edg").select(
         F.col("dx_id").alias("__edg_dx"),
@@ -155,7 +155,7 @@ def dx_code_fallback(spark: SparkSession, folder: str) -> DataFrame:
 def referrals_without_dated_appointment(spark: SparkSession, folder: str) -> DataFrame:
     """Referrals left after joining their appointments and keeping rows with
     no appointment date (not an anti join)."""
-    src, _ = _inputs(spark, folder)
+    src, _ = job_inputs(spark, folder)
     ref = src.table("referral").select("referral_id")
     appts = src.table("f_sched_appt").select(
         "referral_id", F.col("pat_enc_csn_id").alias("appointment_id"), "appt_status_c", "contact_date"
@@ -174,7 +174,7 @@ WHERE a.contact_date IS NULL
 
 def referred_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders some referral links to, each once."""
-    src, _ = _inputs(spark, folder)
+    src, _ = job_inputs(spark, folder)
     orders = semi_join(src.table("order_proc"), src.table("referral_order_id"), "order_proc_id", "order_id")
     return orders.select("order_proc_id", "pat_id", "proc_id")
 
@@ -187,7 +187,7 @@ WHERE order_proc_id IN (SELECT order_id FROM referral_order_id)
 
 def distinct_encounter_dx(spark: SparkSession, folder: str) -> DataFrame:
     """Encounter diagnosis rows with exact copies removed (NULLs compare equal)."""
-    src, _ = _inputs(spark, folder)
+    src, _ = job_inputs(spark, folder)
     return src.table("pat_enc_dx").distinct()
 
 
@@ -196,7 +196,7 @@ DISTINCT_ENCOUNTER_DX_SQL = "SELECT DISTINCT * FROM pat_enc_dx"
 
 def latest_cpt_per_procedure(spark: SparkSession, folder: str) -> DataFrame:
     """Newest CPT version of every procedure in the code history."""
-    src, _ = _inputs(spark, folder)
+    src, _ = job_inputs(spark, folder)
     return latest_cpt(src.table("clarity_eap_ot"))
 
 
@@ -220,7 +220,7 @@ SPAN_COLUMNS = ("coverage_id", "pat_id", "line", "mem_eff_from_date", "mem_eff_t
 def coverage_span_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Every membership span numbered within (patient, coverage): open-ended
     first, then earliest end; no date filter."""
-    src, _ = _inputs(spark, folder)
+    src, _ = job_inputs(spark, folder)
     spans = src.table("coverage_mem_list").select(*SPAN_COLUMNS)
     return number_within(spans, ["pat_id", "coverage_id"], list(SPAN_ORDER))
 
@@ -242,7 +242,7 @@ COVERAGE_SPAN_RANK_SQL = _span_rank_sql("coverage_mem_list")
 def order_rank1_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Referred orders with the rank-1 span of the referral's first coverage
     for the referral's patient, when that span contains the order date."""
-    src, _ = _inputs(spark, folder)
+    src, _ = job_inputs(spark, folder)
     pairs = src.table("referral").select("referral_id", "pat_id").join(
         src.table("referral_order_id").select("referral_id", "order_id"), "referral_id", "inner"
     )
@@ -282,7 +282,7 @@ FROM rows LEFT JOIN ranked v
 
 def order_age_days(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar order and entry days of every order and its age in days at the run date."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     return src.table("order_proc").select(
         "order_proc_id",
         calendar_day("ordering_date").alias("order_date"),
@@ -308,7 +308,7 @@ PATIENT_CODES = (
 def patient_demographics(spark: SparkSession, folder: str) -> DataFrame:
     """Patients renamed to the extract's demographic columns, codes decoded.
     The opt-out and deceased columns are the raw flags, not inverted."""
-    src, _ = _inputs(spark, folder)
+    src, _ = job_inputs(spark, folder)
     pat = _decode_all(src, src.table("patient"), PATIENT_CODES)
     return pat.select(
         F.col("pat_id").alias("patient_id"),
@@ -344,7 +344,7 @@ LEFT JOIN zc_codes l ON l.code_set = 'zc_language' AND l.code = p.language_c
 
 def appointment_status_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every appointment with its status decoded, copies included."""
-    src, _ = _inputs(spark, folder)
+    src, _ = job_inputs(spark, folder)
     appts = decode(src.table("f_sched_appt"), src.codes("zc_appt_status"), "appt_status_c", "appt_status")
     return appts.select("pat_enc_csn_id", "referral_id", "contact_date", "appt_status_c", "appt_status")
 
@@ -358,7 +358,7 @@ LEFT JOIN zc_codes z ON z.code_set = 'zc_appt_status' AND z.code = a.appt_status
 
 def encounter_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders with their encounter's account, date, patient class and referral."""
-    src, _ = _inputs(spark, folder)
+    src, _ = job_inputs(spark, folder)
     orders = with_encounter(src, src.table("order_proc").select("order_proc_id", "pat_id", "pat_enc_csn_id"))
     return orders.select(
         "order_proc_id", "pat_id", "enc_pat_id", "hsp_account_id", "encounter_contact_date",

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepath.config import OPTIONAL_EXCLUDED_ORDER_TYPE_NAMES, WorklistConfig
-from carepath.functions.dates import calendar_day
 from carepath.jobs.datasets import (
     COVERAGE_INFO_SQL,
     ENCOUNTER_DX_SQL,
@@ -15,7 +14,7 @@ from carepath.jobs.datasets import (
     REFERRAL_INFO_SQL,
     SCHEDULE_INFO_SQL,
 )
-from carepath.jobs.filters import _inputs
+from carepath.jobs.inputs import job_inputs
 from carepath.jobs.sql_text import AS_OF, TYPE_NAMES_EXCLUDED
 from carepath.operators.ranking import covered_points, number_within
 from carepath.plans import extract as extract_plans
@@ -29,14 +28,14 @@ from carepath.sources.validate import require_valid_sources, validate_sources
 
 def unscheduled_referrals(spark: SparkSession, folder: str) -> DataFrame:
     """The 105-column worklist extract (distinct rows, unsorted)."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     return extract_plans.unscheduled_referrals(src, cfg)
 
 
 def unscheduled_referral_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """The worklist rows with appointment, primary diagnosis, newest CPT and
     rank-1 coverage columns."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     return worklist_plans.unscheduled_referral_worklist(src, cfg)
 
 
@@ -77,7 +76,7 @@ SELECT DISTINCT {_WORKLIST_NAMES} FROM ({_WORKLIST_ROWS_SQL}) w
 
 def unscheduled_referral_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct referral-order pairs of the worklist with patient, account and order age."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     return worklist_plans.unscheduled_referral_pairs(src, cfg)
 
 
@@ -110,7 +109,7 @@ WHERE lower(rtrim(z.name)) NOT IN {TYPE_NAMES_EXCLUDED}
 def unscheduled_referrals_referred_orders_only(spark: SparkSession, folder: str) -> DataFrame:
     """Worklist pairs with orders first narrowed to referred orders; the
     result equals the unnarrowed pairs."""
-    src, cfg = _inputs(spark, folder, restrict_orders_to_referrals=True)
+    src, cfg = job_inputs(spark, folder, restrict_orders_to_referrals=True)
     return worklist_plans.unscheduled_referral_pairs(src, cfg)
 
 
@@ -124,7 +123,7 @@ def sorted_worklist_keys(spark: SparkSession, folder: str) -> DataFrame:
     Positions come from a range-partitioned numbering, so no single task
     sees every row.
     """
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     pairs = worklist_plans.unscheduled_referral_pairs(src, cfg)
     ranked = number_within(pairs, [], list(EXTRACT_ORDER), rn="pos", rn_type="bigint")
     return ranked.select("pos", *PAIR_COLUMNS)
@@ -134,17 +133,14 @@ def worklist_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One-row profile of the worklist: rows, distinct pairs, rows with an
     undated appointment, insured rows, rows whose rank-1 span hides a
     matching lower-ranked span, and rows with a negative order age."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     stages = build_stages(src, cfg, narrow=False)
     return _profile(stages, assemble(stages, cfg))
 
 
 def _profile(stages, rows: DataFrame) -> DataFrame:
     names = [name for name, _ in WORKLIST_COLUMNS]
-    keyed = rows.select(
-        *[c.alias(n) for c, n in zip(_projection_columns(rows), names)],
-        F.col("r_cvg_id").alias("__cvg"),
-    )
+    keyed = rows.select(*worklist_plans.worklist_columns(), F.col("r_cvg_id").alias("__cvg"))
     # Each distinct (coverage, patient, order day) of the uninsured rows is
     # tested against the group's lower-ranked spans in one sorted sweep.
     lower = stages.coverage.filter(F.col("rn") > 1).select(
@@ -175,18 +171,6 @@ def _profile(stages, rows: DataFrame) -> DataFrame:
     )
 
 
-def _projection_columns(rows: DataFrame) -> list:
-    cols = []
-    for out, src in WORKLIST_COLUMNS:
-        if out == "referral_entry_date":
-            cols.append(calendar_day("r_entry_date"))
-        elif out == "order_age":
-            cols.append(F.col(src).cast("int"))
-        else:
-            cols.append(F.col(src))
-    return cols
-
-
 WORKLIST_PROFILE_SQL = f"""
 WITH w AS ({_WORKLIST_ROWS_SQL}),
 v AS ({COVERAGE_INFO_SQL}),
@@ -213,7 +197,7 @@ FROM d
 
 def worklist_age_bands(spark: SparkSession, folder: str) -> DataFrame:
     """The backlog report: unscheduled pairs per scheduling status and order-age band."""
-    src, cfg = _inputs(spark, folder)
+    src, cfg = job_inputs(spark, folder)
     return worklist_plans.worklist_age_bands(src, cfg)
 
 

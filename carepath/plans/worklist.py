@@ -163,7 +163,8 @@ WORKLIST_COLUMNS = (
 )
 
 
-def _worklist_projection(rows: DataFrame) -> DataFrame:
+def worklist_columns() -> list[F.Column]:
+    """The worklist's output columns over ``assemble``'s prefixed rows."""
     cols = []
     for out, src in WORKLIST_COLUMNS:
         if out == "referral_entry_date":
@@ -172,7 +173,7 @@ def _worklist_projection(rows: DataFrame) -> DataFrame:
             cols.append(F.col(src).cast("int").alias(out))
         else:
             cols.append(F.col(src).alias(out))
-    return rows.select(*cols)
+    return cols
 
 
 def unscheduled_referral_worklist(
@@ -180,7 +181,7 @@ def unscheduled_referral_worklist(
 ) -> DataFrame:
     """Distinct worklist rows with appointment, diagnosis, CPT and rank-1 coverage."""
     stages = stages or build_stages(src, cfg, rank_all_spans=False, narrow=False)
-    return _worklist_projection(assemble(stages, cfg)).distinct()
+    return assemble(stages, cfg).select(*worklist_columns()).distinct()
 
 
 PAIR_COLUMNS = ("patient_id", "account_number", "referral_id", "order_id", "order_age")

@@ -5,7 +5,6 @@ import collections
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from carepath.jobs.worklist import run_worklist, source_schema_validation
 from carepath.schemas import CORE_TABLES
