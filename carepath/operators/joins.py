@@ -24,7 +24,7 @@ def decode(
     column name, so no helper column has to be dropped afterwards; like any
     join on a name, it moves ``code_col`` to the front.
     """
-    lookup = codes.select(F.col("code").alias(code_col), F.col("name").alias(name_col))
+    lookup = codes.select("code", "name").toDF(code_col, name_col)
     return df.join(lookup, code_col, "left")
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from carepath.config import WorklistConfig
 from carepath.functions.dates import calendar_day
 from carepath.operators.filters import exclude_names, exclude_values, keep_flag, not_expired
-from carepath.operators.joins import decode, join_first_line, left_enrich, semi_join
+from carepath.operators.joins import decode, semi_join
+from carepath.plans.enrich import optional_enrich
 from carepath.operators.ranking import latest_per_key
 from carepath.sources.tables import Sources
 
@@ -84,29 +85,39 @@ def _order_details(src: Sources, orders: DataFrame) -> DataFrame:
     """
     o = decode(orders, src.codes("zc_order_result_status"), "order_result_status_c", "order_result_status")
     o = decode(o, src.codes("zc_fin_class"), "fin_class_c", "financial_class_name")
-    o = left_enrich(o, src.table("clarity_ser"), "authrzing_prov_id", "prov_id", {"auth_provider": "prov_name"})
-    o = left_enrich(o, src.table("clarity_ser_2"), "authrzing_prov_id", "prov_id", {"order_prov_npi": "npi"})
-    spec = src.table("clarity_ser_spec").withColumnRenamed("prov_id", "authrzing_prov_id")
-    o = join_first_line(o, spec, "authrzing_prov_id", [F.col("specialty").alias("order_prov_specialty")])
-    o = left_enrich(o, src.table("order_proc_2"), "order_proc_id", "order_proc_id", {"pat_loc_id": "pat_loc_id"})
-    dep = src.table("clarity_dep")
-    o = left_enrich(o, dep, "pat_loc_id", "department_id",
-                    {"department_name": "department_name", "__order_loc_id": "rev_loc_id"})
-    o = left_enrich(o, dep, "authrzing_dept_id", "department_id", {"auth_dept_name": "department_name"})
-    loc = decode(src.table("clarity_loc"), src.codes("zc_loc_rpt_grp_6"), "rpt_grp_six", "region")
-    loc = decode(loc, src.codes("zc_loc_rpt_grp_7"), "rpt_grp_seven", "campus")
-    o = left_enrich(o, loc, "__order_loc_id", "loc_id",
-                    {"loc_name": "loc_name", "region": "region", "campus": "campus"})
-    o = left_enrich(o, dep, "enc_department_id", "department_id",
-                    {"pat_enc_dep": "department_name", "__enc_loc_id": "rev_loc_id"})
-    o = left_enrich(o, src.table("clarity_loc"), "__enc_loc_id", "loc_id",
-                    {"pos_loc_name": "loc_name", "loc_emerg_phone": "emerg_phone", "loc_fax_num": "fax_num"})
-    pos = decode(src.table("clarity_pos"), src.codes("zc_state"), "state_c", "pos_state")
-    o = left_enrich(o, pos, "__order_loc_id", "pos_id",
-                    {"loc_add": "address_line_1", "loc_add_2": "address_line_2", "loc_city": "city",
-                     "loc_state": "pos_state", "loc_zip": "zip"})
-    req = decode(src.table("appt_request"), src.codes("zc_appt_req_status"), "appt_req_status_c", "appt_req_status")
-    o = left_enrich(o, req, "order_proc_id", "request_id", {"appt_req_status": "appt_req_status"})
+    o = optional_enrich(src, o, "clarity_ser", "authrzing_prov_id", "prov_id", {"auth_provider": "prov_name"})
+    o = optional_enrich(src, o, "clarity_ser_2", "authrzing_prov_id", "prov_id", {"order_prov_npi": "npi"})
+    o = optional_enrich(
+        src, o, "clarity_ser_spec", "authrzing_prov_id", "prov_id", {"order_prov_specialty": "specialty"},
+        prepare=lambda spec: spec.filter(F.col("line") == 1),
+    )
+    o = optional_enrich(src, o, "order_proc_2", "order_proc_id", "order_proc_id", {"pat_loc_id": "pat_loc_id"})
+    o = optional_enrich(src, o, "clarity_dep", "pat_loc_id", "department_id",
+                        {"department_name": "department_name", "__order_loc_id": "rev_loc_id"})
+    o = optional_enrich(src, o, "clarity_dep", "authrzing_dept_id", "department_id",
+                        {"auth_dept_name": "department_name"})
+    o = optional_enrich(
+        src, o, "clarity_loc", "__order_loc_id", "loc_id",
+        {"loc_name": "loc_name", "region": "region", "campus": "campus"},
+        prepare=lambda loc: decode(
+            decode(loc, src.codes("zc_loc_rpt_grp_6"), "rpt_grp_six", "region"),
+            src.codes("zc_loc_rpt_grp_7"), "rpt_grp_seven", "campus",
+        ),
+    )
+    o = optional_enrich(src, o, "clarity_dep", "enc_department_id", "department_id",
+                        {"pat_enc_dep": "department_name", "__enc_loc_id": "rev_loc_id"})
+    o = optional_enrich(src, o, "clarity_loc", "__enc_loc_id", "loc_id",
+                        {"pos_loc_name": "loc_name", "loc_emerg_phone": "emerg_phone", "loc_fax_num": "fax_num"})
+    o = optional_enrich(
+        src, o, "clarity_pos", "__order_loc_id", "pos_id",
+        {"loc_add": "address_line_1", "loc_add_2": "address_line_2", "loc_city": "city",
+         "loc_state": "pos_state", "loc_zip": "zip"},
+        prepare=lambda pos: decode(pos, src.codes("zc_state"), "state_c", "pos_state"),
+    )
+    o = optional_enrich(
+        src, o, "appt_request", "order_proc_id", "request_id", {"appt_req_status": "appt_req_status"},
+        prepare=lambda req: decode(req, src.codes("zc_appt_req_status"), "appt_req_status_c", "appt_req_status"),
+    )
     return o
 
 
@@ -149,12 +160,12 @@ def encounter_dx(src: Sources, orders: DataFrame | None, detail: bool = False) -
         dx = semi_join(dx, orders, "pat_enc_csn_id", "order_csn")
     columns = ["pat_enc_csn_id", "referral_id", "dx_id"]
     if detail:
-        edg = src.table("clarity_edg").select(
-            F.col("dx_id").alias("__edg_dx"),
-            F.coalesce("current_icd10_list", "current_icd9_list").alias("dx_code"),
-            "dx_name",
+        dx = optional_enrich(
+            src, dx, "clarity_edg", "dx_id", "dx_id", {"dx_code": "dx_code", "dx_name": "dx_name"},
+            prepare=lambda edg: edg.withColumn(
+                "dx_code", F.coalesce("current_icd10_list", "current_icd9_list")
+            ),
         )
-        dx = dx.join(edg, dx["dx_id"] == edg["__edg_dx"], "left")
         columns += ["dx_code", "dx_name"]
     return dx.select(*columns)
 

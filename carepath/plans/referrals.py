@@ -13,7 +13,8 @@ from carepath.operators.filters import (
     open_or_recent,
     within_lookback,
 )
-from carepath.operators.joins import decode, join_first_line, left_enrich, semi_join
+from carepath.operators.joins import decode, join_first_line, semi_join
+from carepath.plans.enrich import null_columns, optional_enrich
 from carepath.operators.ranking import first_per_group, number_within
 from carepath.sources.tables import Sources
 
@@ -49,17 +50,23 @@ def _patient_details(src: Sources, patients: DataFrame) -> DataFrame:
         ("language_c", "zc_language", "patient_language"),
     ):
         p = decode(p, src.codes(code_set), code_col, out)
-    race = src.table("patient_race").filter(F.col("line") == 1)
-    race = decode(race, src.codes("zc_pat_race"), "patient_race_c", "patient_race")
-    p = join_first_line(p, race, "pat_id", ["patient_race"], where=F.lit(True))
-    phone = src.table("other_communctn").filter(
-        (F.col("other_communic_c") == 1) & (F.col("contact_priority") == 1)
+    # First-listed race, filtered before the join like any first line.
+    p = optional_enrich(
+        src, p, "patient_race", "pat_id", "pat_id", {"patient_race": "patient_race"},
+        prepare=lambda race: decode(
+            race.filter(F.col("line") == 1), src.codes("zc_pat_race"), "patient_race_c", "patient_race"
+        ),
     )
-    p = left_enrich(p, phone, "pat_id", "pat_id", {"patient_cell_phone": "other_communic_num"})
-    p = left_enrich(
-        p, src.table("clarity_dep"), "cur_prim_loc_id", "department_id", {"pat_specialty": "specialty"}
+    # Preferred mobile phone: communication type 1 with priority 1.
+    p = optional_enrich(
+        src, p, "other_communctn", "pat_id", "pat_id", {"patient_cell_phone": "other_communic_num"},
+        prepare=lambda phone: phone.filter(
+            (F.col("other_communic_c") == 1) & (F.col("contact_priority") == 1)
+        ),
+    )
+    return optional_enrich(
+        src, p, "clarity_dep", "cur_prim_loc_id", "department_id", {"pat_specialty": "specialty"}
     )
-    return p
 
 
 def _referral_details(src: Sources, ref: DataFrame) -> DataFrame:
@@ -73,16 +80,18 @@ def _referral_details(src: Sources, ref: DataFrame) -> DataFrame:
         ("rsn_for_rfl_c", "zc_rsn_for_rfl", "rsn_for_rfl"),
     ):
         r = decode(r, src.codes(code_set), code_col, out)
-    r = left_enrich(r, src.table("clarity_ser"), "referral_prov_id", "prov_id", {"ref_to_prov": "prov_name"})
-    r = left_enrich(r, src.table("clarity_ser_2"), "referral_prov_id", "prov_id", {"ref_to_prov_npi": "npi"})
-    r = left_enrich(
-        r, src.table("clarity_dep"), "refd_to_dept_id", "department_id", {"ref_to_dept": "department_name"}
+    r = optional_enrich(src, r, "clarity_ser", "referral_prov_id", "prov_id", {"ref_to_prov": "prov_name"})
+    r = optional_enrich(src, r, "clarity_ser_2", "referral_prov_id", "prov_id", {"ref_to_prov_npi": "npi"})
+    r = optional_enrich(
+        src, r, "clarity_dep", "refd_to_dept_id", "department_id", {"ref_to_dept": "department_name"}
+    )
+    r = optional_enrich(
+        src, r, "clarity_loc", "refd_to_loc_pos_id", "loc_id", {"ref_to_loc_name": "loc_name"}
     )
-    r = left_enrich(r, src.table("clarity_loc"), "refd_to_loc_pos_id", "loc_id", {"ref_to_loc_name": "loc_name"})
-    pos = decode(src.table("clarity_pos"), src.codes("zc_state"), "state_c", "pos_state")
-    r = left_enrich(
+    r = optional_enrich(
+        src,
         r,
-        pos,
+        "clarity_pos",
         "refd_to_loc_pos_id",
         "pos_id",
         {
@@ -93,6 +102,7 @@ def _referral_details(src: Sources, ref: DataFrame) -> DataFrame:
             "ref_to_loc_area_code": "area_code",
             "ref_to_loc_phone": "phone",
         },
+        prepare=lambda pos: decode(pos, src.codes("zc_state"), "state_c", "pos_state"),
     )
     return r
 
@@ -187,26 +197,30 @@ def recent_spans(
     spans = open_or_recent(spans, "mem_eff_to_date", cfg.as_of, cfg.coverage_lookback_days)
     spans = spans.select(*COVERAGE_INFO_COLUMNS)
     if detail:
-        plan = src.table("v_coverage_payor_plan").select(
-            F.col("coverage_id").alias("__plan_cvg"), "payor_id", "benefit_plan_id",
-            F.col("benefit_plan_name").alias("pat_benefit_plan_name"),
-            F.col("payor_name").alias("pat_payor_name"),
+        spans = optional_enrich(
+            src, spans, "v_coverage_payor_plan", "coverage_id", "coverage_id",
+            {"payor_id": "payor_id", "benefit_plan_id": "benefit_plan_id",
+             "pat_benefit_plan_name": "benefit_plan_name", "pat_payor_name": "payor_name"},
         )
-        spans = spans.join(plan, spans["coverage_id"] == plan["__plan_cvg"], "left").drop("__plan_cvg")
-        spans = left_enrich(
-            spans, src.table("coverage"), "coverage_id", "coverage_id",
+        spans = optional_enrich(
+            src, spans, "coverage", "coverage_id", "coverage_id",
             {"subscr_name": "subscr_name", "subscr_num": "subscr_num", "group_num": "group_num"},
         )
+        epp_columns = {c: c for c in ("bp_addr_line1", "bp_addr_line2", "bp_city", "bp_state",
+                                      "bp_zip", "bp_phone", "bp_fax")}
         epp = decode(src.table("clarity_epp"), src.codes("zc_state"), "bp_state_c", "bp_state")
-        epp = epp.select(
-            F.col("payor_id").alias("__epp_payor"), F.col("benefit_plan_id").alias("__epp_plan"),
-            "bp_addr_line1", "bp_addr_line2", "bp_city", "bp_state", "bp_zip", "bp_phone", "bp_fax",
-        )
-        spans = spans.join(
-            epp,
-            (spans["payor_id"] == epp["__epp_payor"]) & (spans["benefit_plan_id"] == epp["__epp_plan"]),
-            "left",
-        ).drop("__epp_payor", "__epp_plan", "benefit_plan_id")
+        if src.has("clarity_epp"):
+            epp = epp.select(
+                F.col("payor_id").alias("__epp_payor"), F.col("benefit_plan_id").alias("__epp_plan"),
+                *epp_columns,
+            )
+            spans = spans.join(
+                epp,
+                (spans["payor_id"] == epp["__epp_payor"]) & (spans["benefit_plan_id"] == epp["__epp_plan"]),
+                "left",
+            )
+        else:
+            spans = null_columns(spans, epp_columns, epp)
         spans = spans.select(*COVERAGE_INFO_COLUMNS, *COVERAGE_DETAIL_COLUMNS)
     return spans
 

@@ -109,7 +109,7 @@ def build_stages(
 
 
 def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
-    return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
+    return df.toDF(*[prefix + c for c in df.columns])
 
 
 def assemble(stages: WorklistStages, cfg: WorklistConfig) -> DataFrame:

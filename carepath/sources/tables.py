@@ -30,6 +30,22 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(schema_of(table)).parquet(table_path(folder, table))
 
 
+def existing_tables(folder: str, tables) -> set[str] | None:
+    """The ``tables`` present in ``folder``, found with one file-system
+    listing, or None when the folder's file system cannot be listed from
+    Python (Spark then finds out table by table)."""
+    try:
+        from pyarrow import fs as pafs
+
+        filesystem, base = pafs.FileSystem.from_uri(folder) if "://" in folder else (
+            pafs.LocalFileSystem(), folder
+        )
+        infos = filesystem.get_file_info([table_path(base, t) for t in tables])
+    except Exception:
+        return None
+    return {t for t, info in zip(tables, infos) if info.type != pafs.FileType.NotFound}
+
+
 class Sources:
     """The tables of one worklist run, read once and shared by every plan.
 
@@ -48,6 +64,8 @@ class Sources:
         self.folder = folder
         self._given = dict(tables or {})
         self._cache: dict[str, DataFrame] = {}
+        self._absent: set[str] = set()
+        self._present_optional: set[str] | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Sources":
@@ -78,28 +96,32 @@ class Sources:
             if name in CORE_TABLES:
                 raise KeyError(f"source table {name!r} was not supplied")
             df = self._empty(name)
+            self._absent.add(name)
+        elif name in OPTIONAL_TABLES and not self._optional_present(name):
+            df = self._empty(name)
+            self._absent.add(name)
         else:
             try:
                 df = read_table(self.spark, self.folder, name)
             except AnalysisException as err:
                 if name in OPTIONAL_TABLES and "PATH_NOT_FOUND" in str(err):
                     df = self._empty(name)
+                    self._absent.add(name)
                 else:
                     raise
         self._cache[name] = df
         return df
 
+    def _optional_present(self, name: str) -> bool:
+        if self._present_optional is None:
+            found = existing_tables(self.folder, sorted(OPTIONAL_TABLES))
+            self._present_optional = set(OPTIONAL_TABLES) if found is None else found
+        return name in self._present_optional
+
     def has(self, name: str) -> bool:
         """True when ``name`` was supplied rather than replaced by an empty table."""
-        if name in self._given:
-            return True
-        if self.folder is None:
-            return False
-        try:
-            read_table(self.spark, self.folder, name)
-        except AnalysisException:
-            return False
-        return True
+        self.table(name)
+        return name not in self._absent
 
     def codes(self, code_set: str) -> DataFrame:
         """The ``code -> name`` rows of one code table held in ``zc_codes``.
