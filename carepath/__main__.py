@@ -19,7 +19,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--as-of", default=None, help="run date YYYY-MM-DD (default: today)")
     sub.choices["run"].add_argument("--output", required=True)
     sub.choices["run"].add_argument("--format", default="parquet", choices=["parquet", "csv", "orc"])
-    sub.choices["run"].add_argument("--stage", default="persist", choices=["persist", "checkpoint"])
+    sub.choices["run"].add_argument("--stage", default="auto", choices=["auto", "persist", "checkpoint"])
     sub.choices["stream"].add_argument("--appointments", required=True, help="folder the appointment files arrive in")
     sub.choices["stream"].add_argument("--table", required=True, help="where the current pairs are published")
     sub.choices["stream"].add_argument("--checkpoint", required=True, help="reliable folder for stream progress")

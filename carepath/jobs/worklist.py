@@ -229,7 +229,7 @@ def run_worklist(
     folder: str,
     output: str,
     cfg: WorklistConfig | None = None,
-    stage_mode: str = "persist",
+    stage_mode: str = "auto",
     fmt: str = "parquet",
 ) -> None:
     """The full job: validate the sources, build and stage the six datasets

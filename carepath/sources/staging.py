@@ -9,6 +9,8 @@ run ends:
 * ``checkpoint`` writes them to the cluster's reliable checkpoint folder
   (``spark.checkpoint.dir``), which cuts lineage so a lost executor costs
   only a re-read.
+* ``auto`` checkpoints when the session names a checkpoint folder and
+  persists otherwise.
 """
 
 from __future__ import annotations
@@ -42,11 +44,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 class StagedResults:
     """Named staged datasets of one run; use as a context manager."""
 
-    MODES = ("persist", "checkpoint", "none")
+    MODES = ("auto", "persist", "checkpoint", "none")
 
-    def __init__(self, spark: SparkSession, mode: str = "persist"):
+    def __init__(self, spark: SparkSession, mode: str = "auto"):
         if mode not in self.MODES:
             raise ValueError(f"mode must be one of {self.MODES}")
+        if mode == "auto":
+            named = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+            mode = "checkpoint" if named else "persist"
         self.spark = spark
         self.mode = mode
         self._staged: dict[str, DataFrame] = {}

@@ -46,12 +46,14 @@ def test_optional_tables_read_as_empty(spark, data_root):
 
 def test_staged_results_release(spark):
     df = spark.range(10)
-    with StagedResults(spark) as staged:
+    with StagedResults(spark, "persist") as staged:
         kept = staged.stage("numbers", df)
         assert kept.count() == 10 and kept.storageLevel.useMemory
     assert not kept.storageLevel.useMemory
     with StagedResults(spark, "checkpoint") as staged:
         assert staged.stage("numbers", df).count() == 10
+    # The test session names a checkpoint folder, so "auto" checkpoints.
+    assert StagedResults(spark).mode == "checkpoint"
 
 
 def test_full_run_writes_sorted_extract_and_reruns_identically(spark, data_root, scratch):
