@@ -20,6 +20,7 @@ def main(argv: list[str] | None = None) -> int:
     sub.choices["run"].add_argument("--output", required=True)
     sub.choices["run"].add_argument("--format", default="parquet", choices=["parquet", "csv", "orc"])
     sub.choices["run"].add_argument("--stage", default="auto", choices=["auto", "persist", "checkpoint"])
+    sub.choices["run"].add_argument("--columns", default="extract", choices=["extract", "worklist"])
     sub.choices["stream"].add_argument("--appointments", required=True, help="folder the appointment files arrive in")
     sub.choices["stream"].add_argument("--table", required=True, help="where the current pairs are published")
     sub.choices["stream"].add_argument("--checkpoint", required=True, help="reliable folder for stream progress")
@@ -42,7 +43,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         from carepath.jobs.worklist import run_worklist
 
-        run_worklist(spark, args.sources, args.output, cfg, stage_mode=args.stage, fmt=args.format)
+        run_worklist(
+            spark, args.sources, args.output, cfg, stage_mode=args.stage, fmt=args.format,
+            columns=args.columns,
+        )
         return 0
     from carepath.streaming.pairs import start_pair_stream
 

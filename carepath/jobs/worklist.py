@@ -126,7 +126,8 @@ def sorted_worklist_keys(spark: SparkSession, folder: str) -> DataFrame:
     src, cfg = job_inputs(spark, folder)
     pairs = worklist_plans.unscheduled_referral_pairs(src, cfg)
     ranked = number_within(pairs, [], list(EXTRACT_ORDER), rn="pos", rn_type="bigint")
-    return ranked.select("pos", *PAIR_COLUMNS)
+    # Ordered by position, so writing the result keeps delivery order.
+    return ranked.select("pos", *PAIR_COLUMNS).orderBy("pos")
 
 
 def worklist_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,14 +232,25 @@ def run_worklist(
     cfg: WorklistConfig | None = None,
     stage_mode: str = "auto",
     fmt: str = "parquet",
+    columns: str = "extract",
 ) -> None:
     """The full job: validate the sources, build and stage the six datasets
-    once, write the sorted 105-column extract to ``output`` (replacing any
-    earlier output) and release the staged datasets."""
+    once, write the sorted result to ``output`` (replacing any earlier
+    output) and release the staged datasets.
+
+    ``columns="extract"`` writes the 105-column extract; ``"worklist"``
+    writes the lean worklist columns.
+    """
+    if columns not in ("extract", "worklist"):
+        raise ValueError("columns must be 'extract' or 'worklist'")
     cfg = cfg or WorklistConfig.from_session(spark)
     require_valid_sources(spark, folder)
     src = Sources.from_folder(spark, folder)
+    detail = columns == "extract"
     with StagedResults(spark, stage_mode) as staged:
-        stages = build_stages(src, cfg, detail=True, stage=staged.stage)
-        extract = extract_plans.unscheduled_referrals(src, cfg, stages)
-        write_extract(extract, output, fmt=fmt)
+        stages = build_stages(src, cfg, detail=detail, stage=staged.stage, rank_all_spans=False)
+        if detail:
+            result = extract_plans.unscheduled_referrals(src, cfg, stages)
+        else:
+            result = worklist_plans.unscheduled_referral_worklist(src, cfg, stages)
+        write_extract(result, output, fmt=fmt)

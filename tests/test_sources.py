@@ -70,3 +70,14 @@ def test_full_run_writes_sorted_extract_and_reruns_identically(spark, data_root,
     again = spark.read.parquet(out).collect()
     assert collections.Counter(tuple(r) for r in again) == before
     assert not [rdd for rdd in spark.sparkContext._jsc.getPersistentRDDs().values()]
+
+
+def test_full_run_can_write_the_lean_worklist(spark, data_root, scratch):
+    from carepath.jobs.worklist import unscheduled_referral_worklist
+
+    out = f"{scratch}/worklist"
+    run_worklist(spark, f"{data_root}/odd", out, columns="worklist", stage_mode="persist")
+    written = spark.read.parquet(out)
+    lazy = unscheduled_referral_worklist(spark, f"{data_root}/odd")
+    assert written.columns == lazy.columns
+    assert collections.Counter(map(tuple, written.collect())) == collections.Counter(map(tuple, lazy.collect()))
