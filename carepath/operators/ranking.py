@@ -99,7 +99,11 @@ def running_within(
     carry = per_slice.select("__g", "__pid", agg("__slice").over(before).alias("__carry"))
     joined = local.join(carry, ["__g", "__pid"])
     if how == "sum":
-        total = F.coalesce(F.col("__carry"), F.lit(0)) + F.col("__local")
+        # NULL only when neither this slice nor an earlier one had a value.
+        total = F.when(
+            F.col("__carry").isNotNull() | F.col("__local").isNotNull(),
+            F.coalesce(F.col("__carry"), F.lit(0)) + F.coalesce(F.col("__local"), F.lit(0)),
+        )
     else:
         total = F.greatest(F.col("__carry"), F.col("__local"))
     return joined.select(*df.columns, total.alias(out))

@@ -227,3 +227,11 @@ def test_covered_points_matches_brute_force(spark):
         if any(sg == g and s is not None and s <= at and (e is None or e >= at) for sg, s, e in spans)
     }
     assert got == want and want
+
+
+def test_running_sum_carries_past_a_slice_without_values(spark):
+    from carepath.operators.ranking import running_within
+
+    df = spark.createDataFrame([("a", 1, None), ("a", 0, 0), ("b", 0, None)], "g string, o int, v int")
+    got = {(r.g, r.o): r.running for r in running_within(df, ["g"], ["o"], "v", "sum", partitions=3).collect()}
+    assert got == {("a", 0): 0, ("a", 1): 0, ("b", 0): None}
