@@ -59,9 +59,11 @@ class Sources:
         spark: SparkSession,
         folder: str | None = None,
         tables: Mapping[str, DataFrame] | None = None,
+        catalog: str | None = None,
     ):
         self.spark = spark
         self.folder = folder
+        self.catalog = catalog
         self._given = dict(tables or {})
         self._cache: dict[str, DataFrame] = {}
         self._absent: set[str] = set()
@@ -75,6 +77,22 @@ class Sources:
     def from_tables(cls, spark: SparkSession, tables: Mapping[str, DataFrame]) -> "Sources":
         return cls(spark, tables=tables)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str = "") -> "Sources":
+        """Tables or views registered in the session's catalog, by their
+        source names (qualified by ``database`` when given).  Each is
+        projected and cast to its declared schema."""
+        return cls(spark, catalog=database)
+
+    def _from_catalog(self, name: str) -> DataFrame | None:
+        qualified = f"{self.catalog}.{name}" if self.catalog else name
+        if not self.spark.catalog.tableExists(qualified):
+            return None
+        from pyspark.sql import functions as F
+
+        raw = self.spark.table(qualified)
+        return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_of(name).fields])
+
     def _empty(self, table: str) -> DataFrame:
         # A relation Catalyst knows to be empty (a false filter becomes an
         # empty local relation), so joins against it fold away.
@@ -92,6 +110,14 @@ class Sources:
             return self._cache[name]
         if name in self._given:
             df = self._given[name]
+        elif self.catalog is not None:
+            found = self._from_catalog(name)
+            if found is None:
+                if name in CORE_TABLES:
+                    raise KeyError(f"source table {name!r} is not in the catalog")
+                found = self._empty(name)
+                self._absent.add(name)
+            df = found
         elif self.folder is None:
             if name in CORE_TABLES:
                 raise KeyError(f"source table {name!r} was not supplied")

@@ -81,3 +81,21 @@ def test_full_run_can_write_the_lean_worklist(spark, data_root, scratch):
     lazy = unscheduled_referral_worklist(spark, f"{data_root}/odd")
     assert written.columns == lazy.columns
     assert collections.Counter(map(tuple, written.collect())) == collections.Counter(map(tuple, lazy.collect()))
+
+
+def test_catalog_views_give_the_same_worklist_as_files(spark, data_root):
+    from carepath.config import WorklistConfig
+    from carepath.plans.worklist import unscheduled_referral_pairs
+
+    folder = f"{data_root}/sf0.001"
+    files = Sources.from_folder(spark, folder)
+    for name in CORE_TABLES:
+        spark.read.parquet(f"{folder}/{name}.parquet").createOrReplaceTempView(name)
+    views = Sources.from_catalog(spark)
+    assert not views.has("clarity_edg") and views.has("referral")
+    cfg = WorklistConfig()
+    got = collections.Counter(map(tuple, unscheduled_referral_pairs(views, cfg).collect()))
+    want = collections.Counter(map(tuple, unscheduled_referral_pairs(files, cfg).collect()))
+    assert got == want and got
+    for name in CORE_TABLES:
+        spark.catalog.dropTempView(name)
