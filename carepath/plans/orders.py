@@ -54,7 +54,7 @@ def filtered_orders(src: Sources, cfg: WorklistConfig) -> DataFrame:
     return orders
 
 
-def encounters(src: Sources) -> DataFrame:
+def encounters(src: Sources, patient_class: bool = True) -> DataFrame:
     """Encounter columns the orders carry, with the decoded patient class."""
     enc = src.table("pat_enc").select(
         F.col("pat_enc_csn_id").alias("__enc_csn"),
@@ -65,13 +65,15 @@ def encounters(src: Sources) -> DataFrame:
         F.col("department_id").alias("enc_department_id"),
         F.col("referral_id").alias("enc_referral_id"),
     )
+    if not patient_class:
+        return enc.withColumn("patient_class", F.lit(None).cast("string"))
     return decode(enc, src.codes("zc_pat_class"), "adt_pat_class_c", "patient_class")
 
 
-def with_encounter(src: Sources, orders: DataFrame) -> DataFrame:
+def with_encounter(src: Sources, orders: DataFrame, patient_class: bool = True) -> DataFrame:
     """Left-joins each order's encounter; encounter ids are unique, so one
     row per order, with NULL encounter columns when there is none."""
-    enc = encounters(src)
+    enc = encounters(src, patient_class)
     return orders.join(enc, orders["pat_enc_csn_id"] == enc["__enc_csn"], "left").drop("__enc_csn")
 
 
@@ -121,12 +123,22 @@ def _order_details(src: Sources, orders: DataFrame) -> DataFrame:
     return o
 
 
-def order_info(src: Sources, cfg: WorklistConfig, detail: bool = False) -> DataFrame:
+def order_info(
+    src: Sources, cfg: WorklistConfig, detail: bool = False, statuses: bool = True
+) -> DataFrame:
     """In-scope, unexpired orders with procedure, encounter and decoded fields;
-    one row per kept order."""
+    one row per kept order.
+
+    ``statuses=False`` leaves ``order_status`` and ``patient_class`` NULL
+    for callers that do not output them, saving their lookups.
+    """
     orders = filtered_orders(src, cfg)
-    orders = decode(orders, src.codes("zc_order_status"), "order_status_c", "order_status")
-    orders = with_encounter(src, orders)
+    if statuses:
+        orders = decode(orders, src.codes("zc_order_status"), "order_status_c", "order_status")
+        orders = with_encounter(src, orders)
+    else:
+        orders = orders.withColumn("order_status", F.lit(None).cast("string"))
+        orders = with_encounter(src, orders, patient_class=False)
     columns = [
         F.col("order_proc_id"), F.col("pat_id"), F.col("pat_enc_csn_id").alias("order_csn"),
         calendar_day("ordering_date").alias("order_date"), F.col("order_inst"),

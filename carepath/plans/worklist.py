@@ -80,7 +80,8 @@ def build_stages(
     """
     keep = stage or (lambda name, df: df)
     referrals = keep("referral_info", referral_info(src, cfg, detail))
-    orders = keep("order_info", order_info(src, cfg, detail))
+    # The lean worklist outputs neither order status nor patient class.
+    orders = keep("order_info", order_info(src, cfg, detail, statuses=detail or narrow))
     if not narrow:
         appointments = all_appointments(src)
         diagnoses = encounter_dx(src, None, detail)
@@ -191,7 +192,7 @@ def referral_order_rows(src: Sources, cfg: WorklistConfig, extra: tuple[str, ...
     """referral_info joined to order_info, with the pair columns and any
     ``extra`` referral_info columns."""
     r = referral_info(src, cfg).select("referral_id", "order_id", "pat_id", *extra)
-    o = order_info(src, cfg).select("order_proc_id", "hsp_account_id", "order_date")
+    o = order_info(src, cfg, statuses=False).select("order_proc_id", "hsp_account_id", "order_date")
     rows = r.join(o, r["order_id"] == o["order_proc_id"], "inner")
     return rows.select(
         F.col("pat_id").alias("patient_id"),
