@@ -46,16 +46,6 @@ class WorklistStages:
     # True when ``coverage`` numbers every span; False when it holds only rank 1.
     coverage_fully_ranked: bool = True
 
-    def as_dict(self) -> dict[str, DataFrame]:
-        return {
-            "referral_info": self.referrals,
-            "order_info": self.orders,
-            "schedule_info": self.appointments,
-            "encounter_dx": self.diagnoses,
-            "procedure_cpt": self.cpt,
-            "coverage_info": self.coverage,
-        }
-
 
 def build_stages(
     src: Sources,
@@ -149,7 +139,7 @@ WORKLIST_COLUMNS = (
     ("order_id", "o_order_proc_id"),
     ("order_date", "o_order_date"),
     ("order_age", "__order_age"),
-    ("referral_entry_date", None),
+    ("referral_entry_date", "r_entry_date"),
     ("scheduling_status", "r_sched_status"),
     ("order_type", "o_order_type"),
     ("appointment_id", "a_pat_enc_csn_id"),
@@ -169,7 +159,7 @@ def worklist_columns() -> list[F.Column]:
     cols = []
     for out, src in WORKLIST_COLUMNS:
         if out == "referral_entry_date":
-            cols.append(calendar_day("r_entry_date").alias(out))
+            cols.append(calendar_day(src).alias(out))
         elif out == "order_age":
             cols.append(F.col(src).cast("int").alias(out))
         else:
