@@ -120,3 +120,18 @@ def test_narrowed_and_unnarrowed_stages_give_the_same_worklist(spark, data_root)
         narrowed = unscheduled_referral_worklist(src, cfg, build_stages(src, cfg, narrow=True))
         whole = unscheduled_referral_worklist(src, cfg, build_stages(src, cfg, narrow=False))
         assert rows_of(narrowed) == rows_of(whole)
+
+
+def test_in_scope_orders_is_the_intersection_of_the_single_filters(spark, data_root):
+    from carepath.jobs import filters
+    from carepath.plans.orders import filtered_orders
+
+    folder = _folder(data_root, "odd")
+    ids = lambda df: {r.order_proc_id for r in df.select("order_proc_id").collect()}
+    together = ids(filters.in_scope_orders(spark, folder))
+    single = (ids(filters.orders_type_allowed(spark, folder)) & ids(filters.orders_class_allowed(spark, folder))
+              & ids(filters.orders_category_allowed(spark, folder)) & ids(filters.unexpired_orders(spark, folder)))
+    assert together == single
+    src = Sources.from_folder(spark, folder)
+    no_lists = WorklistConfig(excluded_order_types=(), excluded_order_classes=(), excluded_proc_categories=())
+    assert ids(filtered_orders(src, no_lists)) == ids(filters.unexpired_orders(spark, folder))
