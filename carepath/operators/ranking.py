@@ -8,11 +8,16 @@ share of all rows, that task holds it all.  These operators avoid that:
   (``max``/``min`` of the ordering columns followed by the carried
   columns).  Spark combines them on the map side, so a hot key reaches the
   final aggregate as one partial row per map task.
-* ``number_within`` numbers every row of a group without gathering the
-  group: copies are first collapsed to one row with a multiplicity, a
-  range shuffle spreads a hot group over several partitions, each
-  partition numbers its slice, and a small table of per-partition counts
-  supplies the offsets.
+* ``running_within`` computes a running sum or maximum per group without
+  gathering the group: a range shuffle spreads a hot group over several
+  partitions, each partition aggregates its slice, and a small table with
+  one row per group and slice carries the totals of earlier slices.
+* ``number_within`` collapses copies to one row with a multiplicity, takes
+  the running sum of multiplicities and expands the copies again, in
+  chunks spread over tasks.
+* ``covered_points`` answers "does some interval of my group contain this
+  point?" with one running maximum over interval starts and points, instead
+  of pairing every point with every interval.
 
 Ordering is ascending with NULLs first on every column, with the columns
 not named in the ordering as tie breakers, so ties are resolved the same
