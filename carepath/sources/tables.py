@@ -60,10 +60,12 @@ class Sources:
         folder: str | None = None,
         tables: Mapping[str, DataFrame] | None = None,
         catalog: str | None = None,
+        jdbc: dict | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.catalog = catalog
+        self.jdbc = jdbc
         self._given = dict(tables or {})
         self._cache: dict[str, DataFrame] = {}
         self._absent: set[str] = set()
@@ -84,6 +86,70 @@ class Sources:
         projected and cast to its declared schema."""
         return cls(spark, catalog=database)
 
+    @classmethod
+    def from_jdbc(
+        cls,
+        spark: SparkSession,
+        url: str,
+        properties: Mapping[str, str] | None = None,
+        partition_columns: Mapping[str, str] | None = None,
+        num_partitions: int = 64,
+        schema: str = "",
+    ) -> "Sources":
+        """Tables of a database read over JDBC.
+
+        A table named in ``partition_columns`` is read by ``num_partitions``
+        parallel range queries on that numeric column; its bounds come from
+        one MIN/MAX query pushed to the database.  Other tables are read by
+        a single query, which suits code and master tables.
+        """
+        return cls(
+            spark,
+            jdbc={
+                "url": url,
+                "properties": dict(properties or {}),
+                "partition_columns": dict(partition_columns or {}),
+                "num_partitions": num_partitions,
+                "schema": schema,
+            },
+        )
+
+    def _from_jdbc(self, name: str) -> DataFrame | None:
+        from pyspark.sql import functions as F
+
+        opts = self.jdbc
+        qualified = f"{opts['schema']}.{name}" if opts["schema"] else name
+        props = {"preferTimestampNTZ": "true", **opts["properties"]}
+        reader = self.spark.read
+        try:
+            column = opts["partition_columns"].get(name)
+            if column:
+                # MIN and MAX are pushed to the database, quoted its way.
+                bounds = (
+                    reader.option("pushDownAggregate", "true")
+                    .jdbc(opts["url"], qualified, properties=props)
+                    .agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
+                    .first()
+                )
+                if bounds is None or bounds["lo"] is None:
+                    raw = reader.jdbc(opts["url"], qualified, properties=props)
+                else:
+                    raw = reader.jdbc(
+                        opts["url"], qualified, column=column,
+                        lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
+                        numPartitions=opts["num_partitions"], properties=props,
+                    )
+            else:
+                raw = reader.jdbc(opts["url"], qualified, properties=props)
+        except Exception as err:
+            if "does not exist" in str(err) or "TABLE_OR_VIEW_NOT_FOUND" in str(err):
+                return None
+            raise
+        by_lower = {c.lower(): c for c in raw.columns}
+        return raw.select(
+            *[F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema_of(name).fields]
+        )
+
     def _from_catalog(self, name: str) -> DataFrame | None:
         qualified = f"{self.catalog}.{name}" if self.catalog else name
         if not self.spark.catalog.tableExists(qualified):
@@ -110,11 +176,11 @@ class Sources:
             return self._cache[name]
         if name in self._given:
             df = self._given[name]
-        elif self.catalog is not None:
-            found = self._from_catalog(name)
+        elif self.catalog is not None or self.jdbc is not None:
+            found = self._from_catalog(name) if self.catalog is not None else self._from_jdbc(name)
             if found is None:
                 if name in CORE_TABLES:
-                    raise KeyError(f"source table {name!r} is not in the catalog")
+                    raise KeyError(f"source table {name!r} was not found")
                 found = self._empty(name)
                 self._absent.add(name)
             df = found

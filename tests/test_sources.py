@@ -99,3 +99,28 @@ def test_catalog_views_give_the_same_worklist_as_files(spark, data_root):
     assert got == want and got
     for name in CORE_TABLES:
         spark.catalog.dropTempView(name)
+
+
+def test_jdbc_tables_give_the_same_worklist_as_files(spark, data_root, scratch):
+    # Derby runs embedded in the Spark JVM: no server, no port.
+    from carepath.config import WorklistConfig
+    from carepath.plans.worklist import unscheduled_referral_pairs
+
+    folder = f"{data_root}/sf0.001"
+    url = f"jdbc:derby:{scratch}/reporting;create=true"
+    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    for name in CORE_TABLES:
+        spark.read.parquet(f"{folder}/{name}.parquet").write.jdbc(url, name, mode="overwrite", properties=driver)
+    # Spark stores text in Derby as CLOB, which Derby cannot compare in a
+    # pushed-down filter, so this database filters in Spark instead.
+    src = Sources.from_jdbc(
+        spark, url, {**driver, "pushDownPredicate": "false"},
+        partition_columns={"order_proc": "order_proc_id", "referral": "referral_id"},
+        num_partitions=4,
+    )
+    assert src.table("order_proc").rdd.getNumPartitions() == 4
+    assert not src.has("clarity_edg")
+    cfg = WorklistConfig()
+    got = collections.Counter(map(tuple, unscheduled_referral_pairs(src, cfg).collect()))
+    want = collections.Counter(map(tuple, unscheduled_referral_pairs(Sources.from_folder(spark, folder), cfg).collect()))
+    assert got == want and got
