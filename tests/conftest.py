@@ -20,10 +20,16 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    work = tempfile.mkdtemp(prefix="carepath-test-session-")
     session = build_session(
         "local[*]",
         app_name="carepath-tests",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"},
+        conf={
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.sql.warehouse.dir": f"{work}/warehouse",
+            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={work}/derby.log",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
