@@ -1,4 +1,4 @@
-"""Literal fragments shared by the reference SQL of the jobs.
+"""Literal fragments shared by the result SQL of the jobs.
 
 They are rendered from the default ``WorklistConfig``, so the SQL states
 the same parameters the jobs run with by default.
