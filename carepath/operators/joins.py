@@ -15,15 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def decode(
-    df: DataFrame, codes: DataFrame, code_col: str, name_col: str
-) -> DataFrame:
-    """Adds ``name_col``, the name of ``code_col`` in ``codes`` (``code``, ``name``).
-
-    A NULL or unknown code gives NULL and keeps the row.  The join is on the
-    column name, so no helper column has to be dropped afterwards; like any
-    join on a name, it moves ``code_col`` to the front.
+def decode(df: DataFrame, codes, code_col: str, name_col: str) -> DataFrame:
+    """Adds ``name_col``, the name of ``code_col``; a NULL or unknown code
+    gives NULL and keeps the row.
+
+    ``codes`` is either a ``(code, name)`` DataFrame of one code table, or a
+    ``(book, code_set)`` pair where ``book`` holds all code tables keyed by
+    ``struct(code_set, code)`` with the name in ``__code_name`` (see
+    ``Sources.codes``); all decodes against the same book share one
+    broadcast.  A join on a name moves ``code_col`` to the front.
     """
+    if isinstance(codes, tuple):
+        book, code_set = codes
+        key = F.struct(F.lit(code_set).alias("code_set"), F.col(code_col).alias("code"))
+        joined = df.join(book, book["__code_key"] == key, "left").drop("__code_key")
+        return joined.withColumnRenamed("__code_name", name_col)
     lookup = codes.select("code", "name").toDF(code_col, name_col)
     return df.join(lookup, code_col, "left")
 

@@ -215,12 +215,18 @@ class Sources:
         self.table(name)
         return name not in self._absent
 
-    def codes(self, code_set: str) -> DataFrame:
-        """The ``code -> name`` rows of one code table held in ``zc_codes``.
-
-        ``zc_codes`` holds each (code set, code) once, so decoding never
-        multiplies rows.
+    def codes(self, code_set: str) -> tuple[DataFrame, str]:
+        """The lookup of one code table held in ``zc_codes``, for ``decode``.
+
+        Every code table is looked up through the same relation, all of
+        ``zc_codes`` keyed by ``struct(code_set, code)``.  Spark broadcasts
+        it once per query and reuses that broadcast for every decoded
+        column.  ``zc_codes`` holds each (code set, code) once, so decoding
+        never multiplies rows.
         """
         from pyspark.sql import functions as F
 
-        return self.table("zc_codes").filter(F.col("code_set") == code_set).select("code", "name")
+        book = self.table("zc_codes").select(
+            F.struct("code_set", "code").alias("__code_key"), F.col("name").alias("__code_name")
+        )
+        return book, code_set
