@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carepath.schemas import CORE_TABLES, schema_of
-from carepath.sources.tables import table_path
+from carepath.schemas import CORE_TABLES, OPTIONAL_TABLES, schema_of
+from carepath.sources.tables import existing_tables, table_path
 
 RESULT_SCHEMA = T.StructType(
     [
@@ -92,10 +92,17 @@ def validate_sources(
     return result
 
 
+def present_tables(folder: str) -> list[str]:
+    """The core tables plus the optional tables present in ``folder``."""
+    found = existing_tables(folder, sorted(OPTIONAL_TABLES))
+    return list(CORE_TABLES) + sorted(found or [])
+
+
 def require_valid_sources(spark: SparkSession, folder: str) -> None:
-    """Raises before any worklist job runs when a source does not match."""
+    """Raises before any worklist job runs when a source does not match,
+    checking the core tables and every optional table that is present."""
     bad = (
-        validate_sources(spark, folder)
+        validate_sources(spark, folder, present_tables(folder))
         .filter(~F.col("ok"))
         .select("table_name", "missing", "mismatched")
         .collect()

@@ -124,3 +124,18 @@ def test_jdbc_tables_give_the_same_worklist_as_files(spark, data_root, scratch):
     got = collections.Counter(map(tuple, unscheduled_referral_pairs(src, cfg).collect()))
     want = collections.Counter(map(tuple, unscheduled_referral_pairs(Sources.from_folder(spark, folder), cfg).collect()))
     assert got == want and got
+
+
+def test_present_optional_tables_are_validated_too(spark, data_root, scratch):
+    from carepath.sources.validate import present_tables
+
+    folder = f"{scratch}/sources"
+    for name in CORE_TABLES:
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    assert present_tables(folder) == list(CORE_TABLES)
+    # A made-up diagnosis master whose dx_id has the wrong type.
+    spark.createDataFrame([("7", "I10", None, "Dx")], "dx_id string, current_icd10_list string, "
+                          "current_icd9_list string, dx_name string").write.parquet(f"{folder}/clarity_edg.parquet")
+    assert present_tables(folder)[-1] == "clarity_edg"
+    with pytest.raises(ValueError, match="clarity_edg"):
+        require_valid_sources(spark, folder)
