@@ -61,3 +61,23 @@ def test_unscheduled_rules_match_the_naive_join(spark, appts, referrals):
     assert got == naive
     kept = {x.rid for x in drop_fully_scheduled(left, a_df, "rid", "d").collect()}
     assert kept == {r for r, _ in naive}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(keys, small, st.sampled_from(["x", "y", None])), min_size=1, max_size=50))
+def test_number_within_numbers_each_group_without_gaps(spark, rows):
+    from carepath.operators.ranking import first_per_group, number_within
+
+    df = spark.createDataFrame(rows, "g string, d int, t string")
+    out = number_within(df, ["g"], ["d"], partitions=3, chunk_rows=2).collect()
+    assert collections.Counter((r.g, r.d, r.t) for r in out) == collections.Counter(rows)
+    groups = collections.defaultdict(list)
+    for r in out:
+        groups[r.g].append(r)
+    for members in groups.values():
+        members.sort(key=lambda r: r.rn)
+        assert [r.rn for r in members] == list(range(1, len(members) + 1))
+        ends = [(r.d is not None, r.d or 0) for r in members]
+        assert ends == sorted(ends)
+    firsts = {r.g: (r.d, r.t) for r in out if r.rn == 1}
+    assert {r.g: (r.d, r.t) for r in first_per_group(df, ["g"], ["d"]).collect()} == firsts
