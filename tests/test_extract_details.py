@@ -122,3 +122,120 @@ def test_diagnosis_code_falls_back_and_keeps_empty_text(detailed):
     got = collections.Counter({(r.referral_id, r.order_id, r.dx_code) for r in extract.collect()})
     assert got == expected
     assert any(k[2] == "" for k in got)
+
+
+# Output columns of the extract with their types, in delivery order.
+EXTRACT_TYPES = (
+    ("patient_id", "string"),
+    ("encounter_csn_id", "bigint"),
+    ("account_number", "bigint"),
+    ("patient_mrn", "string"),
+    ("patient_first_name", "string"),
+    ("patient_last_name", "string"),
+    ("patient_middle_name", "string"),
+    ("patient_suffix", "string"),
+    ("patient_address1", "string"),
+    ("patient_address2", "string"),
+    ("patient_city", "string"),
+    ("patient_state", "string"),
+    ("patient_zip", "string"),
+    ("patient_birth_date", "date"),
+    ("patient_ssn", "string"),
+    ("patient_mobile_phone", "string"),
+    ("patient_home_phone", "string"),
+    ("patient_work_phone", "string"),
+    ("patient_email", "string"),
+    ("patient_gender", "string"),
+    ("patient_ethnicity", "string"),
+    ("patient_marital_status", "string"),
+    ("patient_primary_race", "string"),
+    ("patient_class", "string"),
+    ("patient_language", "string"),
+    ("patient_deceased_flag", "int"),
+    ("patient_opt_out_sms", "string"),
+    ("patient_opt_out_email", "string"),
+    ("specialty", "string"),
+    ("encounter_department", "string"),
+    ("encounter_contact_date", "date"),
+    ("referral_id", "bigint"),
+    ("referral_class", "string"),
+    ("clinical_category", "string"),
+    ("referral_status", "string"),
+    ("referral_status_detail", "string"),
+    ("referral_entry_date", "date"),
+    ("referral_close_date", "date"),
+    ("order_id", "bigint"),
+    ("order_type", "string"),
+    ("order_date", "date"),
+    ("order_entry_date", "date"),
+    ("order_expiration_date", "timestamp_ntz"),
+    ("order_name", "string"),
+    ("order_provider_name", "string"),
+    ("order_provider_npi", "string"),
+    ("order_mnemonic", "string"),
+    ("order_procedure", "string"),
+    ("order_description", "string"),
+    ("order_status", "string"),
+    ("order_result_status", "string"),
+    ("order_age", "int"),
+    ("ordering_department_name", "string"),
+    ("ordering_provider_specialty", "string"),
+    ("procedure_id", "bigint"),
+    ("procedure_code", "string"),
+    ("dx_code", "string"),
+    ("dx_description", "string"),
+    ("cpt_code", "string"),
+    ("cpt_procedure_description", "string"),
+    ("cpt_description", "string"),
+    ("max_procedure_contact_date", "timestamp_ntz"),
+    ("appointment_id", "bigint"),
+    ("appointment_date", "timestamp_ntz"),
+    ("appointment_status", "string"),
+    ("appointment_request_status", "string"),
+    ("scheduling_status", "string"),
+    ("financial_class", "string"),
+    ("insurance_1_code", "string"),
+    ("insurance_1_payor_name", "string"),
+    ("insurance_1_policy_holder", "string"),
+    ("insurance_1_member_name", "string"),
+    ("insurance_1_member_id", "string"),
+    ("insurance_1_group_number", "string"),
+    ("insurance_1_effective_date", "timestamp_ntz"),
+    ("insurance_1_expiration_date", "timestamp_ntz"),
+    ("insurance_1_address1", "string"),
+    ("insurance_1_address2", "string"),
+    ("insurance_1_city", "string"),
+    ("insurance_1_state", "string"),
+    ("insurance_1_zip", "string"),
+    ("insurance_1_phone", "string"),
+    ("insurance_1_fax", "string"),
+    ("region", "string"),
+    ("campus", "string"),
+    ("location", "string"),
+    ("referred_from_location", "string"),
+    ("referred_from_location_address1", "string"),
+    ("referred_from_location_address2", "string"),
+    ("referred_from_location_city", "string"),
+    ("referred_from_location_state", "string"),
+    ("referred_from_location_zip", "string"),
+    ("referred_from_location_phone_number", "string"),
+    ("referred_from_location_fax_number", "string"),
+    ("referred_to_provider_npi", "string"),
+    ("referred_to_provider_name", "string"),
+    ("referred_to_reason", "string"),
+    ("referred_to_location", "string"),
+    ("referred_to_location_address", "string"),
+    ("referred_to_location_city", "string"),
+    ("referred_to_department", "string"),
+    ("referred_to_location_state", "string"),
+    ("referred_to_location_zip", "string"),
+    ("referred_to_location_area_code", "string"),
+    ("referred_to_location_phone_number", "string"),
+)
+
+
+def test_extract_columns_and_types(spark, data_root, detailed):
+    from carepath.jobs.worklist import unscheduled_referrals as extract_job
+
+    assert extract_job(spark, f"{data_root}/sf0.001").dtypes == list(EXTRACT_TYPES)
+    assert detailed[2].dtypes == list(EXTRACT_TYPES)
