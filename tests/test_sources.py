@@ -139,3 +139,16 @@ def test_present_optional_tables_are_validated_too(spark, data_root, scratch):
     assert present_tables(folder)[-1] == "clarity_edg"
     with pytest.raises(ValueError, match="clarity_edg"):
         require_valid_sources(spark, folder)
+
+
+def test_extract_can_be_delivered_as_csv(spark, data_root, scratch):
+    from carepath.sources.sinks import write_extract
+
+    df = spark.createDataFrame(
+        [("Z2", 5), (None, None), ("Z1", None), ("Z0", 5), ("Z9", 1)], "patient_id string, account_number long"
+    )
+    write_extract(df, f"{scratch}/csv", fmt="csv")
+    back = spark.read.option("header", True).csv(f"{scratch}/csv").collect()
+    assert [(r.account_number, r.patient_id) for r in back] == [
+        (None, None), (None, "Z1"), ("1", "Z9"), ("5", "Z0"), ("5", "Z2"),
+    ]
