@@ -37,9 +37,10 @@ def existing_tables(folder: str, tables) -> set[str] | None:
     try:
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(folder) if "://" in folder else (
-            pafs.LocalFileSystem(), folder
-        )
+        if "://" in folder:
+            filesystem, base = pafs.FileSystem.from_uri(folder)
+        else:
+            filesystem, base = pafs.LocalFileSystem(), folder.removeprefix("file:")
         infos = filesystem.get_file_info([table_path(base, t) for t in tables])
     except Exception:
         return None
