@@ -1,4 +1,4 @@
-"""Command line: ``python -m carepath {validate,run,stream} ...``."""
+"""Command line: ``python -m carepath {validate,run,stream,report} ...``."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from carepath.session import build_session
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="carepath", description=__doc__)
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("validate", "run", "stream"):
+    for name in ("validate", "run", "stream", "report"):
         p = sub.add_parser(name)
         p.add_argument("--sources", required=True, help="folder with one <table>.parquet per table")
         p.add_argument("--master", default=None, help="Spark master, default from spark-submit")
@@ -21,6 +21,9 @@ def main(argv: list[str] | None = None) -> int:
     sub.choices["run"].add_argument("--format", default="parquet", choices=["parquet", "csv", "orc"])
     sub.choices["run"].add_argument("--stage", default="auto", choices=["auto", "persist", "checkpoint"])
     sub.choices["run"].add_argument("--columns", default="extract", choices=["extract", "worklist"])
+    sub.choices["report"].add_argument("job", help="name of a job in carepath.jobs, e.g. worklist_age_bands")
+    sub.choices["report"].add_argument("--output", required=True)
+    sub.choices["report"].add_argument("--format", default="parquet", choices=["parquet", "csv", "orc"])
     sub.choices["stream"].add_argument("--appointments", required=True, help="folder the appointment files arrive in")
     sub.choices["stream"].add_argument("--table", required=True, help="where the current pairs are published")
     sub.choices["stream"].add_argument("--checkpoint", required=True, help="reliable folder for stream progress")
@@ -40,6 +43,15 @@ def main(argv: list[str] | None = None) -> int:
         result = validate_sources(spark, args.sources)
         result.show(truncate=False)
         return 0 if all(r.ok for r in result.select("ok").collect()) else 1
+    if args.command == "report":
+        from carepath.jobs import named_jobs
+        from carepath.sources.sinks import write_extract
+
+        jobs = named_jobs()
+        if args.job not in jobs:
+            parser.error(f"unknown job {args.job!r}; choose from {', '.join(sorted(jobs))}")
+        write_extract(jobs[args.job](spark, args.sources), args.output, fmt=args.format, order=None)
+        return 0
     if args.command == "run":
         from carepath.jobs.worklist import run_worklist
 

@@ -6,3 +6,19 @@
 result can be stated in plain SQL, the SQL stands beside it as an
 ``*_SQL`` constant over views named after the source tables.
 """
+
+
+def named_jobs() -> dict:
+    """Every job of the form ``job(spark, folder)``, by name."""
+    import importlib
+    import inspect
+
+    jobs = {}
+    for module_name in ("filters", "lookups", "datasets", "worklist", "stream"):
+        module = importlib.import_module(f"carepath.jobs.{module_name}")
+        for name, fn in vars(module).items():
+            if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
+                continue
+            if list(inspect.signature(fn).parameters) == ["spark", "folder"]:
+                jobs[name] = fn
+    return jobs

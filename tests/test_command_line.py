@@ -21,3 +21,18 @@ def test_validate_and_run(spark, data_root, scratch):
         assert spark.read.parquet(out).count() == 0
     finally:
         spark.conf.unset(AS_OF_CONF_KEY)
+
+
+def test_report_writes_a_named_job(spark, data_root, scratch):
+    from carepath.jobs import named_jobs
+    from carepath.jobs.worklist import worklist_age_bands
+
+    assert len(named_jobs()) >= 48
+    folder = f"{data_root}/sf0.001"
+    out = f"{scratch}/bands"
+    try:
+        assert main(["report", "worklist_age_bands", "--sources", folder, "--output", out, "--as-of", "2025-06-30"]) == 0
+        written = collections.Counter(map(tuple, spark.read.parquet(out).collect()))
+        assert written == collections.Counter(map(tuple, worklist_age_bands(spark, folder).collect()))
+    finally:
+        spark.conf.unset(AS_OF_CONF_KEY)
