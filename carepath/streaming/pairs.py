@@ -10,9 +10,9 @@ the only state is, per referral, "has it any undated appointment?":
   referral in Spark's state store; the checkpoint folder records source
   offsets and state, so a restarted query resumes where it stopped
   without losing or double counting files;
-* after every micro-batch, ``foreachBatch`` anti-joins the static pairs
-  with the referrals that are fully scheduled and overwrites the
-  published table with the current pair set.  A replayed batch rewrites
+* after every micro-batch, ``foreachBatch`` receives the referrals that
+  are fully scheduled, anti-joins the static pairs with them and
+  overwrites the published table with the current pair set.  A replayed batch rewrites
   the same result.
 """
 
@@ -49,10 +49,16 @@ def referral_schedule_state(appointments: DataFrame) -> DataFrame:
     )
 
 
-def current_pairs(base_pairs: DataFrame, state: DataFrame) -> DataFrame:
-    """Pairs whose referral has no appointment or an undated one."""
-    scheduled = state.filter(~F.col("any_undated")).select(F.col("referral_id").alias("__rid"))
-    return base_pairs.join(scheduled, base_pairs["referral_id"] == scheduled["__rid"], "left_anti")
+def fully_scheduled(state: DataFrame) -> DataFrame:
+    """Referrals whose appointments are all dated."""
+    return state.filter(~F.col("any_undated")).select("referral_id")
+
+
+def current_pairs(base_pairs: DataFrame, scheduled: DataFrame) -> DataFrame:
+    """Pairs whose referral is not fully scheduled: it has no appointment or
+    an undated one."""
+    keys = scheduled.select(F.col("referral_id").alias("__rid"))
+    return base_pairs.join(keys, base_pairs["referral_id"] == keys["__rid"], "left_anti")
 
 
 @dataclasses.dataclass
@@ -88,15 +94,17 @@ def start_pair_stream(
     cfg = cfg or WorklistConfig.from_session(spark)
     src = Sources.from_folder(spark, folder)
     base = referral_order_rows(src, cfg).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    state = referral_schedule_state(
-        appointment_stream(spark, appointments_path, file_glob, max_files_per_trigger)
+    # The state store keeps one flag per referral; each batch hands on only
+    # the referrals that are fully scheduled.
+    scheduled = fully_scheduled(
+        referral_schedule_state(appointment_stream(spark, appointments_path, file_glob, max_files_per_trigger))
     )
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         current_pairs(base, batch).write.mode("overwrite").parquet(table)
 
     writer = (
-        state.writeStream.outputMode("complete")
+        scheduled.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
