@@ -82,6 +82,10 @@ class WorklistConfig:
     excluded_proc_categories: tuple[str, ...] = EXCLUDED_PROC_CATEGORIES
     excluded_order_type_names: tuple[str, ...] = ()
     restrict_orders_to_referrals: bool = False
+    # Location report group that names a site's campus, and its code table;
+    # sites differ in which group they use.
+    campus_group: str = "rpt_grp_seven"
+    campus_code_set: str = "zc_loc_rpt_grp_7"
     # Largest code table the library will broadcast to every task.
     max_broadcast_codes: int = 1_000_000
 

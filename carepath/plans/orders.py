@@ -77,7 +77,7 @@ def with_encounter(src: Sources, orders: DataFrame, patient_class: bool = True)
     return orders.join(enc, orders["pat_enc_csn_id"] == enc["__enc_csn"], "left").drop("__enc_csn")
 
 
-def _order_details(src: Sources, orders: DataFrame) -> DataFrame:
+def _order_details(src: Sources, orders: DataFrame, cfg: WorklistConfig) -> DataFrame:
     """Provider, departments, locations, region and campus, the place of
     service, financial class and appointment-request status of each order.
 
@@ -103,7 +103,7 @@ def _order_details(src: Sources, orders: DataFrame) -> DataFrame:
         {"loc_name": "loc_name", "region": "region", "campus": "campus"},
         prepare=lambda loc: decode(
             decode(loc, src.codes("zc_loc_rpt_grp_6"), "rpt_grp_six", "region"),
-            src.codes("zc_loc_rpt_grp_7"), "rpt_grp_seven", "campus",
+            src.codes(cfg.campus_code_set), cfg.campus_group, "campus",
         ),
     )
     o = optional_enrich(src, o, "clarity_dep", "enc_department_id", "department_id",
@@ -147,7 +147,7 @@ def order_info(
         F.col("hsp_account_id"), F.col("encounter_contact_date"), F.col("patient_class"),
     ]
     if detail:
-        orders = _order_details(src, orders)
+        orders = _order_details(src, orders, cfg)
         columns += [F.col(c) for c in ORDER_DETAIL_COLUMNS]
     return orders.select(*columns)
 

@@ -43,8 +43,8 @@ def detailed(spark, data_root):
         "clarity_loc": locs.select(F.col("id").alias("loc_id"), F.concat(F.lit("Loc "), s).alias("loc_name"),
                                    F.concat(F.lit("E"), s).alias("emerg_phone"),
                                    F.concat(F.lit("F"), s).alias("fax_num"),
-                                   F.lit(None).cast("int").alias("rpt_grp_six"),
-                                   F.lit(None).cast("int").alias("rpt_grp_seven")),
+                                   F.lit(1).alias("rpt_grp_six"),
+                                   F.lit(2).alias("rpt_grp_seven")),
         "clarity_pos": locs.select(F.col("id").alias("pos_id"), F.concat(s, F.lit(" Main St")).alias("address_line_1"),
                                    F.lit(None).cast("string").alias("address_line_2"),
                                    F.lit("Springfield").alias("city"), F.lit(None).cast("int").alias("state_c"),
@@ -74,6 +74,12 @@ def detailed(spark, data_root):
             "payor_id long, benefit_plan_id long, bp_addr_line1 string, bp_addr_line2 string, bp_city string, "
             "bp_state_c int, bp_zip string, bp_phone string, bp_fax string"),
     }
+    # Made-up region and campus code tables.
+    groups = spark.createDataFrame(
+        [("zc_loc_rpt_grp_6", 1, "North Region"), ("zc_loc_rpt_grp_7", 2, "Main Campus")],
+        "code_set string, code int, name string",
+    )
+    t = {**t, "zc_codes": t["zc_codes"].unionByName(groups)}
     src = Sources.from_tables(spark, {**t, **extra})
     cfg = WorklistConfig()
     return t, extra, unscheduled_referrals(src, cfg), unscheduled_referral_worklist(src, cfg)
@@ -239,3 +245,12 @@ def test_extract_columns_and_types(spark, data_root, detailed):
 
     assert extract_job(spark, f"{data_root}/sf0.001").dtypes == list(EXTRACT_TYPES)
     assert detailed[2].dtypes == list(EXTRACT_TYPES)
+
+
+def test_region_and_configurable_campus(spark, detailed):
+    t, extra, extract, _ = detailed
+    located = extract.filter("location IS NOT NULL").select("region", "campus").distinct().collect()
+    assert located and all(r.region == "North Region" and r.campus == "Main Campus" for r in located)
+    src = Sources.from_tables(spark, {**t, **extra})
+    other = unscheduled_referrals(src, WorklistConfig(campus_group="rpt_grp_six", campus_code_set="zc_loc_rpt_grp_6"))
+    assert {r.campus for r in other.filter("location IS NOT NULL").select("campus").collect()} == {"North Region"}
