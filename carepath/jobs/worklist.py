@@ -139,7 +139,10 @@ def worklist_profile(spark: SparkSession, folder: str) -> DataFrame:
     return _profile(stages, assemble(stages, cfg))
 
 
-def _profile(stages, rows: DataFrame) -> DataFrame:
+def _profile(stages: worklist_plans.WorklistStages, rows: DataFrame) -> DataFrame:
+    """The profile over ``assemble``'s rows: each distinct worklist row is
+    flagged when its coverage is empty although a lower-ranked span of the
+    referral's coverage and patient contains the order date."""
     names = [name for name, _ in WORKLIST_COLUMNS]
     keyed = rows.select(*worklist_plans.worklist_columns(), F.col("r_cvg_id").alias("__cvg"))
     # Each distinct (coverage, patient, order day) of the uninsured rows is
