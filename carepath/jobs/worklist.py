@@ -19,6 +19,7 @@ from carepath.jobs.sql_text import AS_OF, TYPE_NAMES_EXCLUDED
 from carepath.operators.ranking import covered_points, number_within
 from carepath.plans import extract as extract_plans
 from carepath.plans import worklist as worklist_plans
+from carepath.plans.referrals import recent_spans
 from carepath.plans.worklist import PAIR_COLUMNS, WORKLIST_COLUMNS, assemble, build_stages
 from carepath.sources.sinks import EXTRACT_ORDER, write_extract
 from carepath.sources.staging import StagedResults
@@ -135,19 +136,25 @@ def worklist_profile(spark: SparkSession, folder: str) -> DataFrame:
     undated appointment, insured rows, rows whose rank-1 span hides a
     matching lower-ranked span, and rows with a negative order age."""
     src, cfg = job_inputs(spark, folder)
-    stages = build_stages(src, cfg, narrow=False)
-    return _profile(stages, assemble(stages, cfg))
+    stages = build_stages(src, cfg, rank_all_spans=False, narrow=False)
+    return _profile(assemble(stages, cfg), recent_spans(src, cfg, None))
 
 
-def _profile(stages: worklist_plans.WorklistStages, rows: DataFrame) -> DataFrame:
+def _profile(rows: DataFrame, spans: DataFrame) -> DataFrame:
     """The profile over ``assemble``'s rows: each distinct worklist row is
     flagged when its coverage is empty although a lower-ranked span of the
-    referral's coverage and patient contains the order date."""
+    referral's coverage and patient contains the order date.
+
+    A row has no coverage exactly when its rank-1 span misses the order
+    date, so for those rows "a lower-ranked span contains the date" is the
+    same as "some span of the group contains it", and ``spans`` need not be
+    numbered.
+    """
     names = [name for name, _ in WORKLIST_COLUMNS]
     keyed = rows.select(*worklist_plans.worklist_columns(), F.col("r_cvg_id").alias("__cvg"))
     # Each distinct (coverage, patient, order day) of the uninsured rows is
-    # tested against the group's lower-ranked spans in one sorted sweep.
-    lower = stages.coverage.filter(F.col("rn") > 1).select(
+    # tested against the group's spans in one sorted sweep.
+    lower = spans.select(
         F.col("coverage_id").alias("__cvg"), F.col("pat_id").alias("__pat"),
         "mem_eff_from_date", "mem_eff_to_date",
     )
