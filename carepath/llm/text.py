@@ -43,7 +43,7 @@ def _byte_table(is_separator) -> np.ndarray:
 #: Bytes that belong to words parted by ASCII white space.
 SPACED_WORDS = _byte_table(lambda b: b == 0x20 or 0x09 <= b <= 0x0D)
 #: Bytes of words made of ASCII letters and digits and of all other characters beyond ASCII.
-LETTER_WORDS = _byte_table(lambda b: b < 0x30 or 0x3A <= b < 0x61 or 0x7B <= b <= 0x7F)
+LETTER_WORDS = _byte_table(lambda b: b < 0x80 and not chr(b).isalnum())
 #: ASCII capitals as small letters, other bytes as they are.
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.uint8)
 _FOLDED_VALUES = _BYTE_VALUES[LOWER]
