@@ -7,13 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .filters import key_filter, passes
 from .stages import written
 from .text import LETTER_WORDS, U64, Words, grams, list_array, signed, text_grams, words
 
 #: Words of a passage that counts as a hit, and words of a fingerprint.
 PASSAGE, FINGERPRINT = 13, 6
-#: The fingerprint filter has this many bits, 8 MB, whatever the benchmark's size.
-FILTER_BITS = 1 << 26
 
 
 def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
@@ -44,10 +43,6 @@ def fingerprints(found: Words, size: int = FINGERPRINT, passage: int = PASSAGE)
     return hashes[at], at
 
 
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % U64(FILTER_BITS)).astype(np.int64)
-
-
 def benchmark_tables(benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The windows of each item (``item``, ``n``, ``window``), and the hashes to look for."""
 
@@ -67,16 +62,6 @@ def benchmark_tables(benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where("n > 0").withColumnRenamed("hash", "window"), rows.select("hash")
 
 
-def _filter(hashes: DataFrame) -> np.ndarray:
-    """A bit for each hash, gathered as at most 2**20 words of 64 bits."""
-    bit = F.pmod(F.conv(F.hex("hash"), 16, 10).cast("decimal(20,0)"), F.lit(FILTER_BITS)).cast("bigint")
-    rows = hashes.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow()
-    out = np.zeros(FILTER_BITS // 64, np.int64)
-    out[np.asarray(rows.column("at"))] = np.asarray(rows.column("bits"))
-    return out
-
-
 def _covered(spans: Column) -> Column:
     """Words inside any of the spans (``start``, ``n``)."""
     step = lambda done, span: F.struct(
@@ -106,23 +91,22 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     benchmark = benchmark.select(F.col("item").cast("string").alias("item"), "text").where("item is not null")
     windows, hashes = benchmark_tables(benchmark)
     short = sorted(r.n for r in windows.where(F.col("n") < PASSAGE).select("n").distinct().collect())
-    shared = documents.sparkSession.sparkContext.broadcast(_filter(hashes))
+    shared = documents.sparkSession.sparkContext.broadcast(key_filter(hashes))
 
     def scan(batches):
         bits = shared.value
-        known = lambda h: (bits[_bits(h) >> 6] >> (_bits(h) & 63)) & 1 == 1
         for batch in batches:
             for found in words(batch.column("text"), LETTER_WORDS):
                 total, ends, parts = len(found.hashes), np.repeat(found.bounds[1:], found.counts), []
                 marks, at = fingerprints(found)
-                at = at[known(marks)]
+                at = at[passes(bits, marks)]
                 near = np.unique((at[:, None] - np.arange(PASSAGE - FINGERPRINT + 1)).ravel())
                 for n, starts in [(PASSAGE, near[near >= 0]), *((n, np.arange(total)) for n in short)]:
                     starts = starts[starts + n <= total]
                     starts = starts[starts + n <= ends[starts]]
                     if len(starts):
                         window = grams(found.hashes, n)[starts]
-                        hit = known(window)
+                        hit = passes(bits, window)
                         parts.append((starts[hit], np.full(hit.sum(), n), window[hit]))
                 start, n, window = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
                 owner = np.searchsorted(found.bounds, start, "right") - 1
