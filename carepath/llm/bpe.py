@@ -19,6 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .stages import small_batches
+
 #: How byte-level vocabularies of this family split a text before merging.
 SPLIT = r" ?{letter}+| ?{number}+|'(?:[stmd]|re|ve|ll)| ?[^{space}{letters}{numbers}]+|[{space}]+(?![^{space}])|[{space}]+"
 _PIECES = regex.compile(SPLIT.format(letter=r"\p{L}", letters=r"\p{L}", number=r"\p{N}", numbers=r"\p{N}", space=r"\s")).findall
@@ -27,8 +29,8 @@ _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 _LATIN_PIECES = re.compile(SPLIT.format(letter=f"[{_LETTERS}]", letters=_LETTERS, number="[0-9]", numbers="0-9", space=r"\t-\r ")).findall
 _BEYOND_LATIN = re.compile(f"[^\0-\x7f{_LETTERS}]").search
 #: Pieces whose ids a worker remembers; beyond it, the worker starts anew.
-CACHED_PIECES = 400_000
-BATCH_BYTES = 4 << 20
+CACHED_PIECES = 200_000
+BATCH_BYTES = 1 << 20
 
 
 def _byte_letters() -> dict[str, int]:
@@ -199,7 +201,7 @@ def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
                 tokens = own.encode(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column("id"), tokens], names=["id", "tokens"])
 
-    return documents.select(F.col("id").cast("bigint").alias("id"), "text").mapInArrow(run, "id bigint, tokens array<int>")
+    return documents.select(F.col("id").cast("bigint").alias("id"), "text").transform(small_batches).mapInArrow(run, "id bigint, tokens array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -217,7 +219,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
                 texts = own.decode(part.column("tokens"))
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("tokens"), texts], names=["id", "tokens", "text"])
 
-    return encoded.select("id", "tokens").mapInArrow(run, "id bigint, tokens array<int>, text string")
+    return encoded.select("id", "tokens").transform(small_batches).mapInArrow(run, "id bigint, tokens array<int>, text string")
 
 
 def round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .filters import key_filter, passes
-from .stages import written
+from .stages import small_batches, written
 from .text import LETTER_WORDS, U64, Words, grams, list_array, signed, text_grams, words
 
 #: Words of a passage that counts as a hit, and words of a fingerprint.
@@ -58,7 +58,7 @@ def benchmark_tables(benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
                     [pa.concat_arrays([items, pa.nulls(len(at), items.type)]), pa.array(np.concatenate((n, np.zeros(len(at), np.int64)))), *lists],
                     names=["item", "n", "hash"])
 
-    rows = written(benchmark.mapInArrow(cut, "item string, n bigint, hash bigint").distinct())
+    rows = written(benchmark.transform(small_batches).mapInArrow(cut, "item string, n bigint, hash bigint").distinct())
     return rows.where("n > 0").withColumnRenamed("hash", "window"), rows.select("hash")
 
 
@@ -118,7 +118,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                     [batch.column("id").slice(found.first, len(found.counts)), pa.array(found.counts), list_array(spans, counts)],
                     names=["id", "n_words", "spans"])
 
-    scanned = written(documents.select(F.col("id").cast("bigint").alias("id"), "text").mapInArrow(
+    scanned = written(documents.select(F.col("id").cast("bigint").alias("id"), "text").transform(small_batches).mapInArrow(
         scan, "id bigint, n_words bigint, spans array<struct<start bigint, n bigint, window bigint>>"))
     owners = windows.groupBy("window").agg(F.collect_set("item").alias("items"))
     found = scanned.select("id", F.inline("spans")).join(owners, "window").groupBy("id").agg(

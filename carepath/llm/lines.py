@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from .filters import key_filter, passes
-from .stages import written
+from .stages import small_batches, written
 from .text import _BASE, SPACED_WORDS, U64, Words, _powers, list_array, mix, signed, words
 
 #: Shorter lines are left alone.
@@ -82,7 +82,7 @@ def repeated_lines(documents: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
                     [_take(batch, found, lines.text), pa.array(lines.number), signed(lines.whole()), list_array(signed(keys), counts)],
                     names=["id", "line", "hash", "halves"])
 
-    lines = written(documents.mapInArrow(index, "id bigint, line bigint, hash bigint, halves array<bigint>"))
+    lines = written(documents.transform(small_batches).mapInArrow(index, "id bigint, line bigint, hash bigint, halves array<bigint>"))
     at = F.struct("id", "line")
     firsts = lines.groupBy("hash").agg(F.min(at).alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves"))
     firsts = written(firsts)
@@ -102,7 +102,7 @@ def repeated_lines(documents: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
                 key, gap, row = np.concatenate((key, whole[rows])), np.concatenate((gap, np.full(len(rows), -1))), np.concatenate((row, rows))
                 yield pa.RecordBatch.from_arrays([signed(key), pa.array(gap), signed(whole[row])], names=["key", "gap", "hash"])
 
-    variants = documents.mapInArrow(leave_out, "key bigint, gap bigint, hash bigint").distinct()
+    variants = documents.transform(small_batches).mapInArrow(leave_out, "key bigint, gap bigint, hash bigint").distinct()
     variants = written(variants.join(firsts.select("hash", "first"), "hash"))
     earliest = variants.groupBy("key", "gap").agg(F.min("first").alias("least"), F.count("*").alias("n"))
     same_gap = variants.join(earliest.where("gap >= 0 and n > 1").drop("n"), ["key", "gap"]).where("first > least").select("hash")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .stages import written
+from .stages import small_batches, written
 from .text import U64, SPACED_WORDS, list_array, mix, signed, text_grams, words
 
 #: Bins of a sketch, and how many of them make a band. Documents at similarity
@@ -79,7 +79,7 @@ def signatures(documents: DataFrame, size: int = 5) -> DataFrame:
                 names=["id", "n_shingles", "set_hash", "bands"],
             )
 
-    return documents.mapInArrow(sketch, "id bigint, n_shingles bigint, set_hash bigint, bands array<bigint>")
+    return documents.transform(small_batches).mapInArrow(sketch, "id bigint, n_shingles bigint, set_hash bigint, bands array<bigint>")
 
 
 def shingle_sets(documents: DataFrame, size: int = 5) -> DataFrame:
@@ -89,7 +89,7 @@ def shingle_sets(documents: DataFrame, size: int = 5) -> DataFrame:
         for ids, values, counts in _sets(batches, size):
             yield pa.RecordBatch.from_arrays([ids, list_array(signed(values), counts)], names=["id", "shingles"])
 
-    return documents.mapInArrow(full, "id bigint, shingles array<bigint>")
+    return documents.transform(small_batches).mapInArrow(full, "id bigint, shingles array<bigint>")
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int, size: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from .stages import small_batches
 from .text import SPACED_WORDS, U64, _BYTE_VALUES, Words, _hash_ranges, grams, mix, words
 
 SYMBOLS = b"#*$%&|<>"
@@ -79,7 +80,7 @@ def language_references(documents: DataFrame) -> list[tuple[str, np.ndarray, np.
                     [pa.array([lang] * len(key), pa.string()), pa.array([kind] * len(key)), pa.array(key), pa.array(value)],
                     names=["lang", "kind", "key", "n"])
 
-    counted = documents.where("lang is not null and text is not null").select("lang", "text").mapInArrow(
+    counted = documents.where("lang is not null and text is not null").select("lang", "text").transform(small_batches).mapInArrow(
         count, "lang string, kind string, key bigint, n bigint").groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "key")
     top = counted.withColumn("place", F.row_number().over(order)).where(F.col("place") <= COMMON_WORDS)
@@ -199,7 +200,7 @@ def quality_report(
                     + [pa.array(failed)] + [pa.nulls(n, pa.float64()) if x is None else pa.array(x) for x in far] + [pa.array(kept)],
                     names=["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "class_distance", "word_distance", "kept"])
 
-    return documents.select(F.col("id").cast("bigint").alias("id"), "text").mapInArrow(
+    return documents.select(F.col("id").cast("bigint").alias("id"), "text").transform(small_batches).mapInArrow(
         report, "id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,"
         " base_failed boolean, class_distance double, word_distance double, kept boolean")
 

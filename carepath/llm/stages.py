@@ -32,3 +32,15 @@ def written(frame: DataFrame) -> DataFrame:
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def small_batches(frame: DataFrame) -> DataFrame:
+    """The frame itself; from now on its texts reach Python a few megabytes at a time.
+
+    Some texts are very long, so Spark's usual batches could fill a worker's memory.
+    A limit that the session has set itself stays.
+    """
+    conf = frame.sparkSession.conf
+    if "spark.sql.execution.arrow.maxBytesPerBatch" not in conf.getAll:
+        conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return frame

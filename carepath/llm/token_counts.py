@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .bpe import encoder, runs, vocabulary_file
+from .stages import small_batches
 from .text import SPACED_WORDS, buffers, words
 
 #: Words whose pieces make up the broadcast table, their greatest length in bytes, and
@@ -46,7 +47,7 @@ def frequent_words(documents: DataFrame) -> list[str]:
             [pa.array([names[k].decode("utf-8", "replace") for k in top], pa.string()), pa.array([counts[k] for k in top], pa.int64())],
             names=["word", "n"])
 
-    counted = documents.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = documents.select("text").transform(small_batches).mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     return [r.word for r in counted.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
 
 
@@ -92,7 +93,7 @@ def token_counts(documents: DataFrame, vocabulary: str, limit: int = 1024) -> Da
                     [part.column("id"), pa.array(np.diff(at)), pa.array(n, pa.int64()), pa.array([x > limit for x in n], pa.bool_())],
                     names=["id", "n_bytes", "n_tokens", "over_limit"])
 
-    return documents.select(F.col("id").cast("bigint").alias("id"), "text").mapInArrow(
+    return documents.select(F.col("id").cast("bigint").alias("id"), "text").transform(small_batches).mapInArrow(
         run, "id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean")
 
 
