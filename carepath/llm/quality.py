@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from .stages import small_batches
-from .text import SPACED_WORDS, U64, _BYTE_VALUES, Words, _hash_ranges, grams, mix, words
+from .text import SPACED_WORDS, U64, _BYTE_VALUES, Words, _hash_ranges, grams, heaviest, mix, words
 
 SYMBOLS = b"#*$%&|<>"
 _CLASSES = 12
@@ -40,20 +40,6 @@ def _class_counts(found: Words) -> np.ndarray:
     return np.bincount(owner + _CLASS[found.data], minlength=n * _CLASSES).reshape(n, _CLASSES)
 
 
-def _summary(keys: np.ndarray, counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Add up equal keys. Beyond ``most`` keys, all lose what the next one has.
-
-    Such summaries can be merged in any order; a count falls short by at most the
-    number of words over ``most``, so no frequent word is missed.
-    """
-    keys, at = np.unique(keys, return_inverse=True)
-    counts = np.bincount(at, weights=counts).astype(np.int64)
-    if len(keys) > most:
-        counts = counts - np.partition(counts, len(counts) - most - 1)[len(counts) - most - 1]
-        keys, counts = keys[counts > 0], counts[counts > 0]
-    return keys, counts
-
-
 def language_references(documents: DataFrame) -> list[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
     """For each language: its character classes' shares, its common words' hashes and their shares.
 
@@ -72,7 +58,7 @@ def language_references(documents: DataFrame) -> list[tuple[str, np.ndarray, np.
                     own[0] += np.bincount(_CLASS[found.data], minlength=_CLASSES)
                     own[1] += len(found.hashes)
                     keys, n = np.unique(found.hashes, return_counts=True)
-                    own[2:] = _summary(np.concatenate((own[2], keys)), np.concatenate((own[3], n)), SUMMARY)
+                    own[2:] = heaviest(np.concatenate((own[2], keys)), np.concatenate((own[3], n)), SUMMARY)
         for lang, (classes, total, keys, n) in seen.items():
             rows = [("class", np.arange(_CLASSES), classes), ("total", np.zeros(1, np.int64), np.array([total])), ("word", keys.view(np.int64), n)]
             for kind, key, value in rows:

@@ -173,6 +173,20 @@ def text_grams(found: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return out, owner, first
 
 
+def heaviest(keys: np.ndarray, counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Add up equal keys. Beyond ``most`` keys, all lose what the next one has.
+
+    Such summaries can be merged in any order; a count falls short by at most the
+    number of words over ``most``, so no frequent word is missed.
+    """
+    keys, at = np.unique(keys, return_inverse=True)
+    counts = np.bincount(at, weights=counts).astype(np.int64)
+    if len(keys) > most:
+        counts = counts - np.partition(counts, len(counts) - most - 1)[len(counts) - most - 1]
+        keys, counts = keys[counts > 0], counts[counts > 0]
+    return keys, counts
+
+
 def signed(x: np.ndarray) -> pa.Array:
     """64-bit hashes as Spark's ``bigint``."""
     return pa.array(np.ascontiguousarray(x).view(np.int64))
