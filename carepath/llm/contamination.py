@@ -9,22 +9,12 @@ from pyspark.sql import functions as F
 
 from .filters import key_filter, passes
 from .stages import small_batches, written
-from .text import LETTER_WORDS, U64, Words, grams, list_array, signed, text_grams, words
+from .text import LETTER_WORDS, U64, Words, grams, list_array, signed, sliding, text_grams, words
 
 #: Words of a passage that counts as a hit, and words of a fingerprint.
 PASSAGE, FINGERPRINT = 13, 6
 
 
-def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
-    """The smallest or largest of every ``size`` successive values."""
-    width = 1
-    while width < size:
-        step = min(width, size - width)
-        values = pick(values[:-step], values[step:])
-        width += step
-    return values
-
-
 def fingerprints(found: Words, size: int = FINGERPRINT, passage: int = PASSAGE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and first words of the runs of ``size`` words that winnowing keeps.
 
@@ -38,8 +28,8 @@ def fingerprints(found: Words, size: int = FINGERPRINT, passage: int = PASSAGE)
     ends = np.repeat(found.bounds[1:], found.counts)[:m]
     hashes = np.where(np.arange(m) + size <= ends, hashes, last)
     edge = np.full(reach - 1, last)
-    least = _sliding(np.concatenate((edge, hashes, edge)), reach, np.minimum)
-    at = np.flatnonzero((_sliding(least, reach, np.maximum) == hashes) & (hashes != last))
+    least = sliding(np.concatenate((edge, hashes, edge)), reach, np.minimum)
+    at = np.flatnonzero((sliding(least, reach, np.maximum) == hashes) & (hashes != last))
     return hashes[at], at
 
 

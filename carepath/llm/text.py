@@ -173,6 +173,16 @@ def text_grams(found: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return out, owner, first
 
 
+def sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
+    """The smallest or largest of every ``size`` successive values."""
+    width = 1
+    while width < size:
+        step = min(width, size - width)
+        values = pick(values[:-step], values[step:])
+        width += step
+    return values
+
+
 def heaviest(keys: np.ndarray, counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Add up equal keys. Beyond ``most`` keys, all lose what the next one has.
 
