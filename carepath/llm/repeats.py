@@ -15,6 +15,7 @@ from .text import _BYTE_VALUES, _INVERSE_POWERS, _POWERS, U64, buffers, list_arr
 LENGTH, ANCHOR = 400, 48
 #: Window hashes that one task compares at a time, and surroundings of an anchor per part.
 GROUP_WINDOWS, GROUP_KINDS = 1 << 21, 1 << 13
+FILTER_BITS = 1 << 27
 _PLACE = U64((1 << 20) - 1)
 
 
@@ -103,9 +104,10 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 
     small = documents.transform(small_batches)
     segments = written(small.mapInArrow(outline, "id bigint, start bigint, size bigint, key bigint, context bigint"))
-    contexts = written(segments.groupBy("key", "context").agg(F.count("*").alias("n")))
-    mixed = written(contexts.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1"))
-    bits = documents.sparkSession.sparkContext.broadcast(key_filter(mixed.select(F.col("key").alias("hash"))))
+    mixed = segments.groupBy("key").agg(F.min("context").alias("one"), F.max("context").alias("other"), F.count("*").alias("n"), F.sum("size").alias("windows"))
+    mixed = written(mixed.where("one <> other").select("key", "n", "windows"))
+    twice = written(segments.groupBy("context").agg(F.count("*").alias("n")).where("n > 1").select("context"))
+    bits = documents.sparkSession.sparkContext.broadcast(key_filter(mixed.select(F.col("key").alias("hash")), FILTER_BITS))
 
     def compare(batches):
         for batch in batches:
@@ -116,19 +118,20 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                     [signed(found.keys[rows]), signed(found.contexts[rows]), pa.array(found.leads[rows]), list_array(signed(found.windows(rows)), found.sizes[rows])],
                     names=["key", "context", "lead", "windows"])
 
-    total = segments.join(mixed, "key", "left_semi").agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    groups = int(total // GROUP_WINDOWS + 1)
-    rows = small.mapInArrow(compare, "key bigint, context bigint, lead bigint, windows array<bigint>").join(mixed, "key")
+    groups = int((mixed.agg(F.sum("windows")).first()[0] or 0) // GROUP_WINDOWS + 1)
+    rows = small.mapInArrow(compare, "key bigint, context bigint, lead bigint, windows array<bigint>")
+    crowded = written(mixed.where(F.col("n") > GROUP_KINDS).select("key", "n"))
+    rows = rows.join(crowded, "key", "left")
     # equal windows lie at the same distance from their anchor, so an anchor's windows can be split by distance
     reach = length - ANCHOR + 1
-    rows = rows.withColumn("parts", F.least(F.lit(reach), F.ceil(F.col("kinds") / GROUP_KINDS)).cast("int"))
+    rows = rows.withColumn("parts", F.least(F.lit(reach), F.ceil(F.coalesce("n", F.lit(1)) / GROUP_KINDS)).cast("int"))
     rows = rows.withColumn("width", F.ceil(F.lit(reach) / F.col("parts"))).withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
     rows = rows.withColumn("skip", F.expr("greatest(0, lead - (part + 1) * width + 1)")).withColumn(
         "count", F.expr("least(size(windows), lead - part * width + 1) - skip")).where("count > 0")
     rows = rows.withColumn("group", F.pmod(F.xxhash64("key", "part"), F.lit(groups)).cast("int")).withColumn(
         "windows", F.expr("slice(windows, cast(skip + 1 as int), cast(count as int))"))
     ranges = rows.select("group", "context", "skip", "windows").groupBy("group").applyInArrow(_repeated, "context bigint, low bigint, high bigint")
-    whole = segments.join(contexts.where("n > 1").select("key", "context"), ["key", "context"]).select(
+    whole = segments.join(twice, "context").select(
         "id", F.col("start").alias("low"), (F.col("start") + F.col("size") - 1 + length).alias("high"))
     part = segments.join(written(ranges.distinct()), "context").select(
         "id", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high") - 1 + length).alias("high"))
