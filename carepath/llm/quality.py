@@ -63,7 +63,7 @@ def language_references(documents: DataFrame) -> list[tuple[str, np.ndarray, np.
             rows = [("class", np.arange(_CLASSES), classes), ("total", np.zeros(1, np.int64), np.array([total])), ("word", keys.view(np.int64), n)]
             for kind, key, value in rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(key), pa.string()), pa.array([kind] * len(key)), pa.array(key), pa.array(value)],
+                    [pa.array([lang] * len(key), pa.string()), pa.array([kind] * len(key), pa.string()), pa.array(key), pa.array(value)],
                     names=["lang", "kind", "key", "n"])
 
     counted = documents.where("lang is not null and text is not null").select("lang", "text").transform(small_batches).mapInArrow(
