@@ -24,7 +24,7 @@ class _Lines:
         text = found.text_of
         number = np.searchsorted(breaks, found.starts) - np.searchsorted(breaks, found.offsets[text])
         new = np.flatnonzero(np.diff(number, prepend=-1) | np.diff(text, prepend=-1)) if len(text) else np.empty(0, np.int64)
-        ends = np.append(new[1:], len(text))
+        ends = np.append(new[1:], len(text))[: len(new)]
         enough = ends - new >= least
         self.starts, self.ends = new[enough], ends[enough]
         self.text, self.number = text[self.starts], number[self.starts]

@@ -121,8 +121,10 @@ def _repeated_lines(found: Words) -> np.ndarray:
     breaks = np.flatnonzero(found.data == 10)
     starts = np.unique(np.concatenate((at[:-1][np.diff(at) > 0], breaks + 1)))
     starts = starts[starts < len(found.data)]
+    if not len(starts):
+        return np.zeros(n, np.int64)
     ends = np.append(starts[1:], len(found.data))
-    ends = ends - (found.data[ends - 1] == 10) if len(ends) else ends
+    ends = ends - (found.data[ends - 1] == 10)
     filled = np.searchsorted(found.starts, ends) > np.searchsorted(found.starts, starts)
     starts, ends = starts[filled], ends[filled]
     owner = np.searchsorted(at, starts, "right") - 1
