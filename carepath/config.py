@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
-from collections.abc import Sequence
 
 # Scheduling-status names that take a referral off the worklist.  Names are
 # compared ignoring case and trailing blanks.
@@ -86,8 +85,6 @@ class WorklistConfig:
     # sites differ in which group they use.
     campus_group: str = "rpt_grp_seven"
     campus_code_set: str = "zc_loc_rpt_grp_7"
-    # Largest code table the library will broadcast to every task.
-    max_broadcast_codes: int = 1_000_000
 
     def __post_init__(self) -> None:
         if isinstance(self.as_of, dt.datetime):
@@ -127,6 +124,3 @@ class WorklistConfig:
             changes.setdefault("as_of", dt.date.fromisoformat(as_of.strip()))
         return cls(**changes)
 
-
-def as_tuple(values: Sequence | None) -> tuple:
-    return tuple(values) if values else ()

@@ -9,7 +9,7 @@ result can be stated in plain SQL, the SQL stands beside it as an
 
 
 def named_jobs() -> dict:
-    """Every job of the form ``job(spark, folder)``, by name."""
+    """Every job of the form ``job(spark, folder)``, by name; further parameters have defaults."""
     import importlib
     import inspect
 
@@ -19,6 +19,7 @@ def named_jobs() -> dict:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            if list(inspect.signature(fn).parameters) == ["spark", "folder"]:
+            first, rest = (params := list(inspect.signature(fn).parameters.values()))[:2], params[2:]
+            if [p.name for p in first] == ["spark", "folder"] and all(p.default is not p.empty for p in rest):
                 jobs[name] = fn
     return jobs

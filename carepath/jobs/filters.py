@@ -156,11 +156,12 @@ SELECT pat_enc_csn_id, referral_id, appt_status_c FROM f_sched_appt WHERE contac
 """
 
 
-def orders_type_name_allowed(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders whose decoded type name is not on the optional name list, here
-    switched on with the commonly excluded names."""
+def orders_type_name_allowed(
+    spark: SparkSession, folder: str, names: tuple[str, ...] = OPTIONAL_EXCLUDED_ORDER_TYPE_NAMES
+) -> DataFrame:
+    """Orders whose decoded type name is not on the optional name list,
+    by default the commonly excluded names; an empty list keeps every order."""
     src, cfg = job_inputs(spark, folder)
-    names = cfg.excluded_order_type_names or OPTIONAL_EXCLUDED_ORDER_TYPE_NAMES
     orders = decode(src.table("order_proc"), src.codes("zc_order_type"), "order_type_c", "order_type")
     return exclude_names(orders, "order_type", names).select("order_proc_id", "order_type")
 

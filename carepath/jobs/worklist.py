@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.config import OPTIONAL_EXCLUDED_ORDER_TYPE_NAMES, WorklistConfig
+from carepath.config import AS_OF_CONF_KEY, OPTIONAL_EXCLUDED_ORDER_TYPE_NAMES, WorklistConfig
 from carepath.jobs.datasets import (
     COVERAGE_INFO_SQL,
     ENCOUNTER_DX_SQL,
@@ -91,11 +93,12 @@ WHERE a.contact_date IS NULL
 """
 
 
-def unscheduled_referrals_type_name_excluded(spark: SparkSession, folder: str) -> DataFrame:
-    """Worklist pairs with the optional order-type-name exclusion switched on."""
+def unscheduled_referrals_type_name_excluded(
+    spark: SparkSession, folder: str, names: tuple[str, ...] = OPTIONAL_EXCLUDED_ORDER_TYPE_NAMES
+) -> DataFrame:
+    """Worklist pairs without orders of the named types; an empty list excludes none."""
     src = Sources.from_folder(spark, folder)
     base = WorklistConfig.from_session(spark)
-    names = base.excluded_order_type_names or OPTIONAL_EXCLUDED_ORDER_TYPE_NAMES
     return worklist_plans.unscheduled_referral_pairs(src, base.replace(excluded_order_type_names=names))
 
 
@@ -249,11 +252,14 @@ def run_worklist(
     output) and release the staged datasets.
 
     ``columns="extract"`` writes the 105-column extract; ``"worklist"``
-    writes the lean worklist columns.
+    writes the lean worklist columns.  Without ``cfg`` the run date is the
+    session's ``carepath.asOf``, or else today.
     """
     if columns not in ("extract", "worklist"):
         raise ValueError("columns must be 'extract' or 'worklist'")
-    cfg = cfg or WorklistConfig.from_session(spark)
+    if cfg is None:
+        named = spark.conf.get(AS_OF_CONF_KEY, None)
+        cfg = WorklistConfig.from_session(spark) if named else WorklistConfig(as_of=dt.date.today())
     require_valid_sources(spark, folder)
     src = Sources.from_folder(spark, folder)
     detail = columns == "extract"

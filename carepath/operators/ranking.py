@@ -32,7 +32,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepath.sources.staging import write_stage
+
 _BEST = "__best"
+COPIES_AT_ONCE = 10_000
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], largest: bool) -> DataFrame:
@@ -88,12 +91,12 @@ def running_within(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    # The partition count is fixed so the partition id is the same wherever
-    # the shuffle output is read.
-    sliced = (
+    # Range bounds are sampled anew by every shuffle, so the slices are written
+    # once with their number as a value, and both reads below agree on them.
+    sliced = write_stage(
         df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys], *ordering)
         .withColumn("__pid", F.spark_partition_id())
-        .withColumn("__g", F.struct(*[F.col(k) for k in keys]))
+        .withColumn("__g", F.struct(F.lit(0).alias("__all"), *[F.col(k) for k in keys]))
     )
     running = Window.partitionBy("__g", "__pid").orderBy(*ordering).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -120,7 +123,6 @@ def number_within(
     order: Sequence[str],
     rn: str = "rn",
     partitions: int | None = None,
-    chunk_rows: int = 10_000,
     rn_type: str = "int",
 ) -> DataFrame:
     """Adds ``rn`` = 1, 2, 3, ... within each group of ``keys`` by ``order``.
@@ -142,22 +144,14 @@ def number_within(
     counted = running_within(distinct, keys, order + carried, "__m", "sum", "__cum", n)
     firsts = counted.withColumn("__first", F.col("__cum") - F.col("__m") + 1)
 
-    # Give the copies back their own numbers.  Rows with many copies are
-    # cut into chunks that are spread over tasks before expanding.
-    def expand(frame: DataFrame, start: F.Column, stop: F.Column) -> DataFrame:
-        return frame.withColumn("__pos", F.explode(F.sequence(start, stop))).select(
-            *columns, (F.col("__first") + F.col("__pos")).cast(rn_type).alias(rn)
-        )
-
-    few = firsts.filter(F.col("__m") <= chunk_rows)
-    many = firsts.filter(F.col("__m") > chunk_rows)
-    chunked = many.withColumn(
-        "__chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("__m") - 1) / chunk_rows)))
-    ).repartition(n, *keys, "__chunk")
-    chunk_start = F.col("__chunk") * chunk_rows
-    chunk_stop = F.least(F.col("__m"), chunk_start + chunk_rows) - 1
-    return expand(few, F.lit(0), F.col("__m") - 1).unionByName(
-        expand(chunked, chunk_start, chunk_stop)
+    # Give the copies back their own numbers, some thousand at a time, so a
+    # row with many copies never makes one long array.
+    starts = firsts.withColumn(
+        "__from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__m") - 1, F.lit(COPIES_AT_ONCE).cast("bigint")))
+    )
+    stop = F.least(F.col("__m"), F.col("__from") + COPIES_AT_ONCE) - 1
+    return starts.withColumn("__pos", F.explode(F.sequence(F.col("__from"), stop))).select(
+        *columns, (F.col("__first") + F.col("__pos")).cast(rn_type).alias(rn)
     )
 
 

@@ -6,9 +6,9 @@ run ends:
 
 * ``persist`` keeps them in executor memory, spilling to disk.  If an
   executor is lost Spark recomputes the missing blocks from lineage.
-* ``checkpoint`` writes them to the cluster's reliable checkpoint folder
+* ``checkpoint`` writes them as Parquet to the cluster's reliable folder
   (``spark.checkpoint.dir``), which cuts lineage so a lost executor costs
-  only a re-read.
+  only a re-read.  Those files are deleted on release and on replacement.
 * ``auto`` checkpoints when the session names a checkpoint folder and
   persists otherwise.
 """
@@ -16,6 +16,7 @@ run ends:
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def _file_system(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def _write(df: DataFrame) -> tuple[DataFrame, str]:
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/carepath-stage-{uuid.uuid4().hex}"
+    files, target = _file_system(spark, path)
+    files.deleteOnExit(target)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def write_stage(df: DataFrame) -> DataFrame:
+    """``df`` written to the reliable folder and read again; the files go when
+    the session's JVM ends."""
+    return _write(df)[0]
+
+
 class StagedResults:
     """Named staged datasets of one run; use as a context manager."""
 
@@ -55,16 +76,16 @@ class StagedResults:
         self.spark = spark
         self.mode = mode
         self._staged: dict[str, DataFrame] = {}
+        self._paths: dict[str, str] = {}
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
-        old = self._staged.pop(name, None)
-        if old is not None and self.mode == "persist":
-            old.unpersist()
+        old, old_path = self._staged.pop(name, None), self._paths.pop(name, None)
         if self.mode == "persist":
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
         elif self.mode == "checkpoint":
-            checkpoint_root(self.spark)
-            df = df.checkpoint(eager=True)
+            df, self._paths[name] = _write(df)
+        if old is not None:
+            self._drop(old, old_path)
         self._staged[name] = df
         return df
 
@@ -75,10 +96,17 @@ class StagedResults:
         return list(self._staged)
 
     def release(self) -> None:
-        for df in self._staged.values():
-            if self.mode == "persist":
-                df.unpersist()
+        for name, df in self._staged.items():
+            self._drop(df, self._paths.get(name))
         self._staged.clear()
+        self._paths.clear()
+
+    def _drop(self, df: DataFrame, path: str | None) -> None:
+        if self.mode == "persist":
+            df.unpersist()
+        if path:
+            files, target = _file_system(self.spark, path)
+            files.delete(target, True)
 
     def __enter__(self) -> "StagedResults":
         return self

@@ -30,21 +30,14 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(schema_of(table)).parquet(table_path(folder, table))
 
 
-def existing_tables(folder: str, tables) -> set[str] | None:
-    """The ``tables`` present in ``folder``, found with one file-system
-    listing, or None when the folder's file system cannot be listed from
-    Python (Spark then finds out table by table)."""
-    try:
-        from pyarrow import fs as pafs
-
-        if "://" in folder:
-            filesystem, base = pafs.FileSystem.from_uri(folder)
-        else:
-            filesystem, base = pafs.LocalFileSystem(), folder.removeprefix("file:")
-        infos = filesystem.get_file_info([table_path(base, t) for t in tables])
-    except Exception:
-        return None
-    return {t for t, info in zip(tables, infos) if info.type != pafs.FileType.NotFound}
+def existing_tables(spark: SparkSession, folder: str, tables) -> set[str]:
+    """The ``tables`` present in ``folder``, found with one listing by the file
+    system that Spark itself reads the folder from.  A folder that cannot be
+    listed is an error."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = {status.getPath().getName() for status in files.listStatus(path)}
+    return {t for t in tables if f"{t}.parquet" in names}
 
 
 class Sources:
@@ -207,8 +200,7 @@ class Sources:
 
     def _optional_present(self, name: str) -> bool:
         if self._present_optional is None:
-            found = existing_tables(self.folder, sorted(OPTIONAL_TABLES))
-            self._present_optional = set(OPTIONAL_TABLES) if found is None else found
+            self._present_optional = existing_tables(self.spark, self.folder, sorted(OPTIONAL_TABLES))
         return name in self._present_optional
 
     def has(self, name: str) -> bool:

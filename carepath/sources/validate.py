@@ -92,17 +92,17 @@ def validate_sources(
     return result
 
 
-def present_tables(folder: str) -> list[str]:
+def present_tables(spark: SparkSession, folder: str) -> list[str]:
     """The core tables plus the optional tables present in ``folder``."""
-    found = existing_tables(folder, sorted(OPTIONAL_TABLES))
-    return list(CORE_TABLES) + sorted(found or [])
+    found = existing_tables(spark, folder, sorted(OPTIONAL_TABLES))
+    return list(CORE_TABLES) + sorted(found)
 
 
 def require_valid_sources(spark: SparkSession, folder: str) -> None:
     """Raises before any worklist job runs when a source does not match,
     checking the core tables and every optional table that is present."""
     bad = (
-        validate_sources(spark, folder, present_tables(folder))
+        validate_sources(spark, folder, present_tables(spark, folder))
         .filter(~F.col("ok"))
         .select("table_name", "missing", "mismatched")
         .collect()

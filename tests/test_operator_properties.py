@@ -69,7 +69,7 @@ def test_number_within_numbers_each_group_without_gaps(spark, rows):
     from carepath.operators.ranking import first_per_group, number_within
 
     df = spark.createDataFrame(rows, "g string, d int, t string")
-    out = number_within(df, ["g"], ["d"], partitions=3, chunk_rows=2).collect()
+    out = number_within(df, ["g"], ["d"], partitions=3).collect()
     assert collections.Counter((r.g, r.d, r.t) for r in out) == collections.Counter(rows)
     groups = collections.defaultdict(list)
     for r in out:

@@ -183,7 +183,7 @@ def test_number_within_laws_with_hot_group_and_copies(spark):
         rows.append((group, random.choice([None, 1, 2, 3]), random.choice([None, "a", "b"])))
     rows += [("hot", 2, "copy")] * 3000 + [(None, None, None)] * 3
     df = spark.createDataFrame(rows, "g string, d int, t string")
-    out = number_within(df, ["g"], ["d"], chunk_rows=500).collect()
+    out = number_within(df, ["g"], ["d"]).collect()
     assert collections.Counter((r.g, r.d, r.t) for r in out) == collections.Counter(rows)
     groups = collections.defaultdict(list)
     for r in out:
@@ -235,3 +235,34 @@ def test_running_sum_carries_past_a_slice_without_values(spark):
     df = spark.createDataFrame([("a", 1, None), ("a", 0, 0), ("b", 0, None)], "g string, o int, v int")
     got = {(r.g, r.o): r.running for r in running_within(df, ["g"], ["o"], "v", "sum", partitions=3).collect()}
     assert got == {("a", 0): 0, ("a", 1): 0, ("b", 0): None}
+
+
+def test_running_and_numbers_do_not_depend_on_exchange_reuse(spark, scratch):
+    """Slices are cut once, so a further column or a second shuffle changes nothing."""
+    from carepath.operators.ranking import running_within
+
+    made = spark.range(0, 60_000, 1, 8).selectExpr("id % 3 as g", "hash(id) as o", "id", "1L as one", "repeat('x', int(id % 7)) as extra")
+    made.write.parquet(f"{scratch}/rows")
+    df = spark.read.parquet(f"{scratch}/rows")
+    sums = running_within(df, ["g"], ["o", "id"], "one").groupBy("g").agg(F.max("running").alias("n")).collect()
+    assert {r.n for r in sums} == {20_000}
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        out = number_within(df, ["g"], ["o"]).groupBy("g").agg(F.max("rn").alias("top"), F.countDistinct("rn").alias("n")).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert {(r.top, r.n) for r in out} == {(20_000, 20_000)}
+
+
+def test_staged_files_go_on_release(spark):
+    import os
+
+    from carepath.sources.staging import StagedResults, checkpoint_root
+
+    folder = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    with StagedResults(spark, "checkpoint") as staged:
+        staged.stage("a", spark.range(5).toDF("x"))
+        assert staged.stage("a", spark.range(6).toDF("x")).count() == 6
+        assert len(set(os.listdir(folder)) - before) == 1
+    assert set(os.listdir(folder)) == before

@@ -73,10 +73,11 @@ def test_full_run_writes_sorted_extract_and_reruns_identically(spark, data_root,
 
 
 def test_full_run_can_write_the_lean_worklist(spark, data_root, scratch):
+    from carepath.config import WorklistConfig
     from carepath.jobs.worklist import unscheduled_referral_worklist
 
     out = f"{scratch}/worklist"
-    run_worklist(spark, f"{data_root}/odd", out, columns="worklist", stage_mode="persist")
+    run_worklist(spark, f"{data_root}/odd", out, WorklistConfig.from_session(spark), columns="worklist", stage_mode="persist")
     written = spark.read.parquet(out)
     lazy = unscheduled_referral_worklist(spark, f"{data_root}/odd")
     assert written.columns == lazy.columns
@@ -132,11 +133,11 @@ def test_present_optional_tables_are_validated_too(spark, data_root, scratch):
     folder = f"{scratch}/sources"
     for name in CORE_TABLES:
         spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
-    assert present_tables(folder) == list(CORE_TABLES)
+    assert present_tables(spark, folder) == list(CORE_TABLES)
     # A made-up diagnosis master whose dx_id has the wrong type.
     spark.createDataFrame([("7", "I10", None, "Dx")], "dx_id string, current_icd10_list string, "
                           "current_icd9_list string, dx_name string").write.parquet(f"{folder}/clarity_edg.parquet")
-    assert present_tables(folder)[-1] == "clarity_edg"
+    assert present_tables(spark, folder)[-1] == "clarity_edg"
     with pytest.raises(ValueError, match="clarity_edg"):
         require_valid_sources(spark, folder)
 
