@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .filters import key_filter, passes
 from .stages import small_batches, written
 from .text import U64, SPACED_WORDS, list_array, mix, signed, text_grams, words
 
@@ -82,11 +83,20 @@ def signatures(documents: DataFrame, size: int = 5) -> DataFrame:
     return documents.transform(small_batches).mapInArrow(sketch, "id bigint, n_shingles bigint, set_hash bigint, bands array<bigint>")
 
 
-def shingle_sets(documents: DataFrame, size: int = 5) -> DataFrame:
-    """``id`` and ``shingles``, the distinct hashes, of each row of (``id``, ``text``)."""
+def shingle_sets(documents: DataFrame, needed: DataFrame, size: int = 5) -> DataFrame:
+    """``id`` and ``shingles``, the distinct hashes, of the rows of (``id``, ``text``) whose id is needed.
+
+    A filter of fixed size picks the rows, so no text is moved; a few others may pass too.
+    """
+    bits = documents.sparkSession.sparkContext.broadcast(key_filter(needed.select(F.col("id").alias("hash"))))
+
+    def chosen(batches):
+        for batch in batches:
+            ids = np.asarray(batch.column("id").fill_null(0)).astype(np.int64).view(np.uint64)
+            yield batch.filter(pa.array(passes(bits.value, ids)))
 
     def full(batches):
-        for ids, values, counts in _sets(batches, size):
+        for ids, values, counts in _sets(chosen(batches), size):
             yield pa.RecordBatch.from_arrays([ids, list_array(signed(values), counts)], names=["id", "shingles"])
 
     return documents.transform(small_batches).mapInArrow(full, "id bigint, shingles array<bigint>")
@@ -95,7 +105,7 @@ def shingle_sets(documents: DataFrame, size: int = 5) -> DataFrame:
 def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int, size: int) -> DataFrame:
     """Of the pairs (``a``, ``b``), those whose full sets are similar enough."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = written(shingle_sets(documents.join(needed, "id", "left_semi"), size))
+    sets = written(shingle_sets(documents, needed, size))
     sides = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"
     )
