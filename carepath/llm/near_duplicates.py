@@ -115,13 +115,31 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int, size: int)
     ).select("a", "b")
 
 
-def _across(percent: int):
-    """Pairs of one block whose components differ and whose sketches look similar enough."""
-    least = int(BINS * max(0.0, percent / 100 - 0.2))
+def _least_alike(percent: int) -> int:
+    """How many bins of two sketches agree, at the least, if the texts are to be compared in full."""
+    return int(BINS * max(0.0, percent / 100 - 0.2))
+
+
+def _likely(pairs: DataFrame, leads: DataFrame, percent: int) -> DataFrame:
+    """Of the pairs (``a``, ``b``), those whose set sizes and sketches allow a link."""
+    side = lambda key, n, bands: leads.select(F.col("id").alias(key), F.col("n_shingles").alias(n), F.col("bands").alias(bands))
+    lanes = " + ".join(f"cast(z & {mask}L = 0 as int)" for mask in (0xFFFF, 0xFFFF << 16, 0xFFFF << 32, -1 << 48))
+    alike = F.expr(f"aggregate(zip_with(x, y, (p, q) -> p ^ q), 0, (n, z) -> n + {lanes})")
+    return pairs.join(side("a", "nx", "x"), "a").join(side("b", "ny", "y"), "b").where(
+        (100 * F.least("nx", "ny") >= percent * F.greatest("nx", "ny")) & (alike >= _least_alike(percent))
+    ).select("a", "b")
+
+
+def _across(percent: int, nearest: bool):
+    """Pairs of one block whose components differ and whose sizes and sketches allow a link.
+
+    With ``nearest``, each row on the left gives only the pair with its most similar row.
+    """
+    least = _least_alike(percent)
 
     def compare(table: pa.Table) -> pa.Table:
         left = np.asarray(table.column("left").combine_chunks())
-        ids, comp = np.asarray(table.column("id")), np.asarray(table.column("component"))
+        ids, comp, size = (np.asarray(table.column(c)) for c in ("id", "component", "n_shingles"))
         n = len(ids)
         bands = np.asarray(table.column("bands").combine_chunks().flatten()).reshape(n, -1)
         values, band = bands.view(np.uint16), int(table.column("band")[0].as_py())
@@ -130,9 +148,14 @@ def _across(percent: int):
         out: list[tuple[np.ndarray, np.ndarray]] = []
         for i in np.flatnonzero(left & (ids != lead)):
             near = right[comp[right] != comp[i]]
-            near = near[(values[near] == values[i]).sum(axis=1) >= least]
-            # a pair that meets in several buckets counts in the first of them; of two left rows, once
-            near = near[(bands[near] == bands[i]).argmax(axis=1) == band] if len(near) else near
+            near = near[100 * np.minimum(size[near], size[i]) >= percent * np.maximum(size[near], size[i])]
+            alike = (values[near] == values[i]).sum(axis=1)
+            near, alike = near[alike >= least], alike[alike >= least]
+            if nearest:
+                near = near[alike.argmax()][None] if len(near) else near
+            elif len(near):
+                # a pair that meets in several buckets counts in the first of them
+                near = near[(bands[near] == bands[i]).argmax(axis=1) == band]
             out.append((np.full(len(near), ids[i]), ids[near]))
         a = np.concatenate([x for x, _ in out]) if out else np.empty(0, np.int64)
         b = np.concatenate([x for _, x in out]) if out else np.empty(0, np.int64)
@@ -141,6 +164,26 @@ def _across(percent: int):
     return compare
 
 
+def _between_components(members: DataFrame, leads: DataFrame, groups: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Likely links between the components that meet in a bucket; each block of rows is one task."""
+    named = members.where("n > 2").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    heads = groups.select(F.col("id").alias("lead"), F.col("component").alias("home"))
+    named = written(named.join(heads, "lead", "left").withColumn("home", F.coalesce("home", "lead")))
+    away = named.where("component <> home").groupBy("band", "value").agg(F.count("*").alias("n_left"))
+    open_rows = named.join(away, ["band", "value"]).join(leads, "id")
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK_ROWS).cast("int")
+    part = lambda n: F.pmod(F.xxhash64("id"), blocks(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    columns = ["band", "value", "lead", "id", "component", "n_shingles", "bands"]
+    left = open_rows.where("component <> home").select(
+        *columns, F.lit(True).alias("left"), part("n_left").alias("row"), each("n").alias("column"))
+    right = open_rows.select(
+        *columns, F.lit(False).alias("left"), each("n_left").alias("row"), part("n").alias("column"))
+    pairs = left.unionByName(right).groupBy("band", "value", "row", "column").applyInArrow(
+        _across(percent, nearest), "a bigint, b bigint")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
     """Link documents whose sets of word shingles overlap enough, and name each group.
 
@@ -157,42 +200,33 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, size: int = 5
 
     Classes meet in buckets, one for each band of their sketches. Every class is
     first compared with its bucket's smallest id, which joins most of a group at
-    a cost that follows its size. Where a bucket still holds several components,
-    the members outside the lead's component are compared with the rest, in
-    blocks, by sketch. Every link is confirmed on the full sets.
+    a cost that follows its size. While a bucket still holds several components,
+    each member outside the lead's component is compared with the most similar
+    one of another component. Once this joins nothing more, all likely links
+    that are left between components are checked, so none is missed. Set sizes and
+    sketches rule pairs out; every link is confirmed on the full sets.
     """
     documents = documents.select(F.col("id").cast("bigint").alias("id"), "text")
     signature = written(signatures(documents, size))
     classes = signature.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(F.min("id").alias("class"))
     leads = written(
-        signature.join(classes.select(F.col("class").alias("id")), "id", "left_semi").select("id", "bands")
+        signature.join(classes.select(F.col("class").alias("id")), "id", "left_semi").select("id", "n_shingles", "bands")
     )
     placed = leads.select("id", F.posexplode("bands").alias("band", "value"))
     buckets = placed.groupBy("band", "value").agg(F.min("id").alias("lead"), F.count("*").alias("n")).where("n > 1")
     members = written(placed.join(buckets, ["band", "value"]))
 
     pairs = members.where("id <> lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
-    links = written(_confirmed(written(pairs), documents, percent, size))
-    first = connected_components(links)
-
-    named = members.where("n > 2").join(first, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    heads = first.select(F.col("id").alias("lead"), F.col("component").alias("home"))
-    named = written(named.join(heads, "lead", "left").withColumn("home", F.coalesce("home", "lead")))
-    away = named.where("component <> home").groupBy("band", "value").agg(F.count("*").alias("n_left"))
-    open_rows = named.join(away, ["band", "value"]).join(leads, "id")
-    blocks = lambda n: F.ceil(F.col(n) / BLOCK_ROWS).cast("int")
-    part = lambda n: F.pmod(F.xxhash64("id"), blocks(n)).cast("int")
-    each = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
-    columns = ["band", "value", "lead", "id", "component", "bands"]
-    left = open_rows.where("component <> home").select(
-        *columns, F.lit(True).alias("left"), part("n_left").alias("row"), each("n").alias("column"))
-    right = open_rows.select(
-        *columns, F.lit(False).alias("left"), each("n_left").alias("row"), part("n").alias("column"))
-    rest = left.unionByName(right).groupBy("band", "value", "row", "column").applyInArrow(
-        _across(percent), "a bigint, b bigint")
-    rest = written(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = links.unionByName(_confirmed(rest, documents, percent, size))
-    groups = connected_components(links)
+    links = written(_confirmed(written(_likely(pairs, leads, percent)), documents, percent, size))
+    groups, nearest, last = connected_components(links), True, False
+    while not last:
+        last = not nearest
+        pairs = written(_between_components(members, leads, groups, percent, nearest))
+        found = written(_confirmed(pairs, documents, percent, size))
+        nearest = not found.isEmpty()
+        if nearest:
+            links = links.unionByName(found)
+            groups = connected_components(links)
 
     classes = classes.join(groups.withColumnRenamed("id", "class"), "class", "left").select(
         "set_hash", "n_shingles", F.coalesce("component", "class").alias("component"))
