@@ -17,8 +17,8 @@ from .text import U64, SPACED_WORDS, list_array, mix, signed, text_grams, words
 #: Bins of a sketch, and how many of them make a band. Documents at similarity
 #: 0.75 share at least one of the 24 bands with probability 0.9999.
 BINS, BAND = 96, 4
-#: Rows of a bucket that are compared with each other in one task.
-BLOCK_ROWS = 4096
+#: Shingles of a bucket's rows that one task compares, and what each row adds to its own.
+BLOCK_SHINGLES, ROW_SHINGLES = 1 << 20, 256
 _LOW48 = U64(2**48 - 1)
 
 
@@ -130,58 +130,92 @@ def _likely(pairs: DataFrame, leads: DataFrame, percent: int) -> DataFrame:
     ).select("a", "b")
 
 
-def _across(percent: int, nearest: bool):
-    """Pairs of one block whose components differ and whose sizes and sketches allow a link.
+def _candidates(block: pa.Table, component: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each left row of a block, the right rows of other components that it may be linked to.
 
-    With ``nearest``, each row on the left gives only the pair with its most similar row.
+    The caller may merge components between two steps. Texts that share several
+    buckets meet in the first of them only.
+    """
+    left, ids, size = (np.asarray(block.column(c).combine_chunks()) for c in ("left", "id", "n_shingles"))
+    bands = np.asarray(block.column("bands").combine_chunks().flatten()).reshape(len(ids), BINS // BAND)
+    values, band, least = bands.view(np.uint16), block.column("band")[0].as_py(), _least_alike(percent)
+    right = np.flatnonzero(~left)
+    for i in np.flatnonzero(left):
+        near = right[component[right] != component[i]]
+        near = near[100 * np.minimum(size[near], size[i]) >= percent * np.maximum(size[near], size[i])]
+        near = near[(values[near] == values[i]).sum(axis=1) >= least]
+        if len(near):
+            near = near[(bands[near] == bands[i]).argmax(axis=1) == band]
+        if len(near):
+            yield i, near
+
+
+def _with_candidates(percent: int):
+    """The rows of a block that take part in a likely link."""
+
+    def chosen(block: pa.Table) -> pa.Table:
+        keep = np.zeros(block.num_rows, bool)
+        for i, near in _candidates(block, np.asarray(block.column("component")), percent):
+            keep[i] = keep[near] = True
+        return block.filter(pa.array(keep))
+
+    return chosen
+
+
+def _joining(percent: int):
+    """Links, confirmed on the full sets, that join the components of a block; one for each merger."""
+
+    def links(block: pa.Table) -> pa.Table:
+        ids, component = np.asarray(block.column("id")), np.asarray(block.column("component")).copy()
+        sets = block.column("shingles").combine_chunks()
+        codes = np.unique(np.asarray(sets.flatten()), return_inverse=True)[1]
+        size = np.asarray(block.column("n_shingles"))
+        start = np.cumsum(size) - size
+        inside = np.zeros(len(codes), bool)
+        out: list[tuple[int, int]] = []
+        for i, near in _candidates(block, component, percent):
+            own = codes[start[i]:start[i] + size[i]]
+            inside[own] = True
+            first = np.cumsum(size[near]) - size[near]
+            at = np.arange(size[near].sum()) + np.repeat(start[near] - first, size[near])
+            both = np.add.reduceat(inside[codes[at]], first, dtype=np.int64)
+            inside[own] = False
+            for j in near[100 * both >= percent * (size[near] + size[i] - both)]:
+                if component[j] != component[i]:
+                    component[component == component[j]] = component[i]
+                    out.append((ids[i], ids[j]))
+        a, b = np.array(out, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return links
+
+
+def _between_components(members: DataFrame, leads: DataFrame, groups: DataFrame, documents: DataFrame,
+                        percent: int, size: int) -> DataFrame:
+    """Links that join the components which still meet in a bucket.
+
+    Large buckets are cut into blocks of bounded size, and each pair of blocks is
+    one task. Full sets travel only for rows with a likely link, once for a block.
     """
-    least = _least_alike(percent)
-
-    def compare(table: pa.Table) -> pa.Table:
-        left = np.asarray(table.column("left").combine_chunks())
-        ids, comp, size = (np.asarray(table.column(c)) for c in ("id", "component", "n_shingles"))
-        n = len(ids)
-        bands = np.asarray(table.column("bands").combine_chunks().flatten()).reshape(n, -1)
-        values, band = bands.view(np.uint16), int(table.column("band")[0].as_py())
-        lead = table.column("lead")[0].as_py()
-        right = np.flatnonzero(~left & (ids != lead))
-        out: list[tuple[np.ndarray, np.ndarray]] = []
-        for i in np.flatnonzero(left & (ids != lead)):
-            near = right[comp[right] != comp[i]]
-            near = near[100 * np.minimum(size[near], size[i]) >= percent * np.maximum(size[near], size[i])]
-            alike = (values[near] == values[i]).sum(axis=1)
-            near, alike = near[alike >= least], alike[alike >= least]
-            if nearest:
-                near = near[alike.argmax()][None] if len(near) else near
-            elif len(near):
-                # a pair that meets in several buckets counts in the first of them
-                near = near[(bands[near] == bands[i]).argmax(axis=1) == band]
-            out.append((np.full(len(near), ids[i]), ids[near]))
-        a = np.concatenate([x for x, _ in out]) if out else np.empty(0, np.int64)
-        b = np.concatenate([x for _, x in out]) if out else np.empty(0, np.int64)
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    return compare
-
-
-def _between_components(members: DataFrame, leads: DataFrame, groups: DataFrame, percent: int, nearest: bool) -> DataFrame:
-    """Likely links between the components that meet in a bucket; each block of rows is one task."""
     named = members.where("n > 2").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     heads = groups.select(F.col("id").alias("lead"), F.col("component").alias("home"))
     named = written(named.join(heads, "lead", "left").withColumn("home", F.coalesce("home", "lead")))
-    away = named.where("component <> home").groupBy("band", "value").agg(F.count("*").alias("n_left"))
-    open_rows = named.join(away, ["band", "value"]).join(leads, "id")
-    blocks = lambda n: F.ceil(F.col(n) / BLOCK_ROWS).cast("int")
+    weight = F.sum(F.col("n_shingles") + ROW_SHINGLES)
+    away = named.where("component <> home").groupBy("band", "value").agg(weight.alias("left_weight"))
+    open_rows = named.where("id <> lead").join(away, ["band", "value"]).join(leads.select("id", "bands"), "id")
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK_SHINGLES).cast("int")
     part = lambda n: F.pmod(F.xxhash64("id"), blocks(n)).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
-    columns = ["band", "value", "lead", "id", "component", "n_shingles", "bands"]
+    columns = ["band", "value", "id", "component", "n_shingles", "bands"]
     left = open_rows.where("component <> home").select(
-        *columns, F.lit(True).alias("left"), part("n_left").alias("row"), each("n").alias("column"))
+        *columns, F.lit(True).alias("left"), part("left_weight").alias("row"), each("weight").alias("column"))
     right = open_rows.select(
-        *columns, F.lit(False).alias("left"), each("n_left").alias("row"), part("n").alias("column"))
-    pairs = left.unionByName(right).groupBy("band", "value", "row", "column").applyInArrow(
-        _across(percent, nearest), "a bigint, b bigint")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        *columns, F.lit(False).alias("left"), each("left_weight").alias("row"), part("weight").alias("column"))
+    rows = left.unionByName(right)
+    block = ["band", "value", "row", "column"]
+    likely = written(rows.groupBy(*block).applyInArrow(_with_candidates(percent), rows.schema))
+    sets = written(shingle_sets(documents, likely.select("id").distinct(), size))
+    return likely.join(sets, "id").groupBy(*block).applyInArrow(_joining(percent), "a bigint, b bigint")
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
@@ -200,11 +234,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, size: int = 5
 
     Classes meet in buckets, one for each band of their sketches. Every class is
     first compared with its bucket's smallest id, which joins most of a group at
-    a cost that follows its size. While a bucket still holds several components,
-    each member outside the lead's component is compared with the most similar
-    one of another component. Once this joins nothing more, all likely links
-    that are left between components are checked, so none is missed. Set sizes and
-    sketches rule pairs out; every link is confirmed on the full sets.
+    a cost that follows its size. Where a bucket still holds several components,
+    the members outside the lead's component are compared with the rest, in
+    blocks. Set sizes and sketches rule pairs out; every link is confirmed on the
+    full sets.
     """
     documents = documents.select(F.col("id").cast("bigint").alias("id"), "text")
     signature = written(signatures(documents, size))
@@ -212,21 +245,17 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, size: int = 5
     leads = written(
         signature.join(classes.select(F.col("class").alias("id")), "id", "left_semi").select("id", "n_shingles", "bands")
     )
-    placed = leads.select("id", F.posexplode("bands").alias("band", "value"))
-    buckets = placed.groupBy("band", "value").agg(F.min("id").alias("lead"), F.count("*").alias("n")).where("n > 1")
+    placed = leads.select("id", "n_shingles", F.posexplode("bands").alias("band", "value"))
+    buckets = placed.groupBy("band", "value").agg(
+        F.min("id").alias("lead"), F.count("*").alias("n"), F.sum(F.col("n_shingles") + ROW_SHINGLES).alias("weight")
+    ).where("n > 1")
     members = written(placed.join(buckets, ["band", "value"]))
 
     pairs = members.where("id <> lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
     links = written(_confirmed(written(_likely(pairs, leads, percent)), documents, percent, size))
-    groups, nearest, last = connected_components(links), True, False
-    while not last:
-        last = not nearest
-        pairs = written(_between_components(members, leads, groups, percent, nearest))
-        found = written(_confirmed(pairs, documents, percent, size))
-        nearest = not found.isEmpty()
-        if nearest:
-            links = links.unionByName(found)
-            groups = connected_components(links)
+    groups = connected_components(links)
+    joining = written(_between_components(members, leads, groups, documents, percent, size))
+    groups = connected_components(links.unionByName(joining))
 
     classes = classes.join(groups.withColumnRenamed("id", "class"), "class", "left").select(
         "set_hash", "n_shingles", F.coalesce("component", "class").alias("component"))
