@@ -47,20 +47,36 @@ def by_id(frame):
     return {r.id: r for r in frame.collect()}
 
 
-def test_near_duplicates_match_pairwise_comparison(rows, nothing):
-    sets = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if (w := words(t)) else set() for i, t in TEXTS.items()}
-    group = {i: i for i in TEXTS}
-    for a in TEXTS:
-        for b in TEXTS:
+def pairwise_groups(texts):
+    """Each text's number of shingles and group, found by comparing all pairs."""
+    sets = {i: {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if (w := words(t)) else set() for i, t in texts.items()}
+    group = {i: i for i in texts}
+    for a in texts:
+        for b in texts:
             both = len(sets[a] & sets[b])
             if both and 100 * both >= 75 * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
+    return {i: (len(sets[i]), group[i]) for i in texts}
+
+
+def test_near_duplicates_match_pairwise_comparison(rows, nothing):
     found = by_id(near_duplicate_groups(rows))
-    assert {i: (r.n_shingles, r.component) for i, r in found.items()} == {i: (len(sets[i]), group[i]) for i in TEXTS}
+    assert {i: (r.n_shingles, r.component) for i, r in found.items()} == pairwise_groups(TEXTS)
     assert near_duplicate_groups(nothing).count() == 0
 
 
+def test_near_copies_that_their_first_text_does_not_link(spark):
+    # made-up texts that share one base and differ in a few words each, so that many pairs lie around the limit
+    base = PROSE.split()
+    texts = {i: " ".join(f"edit{i}" if (k * 31 + i * 17) % 97 < i % 5 else w for k, w in enumerate(base)) for i in range(1, 60)}
+    texts[0] = " ".join("first" if k % 21 == 0 else w for k, w in enumerate(base))
+    expected = pairwise_groups(texts)
+    assert len({group for _, group in expected.values()}) > 1
+    found = by_id(near_duplicate_groups(spark.createDataFrame(list(texts.items()), "id bigint, text string")))
+    assert {i: (r.n_shingles, r.component) for i, r in found.items()} == expected
+
+
 def test_contamination_matches_a_search(spark, rows, nothing):
     passage = " ".join(PROSE.split()[30:50])
     items = spark.createDataFrame([("a", passage), ("b", "one two"), ("c", None), ("d", "...")], "item string, text string")
