@@ -27,19 +27,21 @@ ORDER_DETAIL_COLUMNS = (
 )
 
 
-def filtered_orders(src: Sources, cfg: WorklistConfig) -> DataFrame:
+def filtered_orders(src: Sources, cfg: WorklistConfig, type_name: bool = True) -> DataFrame:
     """Orders passing the type, class, category, expiry and optional type-name
     tests, joined to their procedure.
 
     Each exclusion list may be empty, which skips that test.  With a
     category list the procedure join is inner (no procedure row, or a NULL
     category, drops the order); without one it is a left join.
+    ``type_name=False`` omits ``order_type`` where no test needs it.
     """
     orders = src.table("order_proc")
     orders = exclude_values(orders, "order_type_c", cfg.excluded_order_types)
     orders = exclude_values(orders, "order_class_c", [str(c) for c in cfg.excluded_order_classes])
     orders = not_expired(orders, "standing_exp_date", cfg.as_of)
-    orders = decode(orders, src.codes("zc_order_type"), "order_type_c", "order_type")
+    if type_name or cfg.excluded_order_type_names:
+        orders = decode(orders, src.codes("zc_order_type"), "order_type_c", "order_type")
     orders = exclude_names(orders, "order_type", cfg.excluded_order_type_names)
     procs = src.table("clarity_eap").select(
         "proc_id", "proc_code", "proc_name", "order_display_name", "proc_cat_id"
@@ -83,14 +85,16 @@ def _order_details(src: Sources, orders: DataFrame, cfg: WorklistConfig) -> Data
 
     The referred-from location name, phone and fax come from the
     encounter department's location, while its address comes from the
-    order's own patient location, as in the source report.
+    order's own patient location, as in the source report.  Lookups follow
+    one another: where a provider or location has no row, what lies behind it
+    stays NULL even if a later table holds the id.
     """
     o = decode(orders, src.codes("zc_order_result_status"), "order_result_status_c", "order_result_status")
     o = decode(o, src.codes("zc_fin_class"), "fin_class_c", "financial_class_name")
-    o = optional_enrich(src, o, "clarity_ser", "authrzing_prov_id", "prov_id", {"auth_provider": "prov_name"})
-    o = optional_enrich(src, o, "clarity_ser_2", "authrzing_prov_id", "prov_id", {"order_prov_npi": "npi"})
+    o = optional_enrich(src, o, "clarity_ser", "authrzing_prov_id", "prov_id", {"auth_provider": "prov_name", "__prov": "prov_id"})
+    o = optional_enrich(src, o, "clarity_ser_2", "__prov", "prov_id", {"order_prov_npi": "npi"})
     o = optional_enrich(
-        src, o, "clarity_ser_spec", "authrzing_prov_id", "prov_id", {"order_prov_specialty": "specialty"},
+        src, o, "clarity_ser_spec", "__prov", "prov_id", {"order_prov_specialty": "specialty"},
         prepare=lambda spec: spec.filter(F.col("line") == 1),
     )
     o = optional_enrich(src, o, "order_proc_2", "order_proc_id", "order_proc_id", {"pat_loc_id": "pat_loc_id"})
@@ -100,7 +104,7 @@ def _order_details(src: Sources, orders: DataFrame, cfg: WorklistConfig) -> Data
                         {"auth_dept_name": "department_name"})
     o = optional_enrich(
         src, o, "clarity_loc", "__order_loc_id", "loc_id",
-        {"loc_name": "loc_name", "region": "region", "campus": "campus"},
+        {"loc_name": "loc_name", "region": "region", "campus": "campus", "__order_pos_id": "loc_id"},
         prepare=lambda loc: decode(
             decode(loc, src.codes("zc_loc_rpt_grp_6"), "rpt_grp_six", "region"),
             src.codes(cfg.campus_code_set), cfg.campus_group, "campus",
@@ -111,7 +115,7 @@ def _order_details(src: Sources, orders: DataFrame, cfg: WorklistConfig) -> Data
     o = optional_enrich(src, o, "clarity_loc", "__enc_loc_id", "loc_id",
                         {"pos_loc_name": "loc_name", "loc_emerg_phone": "emerg_phone", "loc_fax_num": "fax_num"})
     o = optional_enrich(
-        src, o, "clarity_pos", "__order_loc_id", "pos_id",
+        src, o, "clarity_pos", "__order_pos_id", "pos_id",
         {"loc_add": "address_line_1", "loc_add_2": "address_line_2", "loc_city": "city",
          "loc_state": "pos_state", "loc_zip": "zip"},
         prepare=lambda pos: decode(pos, src.codes("zc_state"), "state_c", "pos_state"),
@@ -124,15 +128,20 @@ def _order_details(src: Sources, orders: DataFrame, cfg: WorklistConfig) -> Data
 
 
 def order_info(
-    src: Sources, cfg: WorklistConfig, detail: bool = False, statuses: bool = True
+    src: Sources, cfg: WorklistConfig, detail: bool = False, statuses: bool = True,
+    links: DataFrame | None = None,
 ) -> DataFrame:
     """In-scope, unexpired orders with procedure, encounter and decoded fields;
     one row per kept order.
 
     ``statuses=False`` leaves ``order_status`` and ``patient_class`` NULL
-    for callers that do not output them, saving their lookups.
+    for callers that do not output them, saving their lookups.  With
+    ``links`` only orders whose id is among its ``order_id`` are kept, before
+    encounters and details are joined.
     """
     orders = filtered_orders(src, cfg)
+    if links is not None:
+        orders = semi_join(orders, links, "order_proc_id", "order_id")
     if statuses:
         orders = decode(orders, src.codes("zc_order_status"), "order_status_c", "order_status")
         orders = with_encounter(src, orders)

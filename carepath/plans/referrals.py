@@ -80,19 +80,19 @@ def _referral_details(src: Sources, ref: DataFrame) -> DataFrame:
         ("rsn_for_rfl_c", "zc_rsn_for_rfl", "rsn_for_rfl"),
     ):
         r = decode(r, src.codes(code_set), code_col, out)
-    r = optional_enrich(src, r, "clarity_ser", "referral_prov_id", "prov_id", {"ref_to_prov": "prov_name"})
-    r = optional_enrich(src, r, "clarity_ser_2", "referral_prov_id", "prov_id", {"ref_to_prov_npi": "npi"})
+    r = optional_enrich(src, r, "clarity_ser", "referral_prov_id", "prov_id", {"ref_to_prov": "prov_name", "__ref_prov": "prov_id"})
+    r = optional_enrich(src, r, "clarity_ser_2", "__ref_prov", "prov_id", {"ref_to_prov_npi": "npi"})
     r = optional_enrich(
         src, r, "clarity_dep", "refd_to_dept_id", "department_id", {"ref_to_dept": "department_name"}
     )
     r = optional_enrich(
-        src, r, "clarity_loc", "refd_to_loc_pos_id", "loc_id", {"ref_to_loc_name": "loc_name"}
+        src, r, "clarity_loc", "refd_to_loc_pos_id", "loc_id", {"ref_to_loc_name": "loc_name", "__ref_pos_id": "loc_id"}
     )
     r = optional_enrich(
         src,
         r,
         "clarity_pos",
-        "refd_to_loc_pos_id",
+        "__ref_pos_id",
         "pos_id",
         {
             "ref_to_addr_1": "address_line_1",
@@ -121,14 +121,14 @@ REFERRAL_DETAIL_COLUMNS = (
 )
 
 
-def referral_info(src: Sources, cfg: WorklistConfig, detail: bool = False) -> DataFrame:
+def referral_info(src: Sources, cfg: WorklistConfig, detail: bool = False, coverage: bool = True) -> DataFrame:
     """Recent referral-order links of living patients, with first-listed coverage.
 
     One row per bridge row and line-1 coverage row: repeated links or
     several line-1 coverages repeat the referral.  The living-status test
     rejects a missing patient, so the patient join is an inner join.
     Referral- and patient-level decoding happens before the bridge fans
-    rows out.
+    rows out.  ``coverage=False`` leaves ``cvg_id`` NULL and joins no coverage.
     """
     ref = recent_referrals(src, cfg)
     pat = living_patients(src, cfg)
@@ -141,7 +141,10 @@ def referral_info(src: Sources, cfg: WorklistConfig, detail: bool = False) -> Da
     rows = ref.join(pat.select(*pat_cols), "pat_id", "inner")
     bridge = src.table("referral_order_id").select("referral_id", "order_id")
     rows = rows.join(bridge, "referral_id", "inner")
-    rows = join_first_line(rows, src.table("referral_cvg"), "referral_id", ["cvg_id"])
+    if coverage:
+        rows = join_first_line(rows, src.table("referral_cvg"), "referral_id", ["cvg_id"])
+    else:
+        rows = rows.withColumn("cvg_id", F.lit(None).cast("bigint"))
     columns = [F.col(c) for c in REFERRAL_INFO_COLUMNS if c != "birth_date"]
     columns.insert(8, calendar_day("birth_date").alias("birth_date"))
     if detail:

@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 
 from carepath.config import WorklistConfig
 from carepath.functions.dates import calendar_day, days_from
-from carepath.operators.joins import attach_span, drop_fully_scheduled, keep_unscheduled
-from carepath.plans.orders import encounter_dx, latest_cpt, order_info, procedure_cpt
+from carepath.operators.joins import attach_span, drop_fully_scheduled, keep_unscheduled, semi_join
+from carepath.plans.orders import encounter_dx, filtered_orders, latest_cpt, order_info, procedure_cpt, with_encounter
 from carepath.plans.referrals import (
     all_appointments,
     coverage_info,
     rank1_spans,
+    recent_referrals,
     referral_info,
     schedule_info,
 )
@@ -70,8 +71,12 @@ def build_stages(
     """
     keep = stage or (lambda name, df: df)
     referrals = keep("referral_info", referral_info(src, cfg, detail))
+    # Orders that no recent referral links to never reach the worklist.
+    links = referrals
+    if stage is None:
+        links = semi_join(src.table("referral_order_id"), recent_referrals(src, cfg), "referral_id", "referral_id")
     # The lean worklist outputs neither order status nor patient class.
-    orders = keep("order_info", order_info(src, cfg, detail, statuses=detail or narrow))
+    orders = keep("order_info", order_info(src, cfg, detail, statuses=detail or narrow, links=links))
     if not narrow:
         appointments = all_appointments(src)
         diagnoses = encounter_dx(src, None, detail)
@@ -178,12 +183,20 @@ def unscheduled_referral_worklist(
 PAIR_COLUMNS = ("patient_id", "account_number", "referral_id", "order_id", "order_age")
 
 
-def referral_order_rows(src: Sources, cfg: WorklistConfig, extra: tuple[str, ...] = ()) -> DataFrame:
-    """referral_info joined to order_info, with the pair columns and any
-    ``extra`` referral_info columns."""
-    r = referral_info(src, cfg).select("referral_id", "order_id", "pat_id", *extra)
-    o = order_info(src, cfg, statuses=False).select("order_proc_id", "hsp_account_id", "order_date")
+def referral_order_rows(
+    src: Sources, cfg: WorklistConfig, extra: tuple[str, ...] = (), order_extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Recent referrals joined to their in-scope orders, with the pair columns
+    and any ``extra`` referral_info and ``order_extra`` order_proc columns.
+
+    Referrals meet their orders first, so only those orders look up encounters.
+    """
+    r = referral_info(src, cfg, coverage=False).select("referral_id", "order_id", "pat_id", *extra)
+    o = filtered_orders(src, cfg, type_name=False).select(
+        "order_proc_id", "pat_enc_csn_id", calendar_day("ordering_date").alias("order_date"), *order_extra
+    )
     rows = r.join(o, r["order_id"] == o["order_proc_id"], "inner")
+    rows = with_encounter(src, rows, patient_class=False)
     return rows.select(
         F.col("pat_id").alias("patient_id"),
         F.col("hsp_account_id").alias("account_number"),
@@ -191,6 +204,7 @@ def referral_order_rows(src: Sources, cfg: WorklistConfig, extra: tuple[str, ...
         "order_id",
         days_from("order_date", cfg.as_of).cast("int").alias("order_age"),
         *extra,
+        *order_extra,
     )
 
 

@@ -119,6 +119,30 @@ OPTIONAL_TABLES: dict[str, T.StructType] = {
     ),
 }
 
+# Optional tables that a folder may hold merged: the file, and the columns whose
+# names differ there.
+MERGED_TABLES: dict[str, tuple[str, dict[str, str]]] = {
+    "clarity_edg": ("master_details", {"dx_id": "id"}),
+    "clarity_dep": ("master_details", {"department_id": "id"}),
+    "clarity_loc": ("master_details", {"loc_id": "id"}),
+    "clarity_pos": ("master_details", {"pos_id": "id"}),
+    "clarity_epm": ("master_details", {"payor_id": "id"}),
+    "clarity_epp": ("master_details", {"benefit_plan_id": "id"}),
+    "clarity_ser": ("person_details", {"prov_id": "person_id"}),
+    "clarity_ser_2": ("person_details", {"prov_id": "person_id"}),
+    "clarity_ser_spec": ("person_details", {"prov_id": "person_id"}),
+    "other_communctn": ("person_details", {"pat_id": "person_id", "contact_priority": "line"}),
+    "patient_race": ("person_details", {"pat_id": "person_id"}),
+    "coverage": ("coverage_details", {}),
+    "v_coverage_payor_plan": ("coverage_details", {}),
+    "pat_cvg_file_order": ("coverage_details", {}),
+    "order_proc_2": ("order_details", {"order_proc_id": "order_id"}),
+    "appt_request": ("order_details", {"request_id": "order_id"}),
+}
+
+# Code tables that may come in ``master_details`` instead of ``zc_codes``.
+MERGED_CODE_SETS = ("zc_pat_race", "zc_appt_req_status", "zc_loc_rpt_grp_6", "zc_loc_rpt_grp_7")
+
 ALL_TABLES: dict[str, T.StructType] = {**CORE_TABLES, **OPTIONAL_TABLES}
 
 

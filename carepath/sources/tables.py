@@ -8,7 +8,9 @@ each query.
 
 Optional descriptive tables may be absent; they then read as empty tables
 of their declared schema, and the columns they would add come out NULL.
-Catalyst removes joins against such empty inputs from the plan.
+Catalyst removes joins against such empty inputs from the plan.  A folder may
+also hold several of them merged in one file, whose column ``source`` names
+the table of each row; a table's own file is preferred.
 """
 
 from __future__ import annotations
@@ -17,8 +19,10 @@ from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from carepath.schemas import ALL_TABLES, CORE_TABLES, OPTIONAL_TABLES, schema_of
+from carepath.schemas import ALL_TABLES, CORE_TABLES, MERGED_CODE_SETS, MERGED_TABLES, OPTIONAL_TABLES, schema_of
 
 
 def table_path(folder: str, table: str) -> str:
@@ -63,7 +67,7 @@ class Sources:
         self._given = dict(tables or {})
         self._cache: dict[str, DataFrame] = {}
         self._absent: set[str] = set()
-        self._present_optional: set[str] | None = None
+        self._present: set[str] | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Sources":
@@ -109,8 +113,6 @@ class Sources:
         )
 
     def _from_jdbc(self, name: str) -> DataFrame | None:
-        from pyspark.sql import functions as F
-
         opts = self.jdbc
         qualified = f"{opts['schema']}.{name}" if opts["schema"] else name
         props = {"preferTimestampNTZ": "true", **opts["properties"]}
@@ -148,16 +150,12 @@ class Sources:
         qualified = f"{self.catalog}.{name}" if self.catalog else name
         if not self.spark.catalog.tableExists(qualified):
             return None
-        from pyspark.sql import functions as F
-
         raw = self.spark.table(qualified)
         return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema_of(name).fields])
 
     def _empty(self, table: str) -> DataFrame:
         # A relation Catalyst knows to be empty (a false filter becomes an
         # empty local relation), so joins against it fold away.
-        from pyspark.sql import functions as F
-
         schema = schema_of(table)
         return self.spark.range(1).select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
@@ -183,9 +181,12 @@ class Sources:
                 raise KeyError(f"source table {name!r} was not supplied")
             df = self._empty(name)
             self._absent.add(name)
-        elif name in OPTIONAL_TABLES and not self._optional_present(name):
-            df = self._empty(name)
-            self._absent.add(name)
+        elif name in OPTIONAL_TABLES and not self._file_present(name):
+            if self._file_present(MERGED_TABLES[name][0]):
+                df = self._from_merged(name)
+            else:
+                df = self._empty(name)
+                self._absent.add(name)
         else:
             try:
                 df = read_table(self.spark, self.folder, name)
@@ -198,10 +199,18 @@ class Sources:
         self._cache[name] = df
         return df
 
-    def _optional_present(self, name: str) -> bool:
-        if self._present_optional is None:
-            self._present_optional = existing_tables(self.spark, self.folder, sorted(OPTIONAL_TABLES))
-        return name in self._present_optional
+    def _file_present(self, name: str) -> bool:
+        if self._present is None:
+            merged = {file for file, _ in MERGED_TABLES.values()}
+            self._present = existing_tables(self.spark, self.folder, sorted({*OPTIONAL_TABLES, *merged}))
+        return name in self._present
+
+    def _from_merged(self, name: str) -> DataFrame:
+        file, stored = MERGED_TABLES[name]
+        fields = [(f.name, stored.get(f.name, f.name), f.dataType) for f in schema_of(name).fields]
+        schema = T.StructType([T.StructField("source", T.StringType())] + [T.StructField(c, t) for _, c, t in fields])
+        rows = self.spark.read.schema(schema).parquet(table_path(self.folder, file)).where(F.col("source") == name)
+        return rows.select(*[F.col(c).alias(out) for out, c, _ in fields])
 
     def has(self, name: str) -> bool:
         """True when ``name`` was supplied rather than replaced by an empty table."""
@@ -217,9 +226,14 @@ class Sources:
         column.  ``zc_codes`` holds each (code set, code) once, so decoding
         never multiplies rows.
         """
-        from pyspark.sql import functions as F
-
-        book = self.table("zc_codes").select(
+        codes = self.table("zc_codes")
+        if code_set in MERGED_CODE_SETS and self.folder is not None and self._file_present("master_details"):
+            merged = self.spark.read.schema("source string, id bigint, name string").parquet(
+                table_path(self.folder, "master_details"))
+            codes = codes.where(F.col("code_set") == code_set).unionByName(
+                merged.where(F.col("source") == code_set).select(
+                    F.col("source").alias("code_set"), F.col("id").cast("int").alias("code"), "name"))
+        book = codes.select(
             F.struct("code_set", "code").alias("__code_key"), F.col("name").alias("__code_name")
         )
         return book, code_set

@@ -39,11 +39,20 @@ def test_validation_reports_missing_mismatched_and_extra(spark, scratch):
 
 
 def test_optional_tables_read_as_empty(spark, data_root):
-    src = Sources.from_folder(spark, f"{data_root}/sf0.001")
+    given = Sources.from_folder(spark, f"{data_root}/sf0.001")
+    src = Sources.from_tables(spark, {"referral": given.table("referral")})
     assert src.table("clarity_edg").count() == 0
     assert not src.has("clarity_edg") and src.has("referral")
 
 
+def test_merged_tables_read_as_their_own(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    src = Sources.from_folder(spark, folder)
+    merged = spark.read.parquet(f"{folder}/master_details.parquet").where("source = 'clarity_dep'")
+    got = src.table("clarity_dep").select("department_id", "department_name").collect()
+    assert got and set(got) == set(merged.select("id", "department_name").collect())
+
+
 def test_staged_results_release(spark):
     df = spark.range(10)
     with StagedResults(spark, "persist") as staged:
