@@ -13,7 +13,9 @@ the only state is, per referral, "has it any undated appointment?":
 * after every micro-batch, ``foreachBatch`` receives the referrals that
   are fully scheduled, anti-joins the static pairs with them and
   overwrites the published table with the current pair set.  A replayed batch rewrites
-  the same result.
+  the same result;
+* every start first publishes the pairs that follow from the saved state, so a
+  new run date or changed referrals show even when no appointment arrives.
 """
 
 from __future__ import annotations
@@ -61,6 +63,17 @@ def current_pairs(base_pairs: DataFrame, scheduled: DataFrame) -> DataFrame:
     return base_pairs.join(keys, base_pairs["referral_id"] == keys["__rid"], "left_anti")
 
 
+def saved_schedule_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """What ``referral_schedule_state`` had reached when the stream last stopped;
+    no rows before its first batch."""
+    commits = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/commits")
+    files = commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(commits) or not any(f.getPath().getName().isdigit() for f in files.listStatus(commits)):
+        return spark.createDataFrame([], "referral_id bigint, any_undated boolean")
+    saved = spark.read.format("statestore").load(checkpoint)
+    return saved.select("key.*", "value.*").toDF("referral_id", "any_undated")
+
+
 @dataclasses.dataclass
 class PairStream:
     query: StreamingQuery
@@ -90,7 +103,7 @@ def start_pair_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> PairStream:
-    """Starts the stream; ``table`` receives the current pair set after each batch."""
+    """Starts the stream; ``table`` receives the current pair set now and after each batch."""
     cfg = cfg or WorklistConfig.from_session(spark)
     src = Sources.from_folder(spark, folder)
     base = referral_order_rows(src, cfg).distinct().persist(StorageLevel.MEMORY_AND_DISK)
@@ -103,6 +116,7 @@ def start_pair_stream(
     def publish(batch: DataFrame, epoch_id: int) -> None:
         current_pairs(base, batch).write.mode("overwrite").parquet(table)
 
+    publish(fully_scheduled(saved_schedule_state(spark, checkpoint)), -1)
     writer = (
         scheduled.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)

@@ -70,3 +70,19 @@ def test_pair_leaves_and_returns(spark, data_root, scratch):
     start_pair_stream(spark, folder, f"{incoming}/*", pairs_table, checkpoint).wait()
     current = spark.read.parquet(pairs_table)
     assert current.filter(F.col("referral_id") == target).count() > 0
+
+
+def test_start_publishes_without_new_appointments(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    appts = spark.read.parquet(f"{folder}/f_sched_appt.parquet")
+    incoming, pairs_table, checkpoint = f"{scratch}/incoming", f"{scratch}/pairs", f"{scratch}/checkpoint"
+    appts.limit(0).write.parquet(incoming)
+    start_pair_stream(spark, folder, incoming, pairs_table, checkpoint).wait()
+    assert rows_of(spark.read.parquet(pairs_table)) == _batch_pairs(spark, folder, appts.limit(0))
+
+    appts.write.mode("append").parquet(incoming)
+    start_pair_stream(spark, folder, incoming, pairs_table, checkpoint).wait()
+    later = WorklistConfig(as_of=dt.date(2025, 9, 30))
+    start_pair_stream(spark, folder, incoming, pairs_table, checkpoint, later).wait()
+    want = rows_of(unscheduled_referral_pairs(Sources.from_folder(spark, folder), later))
+    assert want and rows_of(spark.read.parquet(pairs_table)) == want
