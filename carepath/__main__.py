@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 
 from carepath.config import AS_OF_CONF_KEY, WorklistConfig
@@ -28,14 +29,23 @@ def main(argv: list[str] | None = None) -> int:
     sub.choices["stream"].add_argument("--table", required=True, help="where the current pairs are published")
     sub.choices["stream"].add_argument("--checkpoint", required=True, help="reliable folder for stream progress")
     sub.choices["stream"].add_argument("--continuous", action="store_true", help="keep running")
+    for name in ("run", "stream"):
+        sub.choices[name].add_argument(
+            "--settings", help="JSON file with fields of WorklistConfig, such as a site's exclusion lists")
     args = parser.parse_args(argv)
+    settings = {}
+    if getattr(args, "settings", None):
+        with open(args.settings, encoding="utf-8") as f:
+            settings = json.load(f)
+        if unknown := set(settings) - set(WorklistConfig.__dataclass_fields__):
+            parser.error(f"unknown settings: {', '.join(sorted(unknown))}")
 
     import datetime as dt
 
     spark = build_session(args.master)
     as_of = dt.date.fromisoformat(args.as_of) if args.as_of else dt.date.today()
     spark.conf.set(AS_OF_CONF_KEY, as_of.isoformat())
-    cfg = WorklistConfig.from_session(spark)
+    cfg = WorklistConfig.from_session(spark, **{"as_of": as_of, **settings})
 
     if args.command == "validate":
         from carepath.sources.validate import validate_sources

@@ -240,7 +240,7 @@ def source_schema_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_worklist(
     spark: SparkSession,
-    folder: str,
+    sources: str | Sources,
     output: str,
     cfg: WorklistConfig | None = None,
     stage_mode: str = "auto",
@@ -251,6 +251,9 @@ def run_worklist(
     once, write the sorted result to ``output`` (replacing any earlier
     output) and release the staged datasets.
 
+    ``sources`` is a folder, or a ``Sources`` over a catalog or database; those
+    cast each table to its declared schema, so only folders are validated.
+
     ``columns="extract"`` writes the 105-column extract; ``"worklist"``
     writes the lean worklist columns.  Without ``cfg`` the run date is the
     session's ``carepath.asOf``, or else today.
@@ -260,8 +263,9 @@ def run_worklist(
     if cfg is None:
         named = spark.conf.get(AS_OF_CONF_KEY, None)
         cfg = WorklistConfig.from_session(spark) if named else WorklistConfig(as_of=dt.date.today())
-    require_valid_sources(spark, folder)
-    src = Sources.from_folder(spark, folder)
+    src = sources if isinstance(sources, Sources) else Sources.from_folder(spark, sources)
+    if src.folder is not None:
+        require_valid_sources(spark, src.folder)
     detail = columns == "extract"
     with StagedResults(spark, stage_mode) as staged:
         stages = build_stages(src, cfg, detail=detail, stage=staged.stage, rank_all_spans=False)

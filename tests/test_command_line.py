@@ -1,10 +1,13 @@
 """The command line runs the same jobs as the library."""
 
 import collections
+import json
 
 from carepath.__main__ import main
-from carepath.config import AS_OF_CONF_KEY
+from carepath.config import AS_OF_CONF_KEY, WorklistConfig
 from carepath.jobs.worklist import unscheduled_referral_worklist
+from carepath.plans import worklist as plans
+from carepath.sources.tables import Sources
 
 
 def test_validate_and_run(spark, data_root, scratch):
@@ -23,6 +26,22 @@ def test_validate_and_run(spark, data_root, scratch):
         spark.conf.unset(AS_OF_CONF_KEY)
 
 
+def test_settings_file_changes_an_exclusion_list(spark, data_root, scratch):
+    folder, out, settings = f"{data_root}/sf0.001", f"{scratch}/worklist", f"{scratch}/settings.json"
+    with open(settings, "w") as f:
+        json.dump({"excluded_order_types": [], "excluded_sched_statuses": ["Open"]}, f)
+    try:
+        assert main(["run", "--sources", folder, "--output", out, "--as-of", "2025-06-30",
+                     "--columns", "worklist", "--settings", settings]) == 0
+        cfg = WorklistConfig(excluded_order_types=(), excluded_sched_statuses=("Open",))
+        src = Sources.from_folder(spark, folder)
+        want = collections.Counter(map(tuple, plans.unscheduled_referral_worklist(src, cfg).collect()))
+        assert want and collections.Counter(map(tuple, spark.read.parquet(out).collect())) == want
+        assert want != collections.Counter(map(tuple, unscheduled_referral_worklist(spark, folder).collect()))
+    finally:
+        spark.conf.unset(AS_OF_CONF_KEY)
+
+
 def test_report_writes_a_named_job(spark, data_root, scratch):
     from carepath.jobs import named_jobs
     from carepath.jobs.worklist import worklist_age_bands
