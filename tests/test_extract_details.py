@@ -254,3 +254,13 @@ def test_region_and_configurable_campus(spark, detailed):
     src = Sources.from_tables(spark, {**t, **extra})
     other = unscheduled_referrals(src, WorklistConfig(campus_group="rpt_grp_six", campus_code_set="zc_loc_rpt_grp_6"))
     assert {r.campus for r in other.filter("location IS NOT NULL").select("campus").collect()} == {"North Region"}
+
+
+def test_a_missing_provider_or_location_hides_what_lies_behind_it(spark, detailed):
+    t, extra, _, _ = detailed
+    # The later tables still hold every id.
+    broken = {**extra, "clarity_ser": extra["clarity_ser"].limit(0), "clarity_loc": extra["clarity_loc"].limit(0)}
+    rows = unscheduled_referrals(Sources.from_tables(spark, {**t, **broken}), WorklistConfig()).select(
+        "order_provider_npi", "ordering_provider_specialty", "referred_to_provider_npi",
+        "referred_from_location_address1", "referred_to_location_address").distinct().collect()
+    assert [tuple(r) for r in rows] == [(None,) * 5]
