@@ -7,18 +7,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .filters import key_filter, passes
+from .filters import passes
 from .stages import small_batches, written
-from .text import SPACED_WORDS, U64, Words, list_array, mix, signed, words
+from .text import SPACED_WORDS, U64, Words, mix, signed, words
 
-#: Words with a class of their own; all others share class 0, and class 1 opens a text.
-CLASSES = 2048
-#: Words whose counts are broadcast, and words a task counts before it passes counts on.
+#: Words whose counts are broadcast, and n-grams a task counts before it passes counts on.
 FREQUENT, HELD = 1 << 18, 1 << 20
-#: Bits of the filter (16 MB) and probes per level. There are at most CLASSES**2 pairs.
-FILTER_BITS, PROBES = 1 << 27, 2
-#: The token that ends each text, and the share of a count kept back for unseen words.
-END, DISCOUNT = U64(0x1F0E5A3C9B7D2468), 0.75
+#: Training tokens for each part of the filter, and bytes of text that ask for counts together.
+PART_TOKENS, BLOCK_BYTES = 1 << 21, 1 << 24
+#: Probes per level of the filter, and bits for each probe.
+PROBES, PROBE_BITS = 2, 12
+#: The token that ends each text.
+END = U64(0x1F0E5A3C9B7D2468)
+#: The lowest byte of a name: a pair has the level of its first word's count there, a word has this.
+_LOW = U64(255)
 
 
 def _tokens(found: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -57,59 +59,178 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").transform(small_batches).mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def _pairs(found: Words, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's class pair with the one before it; the tokens, and where texts begin."""
-    tokens, at = _tokens(found)
-    place, there = _lookup(own, tokens)
-    now = np.where(there, place + 2, 0)
-    before = np.concatenate(([1], now[:-1]))
-    before[at[:-1]] = 1
-    return before * CLASSES + now, tokens, at
+def _packed(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on, which compresses well if they are sorted or small."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T).tobytes()
 
 
-def pair_counts(texts: DataFrame, own: np.ndarray) -> DataFrame:
-    """``pair`` and ``n`` of successive word classes in all texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(own)
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, len(data) // size).T).view(kind).ravel()
 
-    def count(batches):
-        total = np.zeros(CLASSES * CLASSES, np.int64)
+
+def _word_names(tokens: np.ndarray) -> np.ndarray:
+    return tokens | _LOW
+
+
+def _pair_names(tokens: np.ndarray, at: np.ndarray, keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Names of each token's pair with the one before it, and the tokens' counts, 0 if not frequent.
+
+    Texts open with the end of another.
+    """
+    place, there = _lookup(keys, tokens)
+    c = np.where(there, n[place], 0) if len(n) else np.zeros(len(tokens), np.int64)
+    before = np.concatenate(([END], tokens[:-1]))
+    before[at[:-1]] = END
+    level = np.frexp(_shifted(c, at))[1].astype(np.uint64)
+    return mix(before * U64(0x9E3779B97F4A7C15) + tokens) & ~_LOW | level, c
+
+
+def _shifted(c: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For each token the count of the one before it, or of an end."""
+    before = np.concatenate(([0], c[:-1]))
+    before[at[:-1]] = c[at[1:] - 1]
+    return before
+
+
+def _summed(names: list[np.ndarray], n: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    keys, at = np.unique(np.concatenate([np.empty(0, np.uint64), *names]), return_inverse=True)
+    return keys, np.bincount(at, weights=np.concatenate([np.empty(0), *n]), minlength=len(keys)).astype(np.int64)
+
+
+def _dealt(names: np.ndarray, parts: int, n: np.ndarray | None = None, block: int | None = None) -> pa.RecordBatch:
+    """Sorted names, and their counts or the block that asks for them, in a row for each part of the filter."""
+    part = ((names >> U64(40)) * U64(parts) >> U64(24)).astype(np.int64)
+    at = np.searchsorted(part, np.arange(parts + 1))
+    full = np.flatnonzero(np.diff(at))
+    cut = lambda x: pa.array([None if x is None else _packed(x[at[i] : at[i + 1]]) for i in full], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array([block] * len(full), pa.int64()), cut(names), cut(n)], names=["part", "block", "names", "n"])
+
+
+_DEALT = "part int, block bigint, names binary, n binary"
+
+
+def ngram_counts(texts: DataFrame, counts: DataFrame, frequent, parts: int) -> DataFrame:
+    """Counts of all words and of all pairs of successive words, dealt to the filter's parts."""
+
+    def count_pairs(batches):
+        keys, n = np.empty(0, np.uint64), np.empty(0, np.int64)
+        new, size = [], 0
         for batch in batches:
             for found in words(batch.column("text"), SPACED_WORDS):
-                np.add.at(total, _pairs(found, shared.value)[0], 1)
-        pair = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], names=["pair", "n"])
+                new.append(np.unique(_pair_names(*_tokens(found), *frequent.value)[0], return_counts=True))
+                size += len(new[-1][0])
+                if size > HELD:
+                    keys, n = _summed([keys, *(k for k, _ in new)], [n, *(c for _, c in new)])
+                    new, size = [], 0
+                    if len(keys) > 2 * HELD:
+                        yield _dealt(keys, parts, n)
+                        keys, n = keys[:0], n[:0]
+        keys, n = _summed([keys, *(k for k, _ in new)], [n, *(c for _, c in new)])
+        yield _dealt(keys, parts, n)
+
+    def count_words(batches):
+        for batch in batches:
+            keys, n = _summed([_word_names(np.asarray(batch.column("hash")).view(np.uint64))], [np.asarray(batch.column("n"))])
+            yield _dealt(keys, parts, n)
 
-    return texts.select("text").transform(small_batches).mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    pairs = texts.select("text").transform(small_batches).mapInArrow(count_pairs, _DEALT)
+    return pairs.unionByName(counts.select("hash", "n").mapInArrow(count_words, _DEALT))
 
 
 def _level_keys(pairs: np.ndarray, level: int) -> list[np.ndarray]:
-    return [mix(pairs.astype(np.uint64) + U64((level * PROBES + i + 1) << 32)) for i in range(PROBES)]
+    return [mix(pairs + U64((level * PROBES + i + 1) << 32)) for i in range(PROBES)]
 
 
-def log_frequency_filter(pairs: DataFrame) -> np.ndarray:
+def log_frequency_filter(pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
     """Bits for every pair's levels 1 up to that of its count, which doubles from level to level."""
+    levels = np.frexp(n)[1]
+    size = 1 << max(6, int(levels.sum() * PROBES * PROBE_BITS).bit_length())
+    bits = np.zeros(size, bool)
+    for level in range(1, int(levels.max(initial=0)) + 1):
+        for key in _level_keys(pairs[levels >= level], level):
+            bits[key & U64(size - 1)] = True
+    return np.packbits(bits, bitorder="little").view(np.int64)
 
-    def insert(batches):
-        for batch in batches:
-            pair, n = (np.asarray(batch.column(c)) for c in ("pair", "n"))
-            for level in range(1, 64):
-                pair, n = pair[n >= 1 << (level - 1)], n[n >= 1 << (level - 1)]
-                if not len(pair):
-                    break
-                yield pa.RecordBatch.from_arrays([signed(np.concatenate(_level_keys(pair, level)))], names=["hash"])
-
-    return key_filter(pairs.mapInArrow(insert, "hash bigint"), FILTER_BITS)
 
-
-def quantised_counts(bits: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Counts read back from the filter: probe level after level until one is missing."""
+def quantised_levels(bits: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Levels read back from the filter: probe level after level until one is missing."""
     levels, left = np.zeros(len(pairs), np.int64), np.arange(len(pairs))
     for level in range(1, 64):
         left = left[np.logical_and.reduce([passes(bits, key) for key in _level_keys(pairs[left], level)])]
         if not len(left):
             break
         levels[left] = level
-    return np.where(levels > 0, 1.5 * 2.0 ** (levels - 1) - 0.5, 0.0)
+    return levels
+
+
+def _answers(batches):
+    """Build a part of the filter from all its counts, then look up what blocks ask for.
+
+    A row without a block has the part's pairs and their occurrences by their first word's level.
+    """
+    names, n, asked, part = [], [], [], 0
+    for batch in batches:
+        for row in batch.to_pylist():
+            part = row["part"]
+            if row["block"] is None:
+                names.append(_unpacked(row["names"], np.uint64))
+                n.append(_unpacked(row["n"], np.int64))
+            else:
+                asked.append((part, row["block"], row["names"]))
+    keys, n = _summed(names, n)
+    del names
+    word = keys & _LOW == _LOW
+    known, counts, pairs, n = keys[word], n[word], keys[~word], n[~word]
+    bits, level = log_frequency_filter(pairs, n), (pairs & _LOW).astype(np.int64)
+    sums = np.concatenate((np.bincount(level, minlength=64), np.bincount(level, weights=n, minlength=64).astype(np.int64)))
+    row = lambda part, block, found: pa.RecordBatch.from_arrays(
+        [pa.array([part], pa.int32()), pa.array([block], pa.int64()), pa.array([_packed(found)], pa.binary())], names=["part", "block", "found"])
+    yield row(part, None, sums)
+    for part, block, data in asked:
+        names = _unpacked(data, np.uint64)
+        word = names & _LOW == _LOW
+        found = np.zeros(len(names), np.int64)
+        found[~word] = quantised_levels(bits, names[~word])
+        place, there = _lookup(known, names[word])
+        found[word] = np.where(there, counts[place], 0) if len(counts) else 0
+        yield row(part, block, found)
+
+
+def _blocks(batches):
+    """Rows of (``id``, ``text``), packed together up to ``BLOCK_BYTES``."""
+
+    def packed():
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            for batch in held:
+                out.write_batch(batch)
+        return pa.RecordBatch.from_arrays([pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["rows"])
+
+    held = []
+    for batch in batches:
+        if held and sum(x.nbytes for x in held) + batch.nbytes > BLOCK_BYTES:
+            yield packed()
+            held = []
+        if batch.num_rows:
+            held.append(batch)
+    if held:
+        yield packed()
+
+
+def _block_names(rows: bytes, keys: np.ndarray, n: np.ndarray) -> tuple[list, np.ndarray]:
+    """Of a block's texts: ids, beginnings, frequent words' counts, other words' names, different pairs and
+    each token's place among them. Also all names whose counts the block needs."""
+    texts, needed = [], []
+    for batch in pa.ipc.open_stream(rows):
+        for found in words(batch.column("text"), SPACED_WORDS):
+            tokens, at = _tokens(found)
+            pairs, c = _pair_names(tokens, at, keys, n)
+            pairs, back = np.unique(pairs, return_inverse=True)
+            rare = _word_names(tokens[c == 0])
+            texts.append((batch.column("id").slice(found.first, len(found.counts)), at, c, rare, pairs, back))
+            needed += [pairs, rare]
+    return texts, np.unique(np.concatenate(needed))
 
 
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -121,64 +242,57 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     empty text is just its end. Repeated rows are scored alike; without training texts
     every token is unseen. Other columns are ignored.
 
-    The model takes a word's class from the class before it, and the word from its
-    class. Frequent words are classes of their own; all rarer ones share a class, in which
-    a part of the probability is kept for unseen words. Workers read the counts of
-    class pairs from a broadcast log-frequency Bloom filter of fixed size. Counts of
-    rare words grow with the corpus, so they are joined, not broadcast.
+    The model takes each word from the one before it. Every pair of words in the training
+    texts counts, and is smoothed with the word's own share. The smoothing weighs more
+    the more different words follow words as frequent as the first one. Counts of pairs
+    are read from a log-frequency Bloom filter. It grows with the number of pairs, so it
+    is cut into parts of bounded size; blocks of texts ask each part for the counts they need.
     """
     context = documents.sparkSession.sparkContext
     counts = written(word_counts(training))
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "hash").limit(FREQUENT).toArrow()
     keys, n = np.asarray(top.column("hash")).view(np.uint64), np.asarray(top.column("n")).astype(np.int64)
-    own, own_total = np.sort(keys[: CLASSES - 2]), int(n[: CLASSES - 2].sum())
     order = np.argsort(keys)
-    pairs = written(pair_counts(training, own))
-    by_class = np.zeros((CLASSES, 2))
-    for row in pairs.groupBy(F.expr(f"pair div {CLASSES}").alias("c")).agg(F.sum("n").alias("n"), F.count("*").alias("k")).collect():
-        by_class[row.c] = row.n, row.k
-    ends = np.zeros(CLASSES)
-    for row in pairs.groupBy((F.col("pair") % CLASSES).alias("c")).agg(F.sum("n").alias("n")).collect():
-        ends[row.c] = row.n
-    rest, rest_types = total - own_total, types - min(types, CLASSES - 2)
-    unseen = float(np.log10((DISCOUNT * rest_types + 1) / (rest + 1)))
-    # a class that follows another; smoothed by how many different ones do, and by its own share
-    shared = context.broadcast((own, keys[order], n[order], log_frequency_filter(pairs), by_class, (ends + 1) / (ends.sum() + CLASSES)))
+    frequent = context.broadcast((keys[order], n[order]))
+    parts = total // PART_TOKENS + 1
+
+    def ask(batches):
+        for batch in batches:
+            for block, rows in zip(batch.column("block").to_pylist(), batch.column("rows"), strict=True):
+                yield _dealt(_block_names(rows.as_buffer(), *frequent.value)[1], parts, block=block)
+
+    blocks = documents.select(F.col("id").cast("bigint").alias("id"), "text").transform(small_batches).mapInArrow(_blocks, "rows binary")
+    blocks = written(blocks.withColumn("block", F.monotonically_increasing_id()))
+    asked = ngram_counts(training, counts, frequent, parts).unionByName(blocks.mapInArrow(ask, _DEALT))
+    answers = written(asked.repartitionById(parts, F.col("part")).mapInArrow(_answers, "part int, block bigint, found binary"))
+    sums = sum((_unpacked(row.found, np.int64) for row in answers.where("block is null").toLocalIterator()), np.zeros(128, np.int64))
+    # different pairs for each occurrence, by the level of the first word's count
+    variety = np.where(sums[64:] > 0, sums[:64] / np.maximum(sums[64:], 1), 1.0)
 
     def score(batches):
-        own, keys, n, bits, by_class, share = shared.value
+        keys, n = frequent.value
         for batch in batches:
-            for found in words(batch.column("text"), SPACED_WORDS):
-                pair, tokens, at = _pairs(found, own)
-                distinct, back = np.unique(pair, return_inverse=True)
-                seen, followers = by_class[distinct // CLASSES].T
-                chance = np.minimum(quantised_counts(bits, distinct), seen) + np.maximum(followers, 1) * share[distinct % CLASSES]
-                place, there = _lookup(keys, tokens)
-                c = n[place] if len(n) else np.zeros(len(tokens), np.int64)
-                rare = pair % CLASSES == 0
-                model = np.log10(chance / (seen + np.maximum(followers, 1)))[back]
-                model[rare & there] += np.log10((c[rare & there] - DISCOUNT) / (rest + 1))
-                base = np.where(there, np.log10(c + 1), 0.0)
-                misses = np.flatnonzero(~there)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(found.first, len(found.counts)), pa.array(np.diff(at)),
-                     pa.array(np.add.reduceat(there.astype(np.int64), at[:-1])), pa.array(np.add.reduceat(base, at[:-1])),
-                     pa.array(np.add.reduceat(model, at[:-1])),
-                     list_array(signed(tokens[misses]), np.diff(np.searchsorted(misses, at)))],
-                    names=["id", "n_tokens", "n_known", "base", "model", "misses"])
-
-    scored = documents.select(F.col("id").cast("bigint").alias("id"), "text").transform(small_batches).mapInArrow(
-        score, "id bigint, n_tokens bigint, n_known bigint, base double, model double, misses array<bigint>")
-    scored = written(scored.withColumn("row", F.monotonically_increasing_id()))
-    seen = scored.select("row", F.explode("misses").alias("hash")).join(counts, "hash", "left").groupBy("row").agg(
-        F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_base"),
-        F.sum(F.coalesce(F.log10((F.col("n") - DISCOUNT) / (rest + 1)), F.lit(unseen))).alias("more_model"))
-    zero = lambda c: F.coalesce(c, F.lit(0))
-    return scored.drop("misses").join(seen, "row", "left").select(
-        "id", "n_tokens", (F.col("n_known") + zero("known")).alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("base") + zero("more_base") - F.col("n_tokens") * float(np.log10(total + types + 1))).alias("base_score"),
-        (F.col("model") + zero("more_model")).alias("score"))
+            for rows, parts_found in zip(batch.column("rows"), batch.column("answers").to_pylist(), strict=True):
+                texts, names = _block_names(rows.as_buffer(), keys, n)
+                found = np.concatenate([_unpacked(x["found"], np.int64) for x in parts_found])
+                for ids, at, c, rare, pairs, back in texts:
+                    c[c == 0] = found[np.searchsorted(names, rare)]
+                    before = _shifted(c, at)
+                    level = found[np.searchsorted(names, pairs)]
+                    pair = np.where(level > 0, 1.5 * 2.0 ** (level - 1) - 0.5, 0.0)[back]
+                    alone = (c + 1) / (total + types + 1)
+                    share = np.where(before > 0, np.minimum(pair / np.maximum(before, 1), 1), alone)
+                    weight = variety[(pairs & _LOW).astype(np.int64)][back]
+                    sums = lambda x: pa.array(np.add.reduceat(x, at[:-1]))
+                    yield pa.RecordBatch.from_arrays(
+                        [ids, pa.array(np.diff(at)), sums((c > 0).astype(np.int64)), pa.array(np.full(len(ids), total)),
+                         sums(np.log10(alone)), sums(np.log10((share + weight * alone) / (1 + weight)))],
+                        names=["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    answers = answers.where("block is not null").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "found"))).alias("answers"))
+    return blocks.join(answers, "block").select("rows", "answers").mapInArrow(
+        score, "id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

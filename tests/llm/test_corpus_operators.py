@@ -162,6 +162,13 @@ def test_scores_add_up_over_words_and_ends(rows, nothing):
     assert score_texts(nothing, rows).count() == 0
 
 
+def test_scores_know_pairs_of_rare_words(spark, rows):
+    rare = words(LONG)[40_000:40_030]
+    frame = spark.createDataFrame([(1, " ".join(rare)), (2, " ".join(rare[::-1]))], "id bigint, text string")
+    found = by_id(score_texts(frame, rows))
+    assert found[1].base_score == pytest.approx(found[2].base_score) and found[1].score > found[2].score + 20
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # a made-up exchange between three people
     turns = [(1, 0, "system", "be kind"), (1, 1, "ann", "hello"), (1, 2, "bo", None), (1, 3, None, "hm"), (2, 0, "system", "alone"), (None, 0, "ann", "lost")]
