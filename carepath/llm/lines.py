@@ -12,14 +12,14 @@ from .filters import key_filter, passes
 from .stages import small_batches, written
 from .text import _BASE, SPACED_WORDS, U64, Words, _powers, list_array, mix, signed, words
 
-#: Shorter lines are left alone.
+#: Shorter lines only count as repeated if they are equal.
 LEAST_WORDS = 6
 
 
 class _Lines:
-    """The lines of a slice of texts that have enough words, and hashes of any part of them."""
+    """The lines of a slice of texts that have ``least`` words, and hashes of any part of them."""
 
-    def __init__(self, found: Words, least: int):
+    def __init__(self, found: Words, least: int = 1):
         breaks = np.flatnonzero(found.data == 10)
         text = found.text_of
         number = np.searchsorted(breaks, found.starts) - np.searchsorted(breaks, found.offsets[text])
@@ -39,13 +39,15 @@ class _Lines:
     def whole(self) -> np.ndarray:
         return mix(self.part(self.starts, self.ends))
 
-    def halves(self) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of each line's beginning and end, of about half its words, and their count per line."""
-        a, b, n = self.starts, self.ends, self.ends - self.starts
+    def halves(self, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of each line's beginning and end, of about half its words, and their count per line: none under ``least`` words."""
+        enough = self.ends - self.starts >= least
+        a, b = self.starts[enough], self.ends[enough]
+        n = b - a
         sizes = np.stack(((n - 1) // 2, n // 2))
         heads = mix(self.part(np.stack((a, a)), a + sizes) ^ U64(1))
         tails = mix(self.part(b - sizes, np.stack((b, b))) ^ U64(2))
-        return np.concatenate((heads, tails)).T.ravel(), np.full(len(a), 4)
+        return np.concatenate((heads, tails)).T.ravel(), 4 * enough
 
     def variants(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the given lines: every hash with one word left out, that word's place, and the row."""
@@ -70,14 +72,15 @@ def repeated_lines(documents: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     gap; otherwise the shorter line must equal a variant of the longer one. So equal keys
     imply the distance, and each line only has to know the earliest of its keys' lines.
     Two lines within one word of each other also share a half that the edit leaves
-    alone. Only lines with a half that another line has too get variants.
+    alone. Only lines with a half that another line has too get variants. Lines of
+    under ``least`` words have neither; they are only grouped with their equals.
     """
 
     def index(batches):
         for batch in batches:
             for found in words(batch.column("text"), SPACED_WORDS):
-                lines = _Lines(found, least)
-                keys, counts = lines.halves()
+                lines = _Lines(found)
+                keys, counts = lines.halves(least)
                 yield pa.RecordBatch.from_arrays(
                     [_take(batch, found, lines.text), pa.array(lines.number), signed(lines.whole()), list_array(signed(keys), counts)],
                     names=["id", "line", "hash", "halves"])
@@ -93,7 +96,7 @@ def repeated_lines(documents: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
         for batch in batches:
             for found in words(batch.column("text"), SPACED_WORDS):
                 lines = _Lines(found, least)
-                keys, _ = lines.halves()
+                keys, _ = lines.halves(least)
                 rows = np.flatnonzero(passes(filter_bits.value, keys).reshape(-1, 4).any(axis=1))
                 whole = lines.whole()
                 _, once = np.unique(whole[rows], return_index=True)
@@ -123,7 +126,8 @@ def remove_repeated_lines(documents: DataFrame, least: int = LEAST_WORDS) -> Dat
     are parted by line feeds, and compare as sequences of words parted by white space,
     with A-Z as a-z. A line goes if an earlier one, in this text or one with a smaller
     id, is equal to it or differs by one word added, dropped or replaced, even if
-    that earlier line goes too. Lines of under ``least`` words stay.
+    that earlier line goes too. Lines of under ``least`` words have to be equal, as a
+    word makes much of their meaning. Lines without words stay.
     Returns ``id``, ``text``, ``n_lines`` and ``n_removed``; a null text stays null and
     has no lines.
     """

@@ -106,11 +106,17 @@ def test_lines_keep_the_earliest_of_those_a_word_apart(spark, nothing):
     texts = [a, f"start\n{a.upper()}\nend", a.replace("fox", "cat"), a + " all", "the quick brown", "the quick brown", None, "", a.replace("the quick", "one slow")]
     frame = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
     found = by_id(remove_repeated_lines(frame))
-    assert [found[i].text for i in range(9)] == [a, "start\nend", "", "", "the quick brown", "the quick brown", None, "", texts[8]]
-    assert [found[i].n_removed for i in range(5)] == [0, 1, 1, 1, 0] and found[6].n_lines == 0
+    assert [found[i].text for i in range(9)] == [a, "start\nend", "", "", "the quick brown", "", None, "", texts[8]]
+    assert [found[i].n_removed for i in range(6)] == [0, 1, 1, 1, 0, 1] and found[6].n_lines == 0
     assert remove_repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_go_if_they_are_equal(spark):
+    texts = ["All rights reserved.\n\nMenu", "first\n\nall  rights reserved.\nmenu", "All rights waived.\nMenu\nMenu"]
+    found = by_id(remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")))
+    assert [found[i].text for i in range(3)] == [texts[0], "first\n", "All rights waived."]
+
+
 def test_repeated_strings_match_a_search(rows, nothing):
     data = {i: (t or "").encode()[:20_000] for i, t in TEXTS.items()}
     places = defaultdict(list)
