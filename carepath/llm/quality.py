@@ -14,8 +14,10 @@ from .text import SPACED_WORDS, U64, _BYTE_VALUES, Words, _hash_ranges, grams, h
 
 SYMBOLS = b"#*$%&|<>"
 _CLASSES = 12
-#: Common words per language, entries of a task's word summary, and languages with a reference of their own.
-COMMON_WORDS, SUMMARY, LANGUAGES = 64, 1 << 16, 200
+#: Common words per language, entries of a task's word summary of a language, and of all its summaries before it passes them on.
+COMMON_WORDS, SUMMARY, HELD = 64, 1 << 16, 1 << 22
+#: Languages that a slice of texts is compared with at a time.
+TOGETHER = 200
 
 
 def _character_class(b: int) -> int:
@@ -44,12 +46,21 @@ def language_references(documents: DataFrame) -> list[tuple[str, np.ndarray, np.
     """For each language: its character classes' shares, its common words' hashes and their shares.
 
     All of ``documents`` (``text``, ``lang``) counts, but for rows without a language.
-    Only the most common words and the largest languages reach the driver, so the
-    result has a fixed size.
+    Only the most common words reach the driver, about a kilobyte for each language.
     """
 
     def count(batches):
         seen: dict[str, list] = {}
+
+        def summaries():
+            for lang, (classes, total, keys, n) in seen.items():
+                rows = [("class", np.arange(_CLASSES), classes), ("total", np.zeros(1, np.int64), np.array([total])), ("word", keys.view(np.int64), n)]
+                for kind, key, value in rows:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(key), pa.string()), pa.array([kind] * len(key), pa.string()), pa.array(key), pa.array(value)],
+                        names=["lang", "kind", "key", "n"])
+            seen.clear()
+
         for batch in batches:
             for lang in pc.unique(batch.column("lang")).to_pylist():
                 texts = batch.column("text").filter(pc.equal(batch.column("lang"), lang))
@@ -59,20 +70,16 @@ def language_references(documents: DataFrame) -> list[tuple[str, np.ndarray, np.
                     own[1] += len(found.hashes)
                     keys, n = np.unique(found.hashes, return_counts=True)
                     own[2:] = heaviest(np.concatenate((own[2], keys)), np.concatenate((own[3], n)), SUMMARY)
-        for lang, (classes, total, keys, n) in seen.items():
-            rows = [("class", np.arange(_CLASSES), classes), ("total", np.zeros(1, np.int64), np.array([total])), ("word", keys.view(np.int64), n)]
-            for kind, key, value in rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(key), pa.string()), pa.array([kind] * len(key), pa.string()), pa.array(key), pa.array(value)],
-                    names=["lang", "kind", "key", "n"])
+            if sum(len(own[2]) for own in seen.values()) > HELD:
+                yield from summaries()
+        yield from summaries()
 
     counted = documents.where("lang is not null and text is not null").select("lang", "text").transform(small_batches).mapInArrow(
         count, "lang string, kind string, key bigint, n bigint").groupBy("lang", "kind", "key").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "key")
     top = counted.withColumn("place", F.row_number().over(order)).where(F.col("place") <= COMMON_WORDS)
-    largest = counted.where("kind = 'total'").orderBy(F.desc("n"), "lang").limit(LANGUAGES)
     found: dict[str, dict[str, dict[int, int]]] = {}
-    for row in top.join(largest.select("lang"), "lang", "left_semi").collect():
+    for row in top.collect():
         found.setdefault(row.lang, {}).setdefault(row.kind, {})[row.key] = row.n
     out = []
     for lang, parts in sorted(found.items()):
@@ -138,17 +145,19 @@ def _distances(found: Words, classes: np.ndarray, references) -> tuple[np.ndarra
     n = len(found.counts)
     shares = classes[:, 1:] / np.maximum(classes[:, 1:].sum(axis=1, keepdims=True), 1)
     best = (np.full(n, np.inf), np.ones(n), np.ones(n))
-    common = np.unique(np.concatenate([r[2] for r in references]))
-    column = np.minimum(np.searchsorted(common, found.hashes), max(len(common) - 1, 0))
-    known = common[column] == found.hashes
-    counts = np.bincount(found.text_of[known] * len(common) + column[known], minlength=n * len(common)).reshape(n, -1)
-    for _, q, keys, freq in references:
-        own = counts[:, np.searchsorted(common, keys)] / np.maximum(found.counts[:, None], 1)
-        rest = np.clip(1 - own.sum(axis=1, keepdims=True), 0, 1)
-        by_class = divergence(shares, q)
-        by_word = divergence(np.hstack((own, rest)), np.append(freq, max(0.0, 1 - freq.sum())))
-        better = by_class + by_word < best[0]
-        best = tuple(np.where(better, new, old) for new, old in zip((by_class + by_word, by_class, by_word), best, strict=True))
+    for first in range(0, len(references), TOGETHER):
+        some = references[first : first + TOGETHER]
+        common = np.unique(np.concatenate([r[2] for r in some]))
+        column = np.minimum(np.searchsorted(common, found.hashes), max(len(common) - 1, 0))
+        known = common[column] == found.hashes
+        counts = np.bincount(found.text_of[known] * len(common) + column[known], minlength=n * len(common)).reshape(n, -1)
+        for _, q, keys, freq in some:
+            own = counts[:, np.searchsorted(common, keys)] / np.maximum(found.counts[:, None], 1)
+            rest = np.clip(1 - own.sum(axis=1, keepdims=True), 0, 1)
+            by_class = divergence(shares, q)
+            by_word = divergence(np.hstack((own, rest)), np.append(freq, max(0.0, 1 - freq.sum())))
+            better = by_class + by_word < best[0]
+            best = tuple(np.where(better, new, old) for new, old in zip((by_class + by_word, by_class, by_word), best, strict=True))
     return best[1], best[2]
 
 

@@ -145,6 +145,11 @@ def test_quality_counts_and_empty_inputs(rows, nothing):
     assert quality_report(rows.withColumn("lang", F.lit(None).cast("string"))).where("kept").count() > 0
 
 
+def test_quality_has_a_reference_for_every_language(spark):
+    texts = [(i, " ".join(f"w{i}x{k}" for k in range(60)), f"l{i:03}") for i in range(230)]
+    assert quality_report(spark.createDataFrame(texts, "id bigint, text string, lang string")).where("kept").count() == 230
+
+
 def test_languages_and_their_absence(spark, rows, nothing):
     training = spark.createDataFrame([("the cat and the dog went there", "en"), ("der Hund und die Katze gehen", "de"), (None, "fr")], "text string, lang string")
     frame = spark.createDataFrame([(1, "the dog"), (2, "die Katze und der Hund"), (3, "123 !"), (4, None)], "id bigint, text string")
