@@ -14,8 +14,8 @@ from pyspark.sql.window import Window
 from .stages import small_batches
 from .text import heaviest
 
-#: N-grams in a profile, entries of a task's summary, and languages that get a profile.
-PROFILE, SUMMARY, LANGUAGES = 400, 1 << 16, 200
+#: N-grams in a profile, entries of a task's summary of a language, and of all its summaries before it passes them on.
+PROFILE, SUMMARY, HELD = 400, 1 << 16, 1 << 22
 UNKNOWN = "und"
 _STRETCH = 1 << 18
 
@@ -42,11 +42,17 @@ def letter_grams(text: str) -> np.ndarray:
 def language_profiles(documents: DataFrame) -> dict[str, np.ndarray]:
     """The most frequent n-grams of each language, most frequent first, from rows of (``text``, ``lang``).
 
-    All texts with a language count. Only the profiles, of fixed size, reach the driver.
+    All texts with a language count. Only the profiles, each of fixed size, reach the driver.
     """
 
     def count(batches):
         seen: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+
+        def summaries():
+            for lang, (keys, n) in seen.items():
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), pa.array(keys), pa.array(n)], names=["lang", "gram", "n"])
+            seen.clear()
+
         for batch in batches:
             for lang in pc.unique(batch.column("lang")).to_pylist():
                 texts = batch.column("text").filter(pc.equal(batch.column("lang"), lang)).to_pylist()
@@ -54,16 +60,16 @@ def language_profiles(documents: DataFrame) -> dict[str, np.ndarray]:
                 if lang in seen:
                     keys, n = np.concatenate((seen[lang][0], keys)), np.concatenate((seen[lang][1], n))
                 seen[lang] = heaviest(keys, n, SUMMARY)
-        for lang, (keys, n) in seen.items():
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), pa.array(keys), pa.array(n)], names=["lang", "gram", "n"])
+            if sum(len(keys) for keys, _ in seen.values()) > HELD:
+                yield from summaries()
+        yield from summaries()
 
     counted = documents.where("lang is not null and text is not null").select("lang", "text").transform(small_batches).mapInArrow(
         count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = counted.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PROFILE)
-    largest = top.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES)
     found: dict[str, list] = {}
-    for row in top.join(largest.select("lang"), "lang", "left_semi").collect():
+    for row in top.collect():
         found.setdefault(row.lang, []).append((row.place, row.gram))
     return {lang: np.array([g for _, g in sorted(rows)]) for lang, rows in sorted(found.items())}
 
@@ -80,14 +86,13 @@ def identify_languages(documents: DataFrame, training: DataFrame) -> DataFrame:
     """
     profiles = language_profiles(training)
     names = list(profiles)
-    known = np.unique(np.concatenate([*profiles.values(), np.empty(0, np.int64)])).astype(np.int64)
-    places = np.full((len(names), len(known) + 1), -1, np.int64)
-    for i, grams in enumerate(profiles.values()):
-        places[i, np.searchsorted(known, grams)] = np.arange(len(grams))
-    shared = documents.sparkSession.sparkContext.broadcast((names, known, places))
+    joined = lambda parts: np.concatenate([np.empty(0, np.int64), *parts])
+    known, owners = joined(profiles.values()), joined(np.full(len(p), i) for i, p in enumerate(profiles.values()))
+    places, order = joined(np.arange(len(p)) for p in profiles.values()), np.argsort(known, kind="stable")
+    shared = documents.sparkSession.sparkContext.broadcast((names, known[order], owners[order], places[order]))
 
     def predict(batches):
-        names, known, places = shared.value
+        names, known, owners, places = shared.value
         for batch in batches:
             found = []
             for text in batch.column("text").to_pylist():
@@ -97,10 +102,12 @@ def identify_languages(documents: DataFrame, training: DataFrame) -> DataFrame:
                     continue
                 keys, n = np.unique(grams, return_counts=True)
                 keys = keys[np.argsort(-n, kind="stable")[:PROFILE]]
-                at = np.searchsorted(known, keys)
-                at[known[np.minimum(at, len(known) - 1)] != keys] = len(known)
-                place = places[:, at]
-                far = np.where(place < 0, PROFILE, np.abs(place - np.arange(len(keys)))).mean(axis=1)
+                first = np.searchsorted(known, keys)
+                n = np.searchsorted(known, keys, "right") - first
+                rank = np.repeat(np.arange(len(keys)), n)
+                at = np.arange(len(rank)) + np.repeat(first - np.cumsum(n) + n, n)
+                nearer = np.bincount(owners[at], weights=PROFILE - np.abs(places[at] - rank), minlength=len(names))
+                far = (PROFILE * len(keys) - nearer) / len(keys)
                 found.append((names[int(far.argmin())], float(1 - far.min() / PROFILE)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],

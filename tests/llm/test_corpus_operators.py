@@ -158,6 +158,11 @@ def test_languages_and_their_absence(spark, rows, nothing):
     assert {r.lang_pred for r in identify_languages(frame, nothing).collect()} == {"und"}
 
 
+def test_every_language_can_be_predicted(spark):
+    frame = spark.createDataFrame([(i, chr(0x4E00 + i) * 3, f"l{i:03}") for i in range(230)], "id bigint, text string, lang string")
+    assert {r.id: r.lang_pred for r in identify_languages(frame, frame).collect()} == {i: f"l{i:03}" for i in range(230)}
+
+
 def test_scores_add_up_over_words_and_ends(rows, nothing):
     import math
 
