@@ -222,6 +222,24 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     return encoded.select("id", "tokens").transform(small_batches).mapInArrow(run, "id bigint, tokens array<int>, text string")
 
 
+def encode_and_decode(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """``id``, ``tokens`` and ``text``, what the tokens decode to, for rows of (``id``, ``text``).
+
+    The same as ``decode`` of ``encode``, in one step, so that a worker holds the
+    vocabulary once.
+    """
+    shared = vocabulary_file(documents.sparkSession, vocabulary)
+
+    def run(batches):
+        own = encoder(shared.value)
+        for batch in batches:
+            for part in runs(batch, "text"):
+                tokens = own.encode(part.column("text").to_pylist())
+                yield pa.RecordBatch.from_arrays([part.column("id"), tokens, own.decode(tokens)], names=["id", "tokens", "text"])
+
+    return documents.select(F.col("id").cast("bigint").alias("id"), "text").transform(small_batches).mapInArrow(run, "id bigint, tokens array<int>, text string")
+
+
 def round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode every row of the table ``documents``, as digests of ids and text.
 
@@ -229,7 +247,7 @@ def round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None)
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     documents = spark.read.parquet(f"{folder}/documents.parquet").select(F.col("doc_id").alias("id"), "text")
-    both = decode(encode(documents, vocabulary), vocabulary)
+    both = encode_and_decode(documents, vocabulary)
     return both.select(
         F.col("id").alias("doc_id"), F.size("tokens").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("tokens").cast("array<string>")), 256).alias("ids_sha256"),

@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SYSTEM = "system"
 
 
+def plain(text: str) -> Column:
+    """The text with a backslash in each ``<|``, so that no part of it reads as a marker.
+
+    Where it has backslashes there already, they become one more, so the text can be recovered.
+    """
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
+
+
+def one_line(name: str) -> Column:
+    """The name as it stands inside a marker: on one line, with a backslash before each ``|`` and backslash."""
+    return F.regexp_replace(F.regexp_replace(name, r"([|\\])", r"\\$1"), r"[\r\n]", " ")
+
+
 def perspectives(turns: DataFrame) -> DataFrame:
     """Each conversation once per participant, with that speaker as the assistant.
 
@@ -18,7 +31,7 @@ def perspectives(turns: DataFrame) -> DataFrame:
     ``segment`` (the turn as rendered) and ``train_from`` and ``train_to``, the
     characters of the segment to learn from. Only the assistant's words and end mark are
     learned; the two are equal elsewhere. A dialogue is its segments in order of
-    ``turn``.
+    ``turn``. Markers inside texts and names are escaped, so nobody can write another's turn.
 
     A turn without a speaker is shown as an unnamed user; a null text is empty. Repeated
     turns are rendered each time; turns without a conversation are left out, and so is
@@ -30,8 +43,8 @@ def perspectives(turns: DataFrame) -> DataFrame:
     role = F.when(F.col("speaker") == SYSTEM, SYSTEM).when(F.col("speaker") == F.col("assistant"), "assistant").otherwise("user")
     rows = turns.join(people, "conversation").withColumn("role", role)
     rows = rows.withColumn("name", F.when(F.col("role") == "user", F.col("speaker")))
-    head = F.concat(F.lit("<|"), "role", F.coalesce(F.concat(F.lit(" name="), "name"), F.lit("")), F.lit("|>\n"))
-    segment = F.concat(head, "text", F.lit("<|end|>\n"))
+    head = F.concat(F.lit("<|"), "role", F.coalesce(F.concat(F.lit(" name="), one_line("name")), F.lit("")), F.lit("|>\n"))
+    segment = F.concat(head, plain("text"), F.lit("<|end|>\n"))
     learned = F.when(F.col("role") == "assistant", F.length(segment) - 1).otherwise(F.length(head))
     return rows.select(
         "conversation", "assistant", "turn", "role", "name", segment.alias("segment"),

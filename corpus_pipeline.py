@@ -1,8 +1,8 @@
 """Prepare a text corpus for training: filter, deduplicate, decontaminate, encode.
 
 Each stage takes ``(spark, docs, sf_dir)``. ``docs`` has the columns of the table
-``documents``, of which ``doc_id`` and ``text`` are used and any others are carried
-along; ``sf_dir`` is the folder with the source tables. All stages but the last return
+``documents``, of which ``doc_id``, ``text`` and, for the quality rules, ``lang`` are used
+and any others are carried along; ``sf_dir`` is the folder with the source tables. All stages but the last return
 the same columns. Stages keep rows with a null id, and an empty table stays empty.
 """
 
@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.llm.bpe import decode, encode
+from carepath.llm.bpe import encode_and_decode
 from carepath.llm.contamination import contamination
 from carepath.llm.lines import repeated_lines, without_lines
 from carepath.llm.near_duplicates import near_duplicate_groups
@@ -70,7 +70,7 @@ def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     The vocabulary is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return decode(encode(_texts(docs), vocabulary), vocabulary).select(
+    return encode_and_decode(_texts(docs), vocabulary).select(
         F.col("id").alias("doc_id"), "text", "tokens", F.size("tokens").cast("bigint").alias("n_tokens"))
 
 
