@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
 import sys
 
-from carepath.config import AS_OF_CONF_KEY, WorklistConfig
+from carepath.config import AS_OF_CONF_KEY, WorklistConfig, default_run_date
 from carepath.session import build_session
 
 
@@ -40,10 +41,8 @@ def main(argv: list[str] | None = None) -> int:
         if unknown := set(settings) - set(WorklistConfig.__dataclass_fields__):
             parser.error(f"unknown settings: {', '.join(sorted(unknown))}")
 
-    import datetime as dt
-
     spark = build_session(args.master)
-    as_of = dt.date.fromisoformat(args.as_of) if args.as_of else dt.date.today()
+    as_of = dt.date.fromisoformat(args.as_of) if args.as_of else default_run_date()
     spark.conf.set(AS_OF_CONF_KEY, as_of.isoformat())
     cfg = WorklistConfig.from_session(spark, **{"as_of": as_of, **settings})
 

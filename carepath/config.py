@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import os
 
 # Scheduling-status names that take a referral off the worklist.  Names are
 # compared ignoring case and trailing blanks.
@@ -56,11 +57,16 @@ OPTIONAL_EXCLUDED_ORDER_TYPE_NAMES: tuple[str, ...] = (
     "Cardiac Services",
 )
 
-# Run date used by the bundled jobs when neither the caller nor the Spark
-# session (``carepath.asOf``) names one.  Production runs pass their own.
-DEFAULT_AS_OF = dt.date(2025, 6, 30)
-
+# Names of the session setting and of the environment variable that fix the run
+# date, for reruns of an earlier day and for tests.
 AS_OF_CONF_KEY = "carepath.asOf"
+AS_OF_VARIABLE = "CAREPATH_AS_OF"
+
+
+def default_run_date() -> dt.date:
+    """Today, unless the environment variable ``CAREPATH_AS_OF`` names another day."""
+    named = os.environ.get(AS_OF_VARIABLE, "").strip()
+    return dt.date.fromisoformat(named) if named else dt.date.today()
 
 
 @dataclasses.dataclass(frozen=True)
@@ -71,7 +77,7 @@ class WorklistConfig:
     use the same day, so a run that straddles midnight stays consistent.
     """
 
-    as_of: dt.date = DEFAULT_AS_OF
+    as_of: dt.date = dataclasses.field(default_factory=default_run_date)
     referral_lookback_days: int = 365
     coverage_lookback_days: int = 365
     deceased_code: int = 2

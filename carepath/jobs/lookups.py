@@ -119,7 +119,7 @@ FROM referral r LEFT JOIN referral_cvg c ON c.referral_id = r.referral_id AND c.
 def order_primary_dx(spark: SparkSession, folder: str) -> DataFrame:
     """Every order fanned out to its encounter's primary diagnoses (no deduplication)."""
     src, _ = job_inputs(spark, folder)
-    dx = primary_diagnoses(src).select(
+    dx = primary_diagnoses(src).join(src.table("pat_enc").select("pat_enc_csn_id"), "pat_enc_csn_id").select(
         F.col("pat_enc_csn_id").alias("__dx_csn"), F.col("line").alias("dx_line"), "dx_id"
     )
     orders = src.table("order_proc").select("order_proc_id", "pat_enc_csn_id")
@@ -143,7 +143,7 @@ def dx_code_fallback(spark: SparkSession, folder: str) -> DataFrame:
     (an empty string is kept), with the diagnosis name, from the diagnosis
     master.  Without a diagnosis master table both are NULL."""
     src, _ = job_inputs(spark, folder)
-    dx = primary_diagnoses(src).select("pat_enc_csn_id", "line", "dx_id")
+    dx = primary_diagnoses(src).join(src.table("pat_enc").select("pat_enc_csn_id"), "pat_enc_csn_id").select("pat_enc_csn_id", "line", "dx_id")
     edg = src.table("clarity_edg").select(
         F.col("dx_id").alias("__edg_dx"),
         F.coalesce("current_icd10_list", "current_icd9_list").alias("dx_code"),

@@ -23,6 +23,7 @@ def _texts(values, lower: bool = False) -> str:
     return "(" + ", ".join("'" + v.replace("'", "''") + "'" for v in items) + ")"
 
 
+AS_OF_DAY = _DEFAULT.as_of
 AS_OF = f"DATE '{_DEFAULT.as_of.isoformat()}'"
 AS_OF_TS = f"TIMESTAMP '{_DEFAULT.as_of.isoformat()} 00:00:00'"
 REFERRAL_START_TS = f"TIMESTAMP '{_DEFAULT.referral_window_start.isoformat()} 00:00:00'"

@@ -155,6 +155,25 @@ def number_within(
     )
 
 
+def dense_rank_within(df: DataFrame, keys: Sequence[str], order: str, out: str = "rank") -> DataFrame:
+    """Adds ``out``: the rank of ``order`` among the group's different values (ascending,
+    NULL first); equal values share a rank and ranks have no gaps.
+
+    Only the different values are numbered, by ``number_within``, so neither a hot group
+    nor a much repeated value ends up in one task.
+    """
+    keys = list(keys)
+    values = df.select(*keys, order).distinct()
+    ranks = number_within(values, keys, [order], rn=out)
+    names = {c: f"__rank_{c}" for c in [*keys, order]}
+    ranks = ranks.withColumnsRenamed(names)
+    same = [df[c].eqNullSafe(ranks[name]) for c, name in names.items()]
+    condition = same[0]
+    for c in same[1:]:
+        condition = condition & c
+    return df.join(ranks, condition).drop(*names.values())
+
+
 def covered_points(
     points: DataFrame,
     intervals: DataFrame,

@@ -74,9 +74,10 @@ def encounters(src: Sources, patient_class: bool = True) -> DataFrame:
 
 def with_encounter(src: Sources, orders: DataFrame, patient_class: bool = True) -> DataFrame:
     """Left-joins each order's encounter; encounter ids are unique, so one
-    row per order, with NULL encounter columns when there is none."""
+    row per order, with NULL encounter columns when there is none.
+    ``found_csn`` is the encounter's id, where it exists."""
     enc = encounters(src, patient_class)
-    return orders.join(enc, orders["pat_enc_csn_id"] == enc["__enc_csn"], "left").drop("__enc_csn")
+    return orders.join(enc, orders["pat_enc_csn_id"] == enc["__enc_csn"], "left").withColumnRenamed("__enc_csn", "found_csn")
 
 
 def _order_details(src: Sources, orders: DataFrame, cfg: WorklistConfig) -> DataFrame:
@@ -129,7 +130,7 @@ def _order_details(src: Sources, orders: DataFrame, cfg: WorklistConfig) -> Data
 
 def order_info(
     src: Sources, cfg: WorklistConfig, detail: bool = False, statuses: bool = True,
-    links: DataFrame | None = None,
+    links: DataFrame | None = None, found_csn: bool = False,
 ) -> DataFrame:
     """In-scope, unexpired orders with procedure, encounter and decoded fields;
     one row per kept order.
@@ -137,7 +138,8 @@ def order_info(
     ``statuses=False`` leaves ``order_status`` and ``patient_class`` NULL
     for callers that do not output them, saving their lookups.  With
     ``links`` only orders whose id is among its ``order_id`` are kept, before
-    encounters and details are joined.
+    encounters and details are joined.  ``found_csn`` adds the encounter's id
+    where the encounter exists.
     """
     orders = filtered_orders(src, cfg)
     if links is not None:
@@ -155,6 +157,8 @@ def order_info(
         F.col("standing_exp_date"), F.col("order_type"), F.col("order_status"),
         F.col("hsp_account_id"), F.col("encounter_contact_date"), F.col("patient_class"),
     ]
+    if found_csn:
+        columns.append(F.col("found_csn"))
     if detail:
         orders = _order_details(src, orders, cfg)
         columns += [F.col(c) for c in ORDER_DETAIL_COLUMNS]
@@ -162,31 +166,29 @@ def order_info(
 
 
 def primary_diagnoses(src: Sources) -> DataFrame:
-    """Diagnosis rows flagged primary whose encounter exists, with the
-    encounter's referral."""
-    dx = keep_flag(src.table("pat_enc_dx"), "primary_dx_yn", "Y")
-    enc = src.table("pat_enc").select("pat_enc_csn_id", "referral_id")
-    return dx.join(enc, "pat_enc_csn_id", "inner")
+    """Diagnosis rows flagged primary, whether or not their encounter exists."""
+    return keep_flag(src.table("pat_enc_dx"), "primary_dx_yn", "Y").select("pat_enc_csn_id", "line", "dx_id")
+
+
+def with_diagnosis_names(src: Sources, rows: DataFrame, prefix: str = "") -> DataFrame:
+    """Adds ``dx_code`` (the ICD-10 list, else the ICD-9 list; an empty string is
+    kept) and ``dx_name`` of each row's ``dx_id``; all three names carry ``prefix``."""
+    return optional_enrich(
+        src, rows, "clarity_edg", f"{prefix}dx_id", "dx_id", {f"{prefix}dx_code": "dx_code", f"{prefix}dx_name": "dx_name"},
+        prepare=lambda edg: edg.withColumn("dx_code", F.coalesce("current_icd10_list", "current_icd9_list")),
+    )
 
 
 def encounter_dx(src: Sources, orders: DataFrame | None, detail: bool = False) -> DataFrame:
     """Primary diagnoses of the encounters that carry ``orders`` (of every
-    encounter when ``orders`` is None).
-
-    With ``detail`` the diagnosis code (the ICD-10 list, else the ICD-9
-    list; an empty string is kept) and name come from the diagnosis master.
-    """
+    encounter when ``orders`` is None), with their names when ``detail``."""
     dx = primary_diagnoses(src)
     if orders is not None:
         dx = semi_join(dx, orders, "pat_enc_csn_id", "order_csn")
+    dx = dx.join(src.table("pat_enc").select("pat_enc_csn_id", "referral_id"), "pat_enc_csn_id", "inner")
     columns = ["pat_enc_csn_id", "referral_id", "dx_id"]
     if detail:
-        dx = optional_enrich(
-            src, dx, "clarity_edg", "dx_id", "dx_id", {"dx_code": "dx_code", "dx_name": "dx_name"},
-            prepare=lambda edg: edg.withColumn(
-                "dx_code", F.coalesce("current_icd10_list", "current_icd9_list")
-            ),
-        )
+        dx = with_diagnosis_names(src, dx)
         columns += ["dx_code", "dx_name"]
     return dx.select(*columns)
 

@@ -132,13 +132,12 @@ def referral_info(src: Sources, cfg: WorklistConfig, detail: bool = False, cover
     """
     ref = recent_referrals(src, cfg)
     pat = living_patients(src, cfg)
-    pat_cols = ["pat_id", "pat_mrn_id", "pat_first_name", "pat_last_name", "birth_date",
-                "pat_living_stat_c", "send_sms_yn"]
     if detail:
-        ref = _referral_details(src, ref)
-        pat = _patient_details(src, pat)
-        pat_cols += [c for c in PATIENT_DETAIL_COLUMNS if c not in pat_cols]
-    rows = ref.join(pat.select(*pat_cols), "pat_id", "inner")
+        # Only patients with a recent referral look up their details.
+        rows = _patient_details(src, _referral_details(src, ref.join(pat, "pat_id", "inner")))
+    else:
+        rows = ref.join(pat.select("pat_id", "pat_mrn_id", "pat_first_name", "pat_last_name", "birth_date",
+                                   "pat_living_stat_c", "send_sms_yn"), "pat_id", "inner")
     bridge = src.table("referral_order_id").select("referral_id", "order_id")
     rows = rows.join(bridge, "referral_id", "inner")
     if coverage:

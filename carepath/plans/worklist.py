@@ -24,7 +24,16 @@ from pyspark.sql import functions as F
 from carepath.config import WorklistConfig
 from carepath.functions.dates import calendar_day, days_from
 from carepath.operators.joins import attach_span, drop_fully_scheduled, keep_unscheduled, semi_join
-from carepath.plans.orders import encounter_dx, filtered_orders, latest_cpt, order_info, procedure_cpt, with_encounter
+from carepath.plans.orders import (
+    encounter_dx,
+    filtered_orders,
+    latest_cpt,
+    order_info,
+    primary_diagnoses,
+    procedure_cpt,
+    with_diagnosis_names,
+    with_encounter,
+)
 from carepath.plans.referrals import (
     all_appointments,
     coverage_info,
@@ -46,6 +55,9 @@ class WorklistStages:
     coverage: DataFrame
     # True when ``coverage`` numbers every span; False when it holds only rank 1.
     coverage_fully_ranked: bool = True
+    # Where to look up the diagnoses' names once they have met the rows; None when
+    # ``diagnoses`` has its names or none are needed.
+    names_from: Sources | None = None
 
 
 def build_stages(
@@ -76,10 +88,11 @@ def build_stages(
     if stage is None:
         links = semi_join(src.table("referral_order_id"), recent_referrals(src, cfg), "referral_id", "referral_id")
     # The lean worklist outputs neither order status nor patient class.
-    orders = keep("order_info", order_info(src, cfg, detail, statuses=detail or narrow, links=links))
+    orders = keep("order_info", order_info(src, cfg, detail, statuses=detail or narrow, links=links, found_csn=not narrow))
     if not narrow:
         appointments = all_appointments(src)
-        diagnoses = encounter_dx(src, None, detail)
+        # The orders know whether their encounter exists, so it is not read again here.
+        diagnoses = primary_diagnoses(src)
         cpt = latest_cpt(src.table("clarity_eap_ot"))
         spans_of = None
     else:
@@ -101,7 +114,7 @@ def build_stages(
     else:
         coverage = rank1_spans(src, cfg, spans_of, detail)
     coverage = keep("coverage_info", coverage)
-    return WorklistStages(referrals, orders, appointments, diagnoses, cpt, coverage, rank_all_spans)
+    return WorklistStages(referrals, orders, appointments, diagnoses, cpt, coverage, rank_all_spans, src if detail and not narrow else None)
 
 
 def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
@@ -118,7 +131,10 @@ def assemble(stages: WorklistStages, cfg: WorklistConfig) -> DataFrame:
     rows = keep_unscheduled(rows, a, "r_referral_id", "a_contact_date")
     rows = rows.withColumn("a_referral_id", F.col("r_referral_id"))
     d = _prefixed(stages.diagnoses, "d_")
-    rows = rows.join(d, rows["o_order_csn"] == d["d_pat_enc_csn_id"], "left")
+    encounter = "o_found_csn" if "o_found_csn" in rows.columns else "o_order_csn"
+    rows = rows.join(d, rows[encounter] == d["d_pat_enc_csn_id"], "left")
+    if stages.names_from is not None:
+        rows = with_diagnosis_names(stages.names_from, rows, "d_")
     c = _prefixed(stages.cpt, "c_")
     rows = rows.join(c, rows["o_proc_id"] == c["c_proc_id"], "left")
     spans = stages.coverage
@@ -184,19 +200,24 @@ PAIR_COLUMNS = ("patient_id", "account_number", "referral_id", "order_id", "orde
 
 
 def referral_order_rows(
-    src: Sources, cfg: WorklistConfig, extra: tuple[str, ...] = (), order_extra: tuple[str, ...] = ()
+    src: Sources, cfg: WorklistConfig, extra: tuple[str, ...] = (), order_extra: tuple[str, ...] = (),
+    account: bool = True,
 ) -> DataFrame:
     """Recent referrals joined to their in-scope orders, with the pair columns
     and any ``extra`` referral_info and ``order_extra`` order_proc columns.
 
     Referrals meet their orders first, so only those orders look up encounters.
+    ``account=False`` leaves ``account_number`` NULL and looks up none.
     """
     r = referral_info(src, cfg, coverage=False).select("referral_id", "order_id", "pat_id", *extra)
     o = filtered_orders(src, cfg, type_name=False).select(
         "order_proc_id", "pat_enc_csn_id", calendar_day("ordering_date").alias("order_date"), *order_extra
     )
     rows = r.join(o, r["order_id"] == o["order_proc_id"], "inner")
-    rows = with_encounter(src, rows, patient_class=False)
+    if account:
+        rows = with_encounter(src, rows, patient_class=False)
+    else:
+        rows = rows.withColumn("hsp_account_id", F.lit(None).cast("bigint"))
     return rows.select(
         F.col("pat_id").alias("patient_id"),
         F.col("hsp_account_id").alias("account_number"),

@@ -112,6 +112,10 @@ class Sources:
             },
         )
 
+    def with_tables(self, tables: Mapping[str, DataFrame]) -> "Sources":
+        """The same sources with some tables replaced."""
+        return Sources(self.spark, self.folder, {**self._given, **tables}, self.catalog, self.jdbc)
+
     def _from_jdbc(self, name: str) -> DataFrame | None:
         opts = self.jdbc
         qualified = f"{opts['schema']}.{name}" if opts["schema"] else name

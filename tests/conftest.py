@@ -3,6 +3,9 @@ import tempfile
 
 import pytest
 
+# The test tables end soon after this day; it must be known before jobs render their SQL.
+os.environ["CAREPATH_AS_OF"] = "2025-06-30"
+
 from carepath.session import build_session
 
 

@@ -2,11 +2,11 @@
 
 import pytest
 
-from carepath.jobs import datasets, filters, lookups, reports, worklist
+from carepath.jobs import datasets, filters, lookups, reports, reviews, worklist
 from tests.helpers import assert_same_rows, duck_for
 
 JOBS = []
-for module in (filters, lookups, datasets, worklist, reports):
+for module in (filters, lookups, datasets, worklist, reports, reviews):
     for attr in sorted(dir(module)):
         if attr.endswith("_SQL") and not attr.startswith("_"):
             job = getattr(module, attr[:-4].lower(), None)
