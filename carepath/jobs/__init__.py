@@ -14,7 +14,7 @@ def named_jobs() -> dict:
     import inspect
 
     jobs = {}
-    for module_name in ("filters", "lookups", "datasets", "worklist", "reports", "reviews", "stream"):
+    for module_name in ("filters", "lookups", "datasets", "worklist", "reports", "reviews", "stored", "stream"):
         module = importlib.import_module(f"carepath.jobs.{module_name}")
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:

@@ -29,5 +29,5 @@ def unscheduled_referral_pairs_stream(spark: SparkSession, folder: str) -> DataF
         file_glob="f_sched_appt.parquet",
     )
     stream.wait()
-    return spark.read.parquet(stream.table)
+    return stream.table.read()
 

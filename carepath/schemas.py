@@ -142,6 +142,8 @@ MERGED_TABLES: dict[str, tuple[str, dict[str, str]]] = {
 
 # Code tables that may come in ``master_details`` instead of ``zc_codes``.
 MERGED_CODE_SETS = ("zc_pat_race", "zc_appt_req_status", "zc_loc_rpt_grp_6", "zc_loc_rpt_grp_7")
+# The columns that hold those code tables and the codes behind them.
+MERGED_CODE_COLUMNS = {"master_details": {"name": T.StringType()}}
 
 ALL_TABLES: dict[str, T.StructType] = {**CORE_TABLES, **OPTIONAL_TABLES}
 
@@ -151,3 +153,17 @@ def schema_of(table: str) -> T.StructType:
         return ALL_TABLES[table]
     except KeyError:
         raise KeyError(f"no declared schema for table {table!r}") from None
+
+
+def declared_schema(file: str) -> T.StructType:
+    """The schema of a table's files; merged files have the columns of all their tables."""
+    if file in ALL_TABLES:
+        return schema_of(file)
+    fields = {"source": T.StringType()}
+    for table, (merged, stored) in MERGED_TABLES.items():
+        if merged == file:
+            fields |= {stored.get(f.name, f.name): f.dataType for f in schema_of(table).fields}
+    for merged, columns in MERGED_CODE_COLUMNS.items():
+        if merged == file:
+            fields |= columns
+    return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])

@@ -12,10 +12,12 @@ the only state is, per referral, "has it any undated appointment?":
   without losing or double counting files;
 * after every micro-batch, ``foreachBatch`` receives the referrals that
   are fully scheduled, anti-joins the static pairs with them and
-  overwrites the published table with the current pair set.  A replayed batch rewrites
-  the same result;
-* every start first publishes the pairs that follow from the saved state, so a
-  new run date or changed referrals show even when no appointment arrives.
+  publishes the current pair set as a new version, so readers never see part of one.
+  A replayed batch publishes the same result;
+* a restart first publishes the pairs that follow from the saved state, so a
+  new run date or changed referrals show even when no appointment arrives.  The very
+  first start does so only when no appointment file waits, so that it never shows
+  referrals whose appointments are still to be read.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from carepath.config import WorklistConfig
 from carepath.plans.worklist import referral_order_rows
 from carepath.schemas import schema_of
 from carepath.sources.tables import Sources
+from carepath.sources.versions import VersionedTable
 
 
 def appointment_stream(
@@ -63,12 +66,15 @@ def current_pairs(base_pairs: DataFrame, scheduled: DataFrame) -> DataFrame:
     return base_pairs.join(keys, base_pairs["referral_id"] == keys["__rid"], "left_anti")
 
 
+def _any_file(spark: SparkSession, pattern: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path))
+
+
 def saved_schedule_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """What ``referral_schedule_state`` had reached when the stream last stopped;
     no rows before its first batch."""
-    commits = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/commits")
-    files = commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(commits) or not any(f.getPath().getName().isdigit() for f in files.listStatus(commits)):
+    if not _any_file(spark, f"{checkpoint.rstrip('/')}/commits/[0-9]*"):
         return spark.createDataFrame([], "referral_id bigint, any_undated boolean")
     saved = spark.read.format("statestore").load(checkpoint)
     return saved.select("key.*", "value.*").toDF("referral_id", "any_undated")
@@ -77,7 +83,7 @@ def saved_schedule_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 @dataclasses.dataclass
 class PairStream:
     query: StreamingQuery
-    table: str
+    table: VersionedTable
     base_pairs: DataFrame
 
     def wait(self) -> None:
@@ -103,7 +109,8 @@ def start_pair_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> PairStream:
-    """Starts the stream; ``table`` receives the current pair set now and after each batch."""
+    """Starts the stream; the folder ``table`` receives the current pair set after each batch.
+    Readers use ``VersionedTable(spark, table).read()``."""
     cfg = cfg or WorklistConfig.from_session(spark)
     src = Sources.from_folder(spark, folder)
     base = referral_order_rows(src, cfg).distinct().persist(StorageLevel.MEMORY_AND_DISK)
@@ -113,14 +120,19 @@ def start_pair_stream(
         referral_schedule_state(appointment_stream(spark, appointments_path, file_glob, max_files_per_trigger))
     )
 
+    published = VersionedTable(spark, table)
+
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        current_pairs(base, batch).write.mode("overwrite").parquet(table)
+        # Readers that opened one of the last few pair sets can finish.
+        published.publish(current_pairs(base, batch), "pairs", keep_replaced=3)
 
-    publish(fully_scheduled(saved_schedule_state(spark, checkpoint)), -1)
+    restarted = _any_file(spark, f"{checkpoint.rstrip('/')}/commits/[0-9]*")
+    if restarted or not _any_file(spark, f"{appointments_path.rstrip('/')}/{file_glob or '[!._]*'}"):
+        publish(fully_scheduled(saved_schedule_state(spark, checkpoint)), -1)
     writer = (
         scheduled.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return PairStream(writer.start(), table, base)
+    return PairStream(writer.start(), published, base)

@@ -15,7 +15,7 @@ from carepath.sources.validate import require_valid_sources, validate_sources
 
 def test_given_tables_all_validate(spark, data_root):
     rows = {r.table_name: r for r in source_schema_validation(spark, f"{data_root}/sf0.001").collect()}
-    assert set(rows) == set(CORE_TABLES)
+    assert set(rows) == {*CORE_TABLES, "master_details", "person_details", "coverage_details", "order_details"}
     assert all(r.ok and not r.missing and not r.mismatched for r in rows.values())
     assert rows["zc_codes"].rows > 0
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carepath.config import WorklistConfig
 from carepath.plans.worklist import unscheduled_referral_pairs
 from carepath.sources.tables import Sources
+from carepath.sources.versions import VersionedTable
 from carepath.streaming.pairs import start_pair_stream
 from tests.helpers import rows_of
 
@@ -39,14 +40,14 @@ def test_stream_matches_batch_and_survives_restart(spark, data_root, scratch):
     stream = start_pair_stream(spark, folder, incoming, pairs_table, checkpoint, max_files_per_trigger=1)
     stream.wait()
     seen = spark.read.parquet(incoming)
-    assert rows_of(spark.read.parquet(pairs_table)) == _batch_pairs(spark, folder, seen)
+    assert rows_of(VersionedTable(spark, pairs_table).read()) == _batch_pairs(spark, folder, seen)
 
     for i, idx in enumerate(parts[2:], start=2):
         pq.write_table(table.take(idx), f"{incoming}/part-{i}.parquet")
     stream = start_pair_stream(spark, folder, incoming, pairs_table, checkpoint, max_files_per_trigger=2)
     stream.wait()
     full = spark.read.parquet(f"{folder}/f_sched_appt.parquet")
-    assert rows_of(spark.read.parquet(pairs_table)) == _batch_pairs(spark, folder, full)
+    assert rows_of(VersionedTable(spark, pairs_table).read()) == _batch_pairs(spark, folder, full)
 
 
 def test_pair_leaves_and_returns(spark, data_root, scratch):
@@ -64,11 +65,11 @@ def test_pair_leaves_and_returns(spark, data_root, scratch):
     dated.write.parquet(f"{incoming}/b")
     pairs_table, checkpoint = f"{scratch}/pairs", f"{scratch}/checkpoint"
     start_pair_stream(spark, folder, f"{incoming}/*", pairs_table, checkpoint).wait()
-    current = spark.read.parquet(pairs_table)
+    current = VersionedTable(spark, pairs_table).read()
     assert current.filter(F.col("referral_id") == target).count() == 0
     undated.write.parquet(f"{incoming}/c")
     start_pair_stream(spark, folder, f"{incoming}/*", pairs_table, checkpoint).wait()
-    current = spark.read.parquet(pairs_table)
+    current = VersionedTable(spark, pairs_table).read()
     assert current.filter(F.col("referral_id") == target).count() > 0
 
 
@@ -78,11 +79,27 @@ def test_start_publishes_without_new_appointments(spark, data_root, scratch):
     incoming, pairs_table, checkpoint = f"{scratch}/incoming", f"{scratch}/pairs", f"{scratch}/checkpoint"
     appts.limit(0).write.parquet(incoming)
     start_pair_stream(spark, folder, incoming, pairs_table, checkpoint).wait()
-    assert rows_of(spark.read.parquet(pairs_table)) == _batch_pairs(spark, folder, appts.limit(0))
+    assert rows_of(VersionedTable(spark, pairs_table).read()) == _batch_pairs(spark, folder, appts.limit(0))
 
     appts.write.mode("append").parquet(incoming)
     start_pair_stream(spark, folder, incoming, pairs_table, checkpoint).wait()
     later = WorklistConfig(as_of=dt.date(2025, 9, 30))
     start_pair_stream(spark, folder, incoming, pairs_table, checkpoint, later).wait()
     want = rows_of(unscheduled_referral_pairs(Sources.from_folder(spark, folder), later))
-    assert want and rows_of(spark.read.parquet(pairs_table)) == want
+    assert want and rows_of(VersionedTable(spark, pairs_table).read()) == want
+
+
+def test_first_start_shows_no_pairs_of_appointments_still_to_be_read(spark, data_root, scratch):
+    from unittest import mock
+
+    folder = f"{data_root}/sf0.001"
+    shown = []
+    publish = VersionedTable.publish
+
+    def watched(self, rows, *args, **kwargs):
+        publish(self, rows, *args, **kwargs)
+        shown.append(rows_of(self.read()))
+
+    with mock.patch.object(VersionedTable, "publish", watched):
+        start_pair_stream(spark, folder, folder, f"{scratch}/pairs", f"{scratch}/checkpoint", file_glob="f_sched_appt.parquet").wait()
+    assert shown and all(rows == _batch_pairs(spark, folder, spark.read.parquet(f"{folder}/f_sched_appt.parquet")) for rows in shown)
