@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .stages import small_batches
+from .stages import release_memory, small_batches
 
 #: How byte-level vocabularies of this family split a text before merging.
 SPLIT = r" ?{letter}+| ?{number}+|'(?:[stmd]|re|ve|ll)| ?[^{space}{letters}{numbers}]+|[{space}]+(?![^{space}])|[{space}]+"
@@ -29,7 +29,7 @@ _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 _LATIN_PIECES = re.compile(SPLIT.format(letter=f"[{_LETTERS}]", letters=_LETTERS, number="[0-9]", numbers="0-9", space=r"\t-\r ")).findall
 _BEYOND_LATIN = re.compile(f"[^\0-\x7f{_LETTERS}]").search
 #: Pieces whose ids a worker remembers; beyond it, the worker starts anew.
-CACHED_PIECES = 200_000
+CACHED_PIECES = 100_000
 BATCH_BYTES = 1 << 20
 
 
@@ -231,6 +231,7 @@ def encode_and_decode(documents: DataFrame, vocabulary: str) -> DataFrame:
     shared = vocabulary_file(documents.sparkSession, vocabulary)
 
     def run(batches):
+        release_memory()
         own = encoder(shared.value)
         for batch in batches:
             for part in runs(batch, "text"):

@@ -245,7 +245,9 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     The model takes each word from the one before it. Every pair of words in the training
     texts counts, and is smoothed with the word's own share. The smoothing weighs more
     the more different words follow words as frequent as the first one. Counts of pairs
-    are read from a log-frequency Bloom filter. It grows with the number of pairs, so it
+    are read from a log-frequency Bloom filter and rounded down to a power of two, so the
+    probabilities of all words after a given one add up to between a half and 1, but for
+    the few pairs that the filter reports too high. It grows with the number of pairs, so it
     is cut into parts of bounded size; blocks of texts ask each part for the counts they need.
     """
     context = documents.sparkSession.sparkContext
@@ -280,7 +282,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
                     c[c == 0] = found[np.searchsorted(names, rare)]
                     before = _shifted(c, at)
                     level = found[np.searchsorted(names, pairs)]
-                    pair = np.where(level > 0, 1.5 * 2.0 ** (level - 1) - 0.5, 0.0)[back]
+                    pair = np.where(level > 0, 2.0 ** (level - 1), 0.0)[back]
                     alone = (c + 1) / (total + types + 1)
                     share = np.where(before > 0, np.minimum(pair / np.maximum(before, 1), 1), alone)
                     weight = variety[(pairs & _LOW).astype(np.int64)][back]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import tempfile
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,3 +47,12 @@ def small_batches(frame: DataFrame) -> DataFrame:
     if "spark.sql.execution.arrow.maxBytesPerBatch" not in conf.getAll:
         conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
     return frame
+
+
+def release_memory() -> None:
+    """Give back what this worker process has freed; Spark reuses workers, and earlier stages may have needed much."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)

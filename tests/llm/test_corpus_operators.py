@@ -178,6 +178,16 @@ def test_scores_add_up_over_words_and_ends(rows, nothing):
     assert score_texts(nothing, rows).count() == 0
 
 
+def test_probabilities_after_a_word_add_up_to_at_most_one(spark):
+    followers = [f"w{i}" for i in range(40)]
+    training = [f"the {w}" for i, w in enumerate(followers) for _ in range(i % 9 + 1)] + ["the"] * 3 + ["a the w1"] * 5
+    texts = ["the"] + [f"the {w}" for w in [*followers, "a", "the"]]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id bigint, text string")
+    found = by_id(score_texts(frame, spark.createDataFrame([(t,) for t in training], "text string")))
+    # no outcome may take more than its share: these are different texts
+    assert 0.2 < sum(10 ** r.score for r in found.values()) <= 1.01
+
+
 def test_scores_know_pairs_of_rare_words(spark, rows):
     rare = words(LONG)[40_000:40_030]
     frame = spark.createDataFrame([(1, " ".join(rare)), (2, " ".join(rare[::-1]))], "id bigint, text string")
