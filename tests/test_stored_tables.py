@@ -106,3 +106,22 @@ def test_one_differing_file_among_many_is_found(spark, data_root, scratch):
     assert all(r.ok for r in found.values() if r is not bad)
     with pytest.raises(ValueError, match="referral_cvg"):
         require_valid_sources(spark, folder)
+
+
+def test_separate_site_tables_are_merged(spark):
+    from carepath.sources.site_tables import merge_site_tables
+
+    # made-up rows of a site's separate tables, some keys under the site's own names
+    site = {
+        "patient": spark.createDataFrame([("Z1", "Ann"), ("Z2", "Bo")], "pat_id string, pat_first_name string"),
+        "patient_4": spark.createDataFrame([("Z2", 1)], "pat_id string, pat_living_stat_c int"),
+        "zc_sex": spark.createDataFrame([(1, "Female")], "code int, name string"),
+        "zc_state": spark.createDataFrame([(1, "Ohio")], "code int, name string"),
+        "clarity_dep": spark.createDataFrame([(7, "Cardiology")], "department_id bigint, department_name string"),
+        "zc_pat_race": spark.createDataFrame([(3, "Other")], "id bigint, name string"),
+    }
+    merged = merge_site_tables(site)
+    assert rows_of(merged["patient"].select("pat_id", "pat_living_stat_c", "send_sms_yn")) == {("Z1", None, None): 1, ("Z2", 1, None): 1}
+    assert rows_of(merged["zc_codes"]) == {("zc_sex", 1, "Female"): 1, ("zc_state", 1, "Ohio"): 1}
+    assert rows_of(merged["master_details"].select("source", "id", "department_name", "name")) == {
+        ("clarity_dep", 7, "Cardiology", None): 1, ("zc_pat_race", 3, None, "Other"): 1}
