@@ -135,3 +135,10 @@ def test_in_scope_orders_is_the_intersection_of_the_single_filters(spark, data_r
     src = Sources.from_folder(spark, folder)
     no_lists = WorklistConfig(excluded_order_types=(), excluded_order_classes=(), excluded_proc_categories=())
     assert ids(filtered_orders(src, no_lists)) == ids(filters.unexpired_orders(spark, folder))
+
+
+def test_encounters_are_read_once_and_diagnoses_meet_the_worklist_rows(spark, data_root):
+    for job in (worklist.unscheduled_referral_worklist, worklist.unscheduled_referrals):
+        plan = _plan(job(spark, _folder(data_root)))
+        assert plan.count("/pat_enc.parquet]") == 1, job.__name__
+        assert plan.count("/pat_enc_dx.parquet]") == 1, job.__name__
