@@ -19,9 +19,11 @@ from carepath.sources.tables import Sources
 from carepath.sources.versions import VersionedTable
 
 
-def activity_table_load(spark: SparkSession, folder: str, database: str = "worklist_activity") -> DataFrame:
+def activity_table_load(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Stores the activity tables by their join keys, so that daily jobs need not rearrange
-    them, and reports how evenly the keys are spread."""
+    them, and reports how evenly the keys are spread.  ``database`` defaults to a new one;
+    name the same one each day to replace its tables."""
+    database = database or f"worklist_activity_{uuid.uuid4().hex}"
     load_activity_tables(Sources.from_folder(spark, folder), database)
     return key_spread(spark, database)
 

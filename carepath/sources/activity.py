@@ -26,6 +26,9 @@ def load_activity_tables(src: Sources, database: str, buckets: int | None = None
     shuffle partitions; aim at some hundred megabytes of the largest table in each.
     Rows meet their bucket in a rebalancing shuffle, which adaptive execution splits
     where a key (or NULL) holds very many rows, so no task writes such a key alone.
+
+    Replacing a copy needs a catalog that outlives the session, such as a Hive metastore;
+    without one, Spark refuses to write over files of a table it does not know.
     """
     spark = src.spark
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
