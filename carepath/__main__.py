@@ -7,7 +7,7 @@ import datetime as dt
 import json
 import sys
 
-from carepath.config import AS_OF_CONF_KEY, WorklistConfig, default_run_date
+from carepath.config import AS_OF_CONF_KEY, SETTINGS_CONF_KEY, WorklistConfig, default_run_date
 from carepath.session import build_session
 
 
@@ -16,7 +16,7 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("validate", "run", "stream", "report"):
         p = sub.add_parser(name)
-        p.add_argument("--sources", required=True, help="folder with one <table>.parquet per table")
+        p.add_argument("--sources", required=True, help="folder with one <table>.parquet per table; run and report also take catalog:DATABASE or a jdbc: URL")
         p.add_argument("--master", default=None, help="Spark master, default from spark-submit")
         p.add_argument("--as-of", default=None, help="run date YYYY-MM-DD (default: today)")
     sub.choices["run"].add_argument("--output", required=True)
@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     sub.choices["stream"].add_argument("--table", required=True, help="where the current pairs are published")
     sub.choices["stream"].add_argument("--checkpoint", required=True, help="reliable folder for stream progress")
     sub.choices["stream"].add_argument("--continuous", action="store_true", help="keep running")
-    for name in ("run", "stream"):
+    for name in ("run", "stream", "report"):
         sub.choices[name].add_argument(
             "--settings", help="JSON file with fields of WorklistConfig, such as a site's exclusion lists")
     args = parser.parse_args(argv)
@@ -59,7 +59,14 @@ def main(argv: list[str] | None = None) -> int:
         jobs = named_jobs()
         if args.job not in jobs:
             parser.error(f"unknown job {args.job!r}; choose from {', '.join(sorted(jobs))}")
-        write_extract(jobs[args.job](spark, args.sources), args.output, fmt=args.format, order=None)
+        before = spark.conf.get(SETTINGS_CONF_KEY, None)
+        if settings:
+            spark.conf.set(SETTINGS_CONF_KEY, json.dumps(settings))
+        try:
+            write_extract(jobs[args.job](spark, args.sources), args.output, fmt=args.format, order=None)
+        finally:
+            if settings:
+                spark.conf.unset(SETTINGS_CONF_KEY) if before is None else spark.conf.set(SETTINGS_CONF_KEY, before)
         return 0
     if args.command == "run":
         from carepath.jobs.worklist import run_worklist

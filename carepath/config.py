@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import json
 import os
 
 # Scheduling-status names that take a referral off the worklist.  Names are
@@ -61,6 +62,8 @@ OPTIONAL_EXCLUDED_ORDER_TYPE_NAMES: tuple[str, ...] = (
 # date, for reruns of an earlier day and for tests.
 AS_OF_CONF_KEY = "carepath.asOf"
 AS_OF_VARIABLE = "CAREPATH_AS_OF"
+# Session setting with other fields of WorklistConfig, as a JSON object.
+SETTINGS_CONF_KEY = "carepath.settings"
 
 
 def default_run_date() -> dt.date:
@@ -123,10 +126,8 @@ class WorklistConfig:
 
     @classmethod
     def from_session(cls, spark, **changes) -> "WorklistConfig":
-        """Default parameters, with the run date taken from ``carepath.asOf``
-        in the session configuration when it is set."""
+        """The session's parameters: the run date in ``carepath.asOf`` and the fields in
+        ``carepath.settings``, where set, then ``changes``."""
         as_of = spark.conf.get(AS_OF_CONF_KEY, None)
-        if as_of:
-            changes.setdefault("as_of", dt.date.fromisoformat(as_of.strip()))
-        return cls(**changes)
-
+        found = {"as_of": dt.date.fromisoformat(as_of.strip())} if as_of else {}
+        return cls(**{**found, **json.loads(spark.conf.get(SETTINGS_CONF_KEY, None) or "{}"), **changes})

@@ -11,4 +11,4 @@ from carepath.sources.tables import Sources
 
 def job_inputs(spark: SparkSession, folder: str, **changes) -> tuple[Sources, WorklistConfig]:
     """Sources read from ``folder`` and the session's parameters with ``changes``."""
-    return Sources.from_folder(spark, folder), WorklistConfig.from_session(spark, **changes)
+    return Sources.at(spark, folder), WorklistConfig.from_session(spark, **changes)

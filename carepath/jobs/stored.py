@@ -24,7 +24,7 @@ def activity_table_load(spark: SparkSession, folder: str, database: str | None =
     them, and reports how evenly the keys are spread.  ``database`` defaults to a new one;
     name the same one each day to replace its tables."""
     database = database or f"worklist_activity_{uuid.uuid4().hex}"
-    load_activity_tables(Sources.from_folder(spark, folder), database)
+    load_activity_tables(Sources.at(spark, folder), database)
     return key_spread(spark, database)
 
 

@@ -95,7 +95,7 @@ def unscheduled_referrals_type_name_excluded(
     spark: SparkSession, folder: str, names: tuple[str, ...] = OPTIONAL_EXCLUDED_ORDER_TYPE_NAMES
 ) -> DataFrame:
     """Worklist pairs without orders of the named types; an empty list excludes none."""
-    src = Sources.from_folder(spark, folder)
+    src = Sources.at(spark, folder)
     base = WorklistConfig.from_session(spark)
     return worklist_plans.unscheduled_referral_pairs(src, base.replace(excluded_order_type_names=names))
 
@@ -259,7 +259,7 @@ def run_worklist(
     if columns not in ("extract", "worklist"):
         raise ValueError("columns must be 'extract' or 'worklist'")
     cfg = cfg or WorklistConfig.from_session(spark)
-    src = sources if isinstance(sources, Sources) else Sources.from_folder(spark, sources)
+    src = sources if isinstance(sources, Sources) else Sources.at(spark, sources)
     if src.folder is not None:
         require_valid_sources(spark, src.folder)
     detail = columns == "extract"

@@ -69,6 +69,16 @@ class Sources:
         self._absent: set[str] = set()
         self._present: set[str] | None = None
 
+    @classmethod
+    def at(cls, spark: SparkSession, place: str) -> "Sources":
+        """The tables at ``place``: a folder, ``catalog:DATABASE`` for tables of the
+        session's catalog, or a ``jdbc:`` URL."""
+        if place.startswith("jdbc:"):
+            return cls.from_jdbc(spark, place)
+        if place.startswith("catalog:"):
+            return cls.from_catalog(spark, place.removeprefix("catalog:"))
+        return cls.from_folder(spark, place)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Sources":
         return cls(spark, folder=folder)

@@ -10,10 +10,10 @@ the only state is, per referral, "has it any undated appointment?":
   referral in Spark's state store; the checkpoint folder records source
   offsets and state, so a restarted query resumes where it stopped
   without losing or double counting files;
-* after every micro-batch, ``foreachBatch`` receives the referrals that
-  are fully scheduled, anti-joins the static pairs with them and
-  publishes the current pair set as a new version, so readers never see part of one.
-  A replayed batch publishes the same result;
+* after every micro-batch, ``foreachBatch`` receives the referrals with new
+  appointments.  Pairs are published in parts by referral; only parts in which a
+  referral leaves or returns are written again, as a new version, so the cost follows
+  the changes and readers never see half of one.  A replayed batch publishes the same result;
 * a restart first publishes the pairs that follow from the saved state, so a
   new run date or changed referrals show even when no appointment arrives.  The very
   first start does so only when no appointment file waits, so that it never shows
@@ -66,6 +66,42 @@ def current_pairs(base_pairs: DataFrame, scheduled: DataFrame) -> DataFrame:
     return base_pairs.join(keys, base_pairs["referral_id"] == keys["__rid"], "left_anti")
 
 
+class PublishedPairs:
+    """The current pair set as a version in ``parts`` parts, by referral."""
+
+    VERSION = "pairs"
+
+    def __init__(self, table: VersionedTable, base_pairs: DataFrame, parts: int):
+        self.table, self.base_pairs = table, base_pairs
+        self.part = F.pmod(F.xxhash64("referral_id"), F.lit(parts)).cast("int").alias("part")
+
+    def _publish(self, pairs: DataFrame, only: set[int] | None = None) -> None:
+        # Readers that opened one of the last few pair sets can finish.
+        self.table.publish(pairs.select(*self.base_pairs.columns, self.part), self.VERSION, keep_replaced=3, part="part", only=only)
+
+    def _parts_of(self, referrals: DataFrame) -> set[int]:
+        return {row.part for row in referrals.select(self.part).distinct().collect()}
+
+    def replace(self, state: DataFrame) -> None:
+        """Publishes all pairs, given the state of every referral with appointments."""
+        self._publish(current_pairs(self.base_pairs, fully_scheduled(state)))
+
+    def update(self, state: DataFrame) -> None:
+        """Publishes the parts that change, given the new state of some referrals."""
+        known = state.join(self.base_pairs, "referral_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        shown = self.table.read(self.VERSION, self._parts_of(known))
+        on_list = shown.select("referral_id", F.lit(True).alias("shown")).distinct()
+        moved = known.join(on_list, "referral_id", "left").where(
+            F.col("any_undated") != F.coalesce("shown", F.lit(False))
+        ).select("referral_id", "any_undated").persist(StorageLevel.MEMORY_AND_DISK)
+        if changed := self._parts_of(moved):
+            staying = self.table.read(self.VERSION, changed).join(moved, "referral_id", "left_anti")
+            returning = self.base_pairs.join(moved.where("any_undated"), "referral_id", "left_semi")
+            self._publish(staying.unionByName(returning), changed)
+        moved.unpersist()
+        known.unpersist()
+
+
 def _any_file(spark: SparkSession, pattern: str) -> bool:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path))
@@ -108,31 +144,30 @@ def start_pair_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    parts: int = 64,
 ) -> PairStream:
     """Starts the stream; the folder ``table`` receives the current pair set after each batch.
-    Readers use ``VersionedTable(spark, table).read()``."""
+    Readers use ``VersionedTable(spark, table).read()``.  ``parts`` is the number of parts
+    that a batch can rewrite on their own; each restart may choose another."""
     cfg = cfg or WorklistConfig.from_session(spark)
     src = Sources.from_folder(spark, folder)
     base = referral_order_rows(src, cfg).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     # The state store keeps one flag per referral; each batch hands on only
-    # the referrals that are fully scheduled.
-    scheduled = fully_scheduled(
-        referral_schedule_state(appointment_stream(spark, appointments_path, file_glob, max_files_per_trigger))
-    )
-
-    published = VersionedTable(spark, table)
+    # the referrals with new appointments.
+    state = referral_schedule_state(appointment_stream(spark, appointments_path, file_glob, max_files_per_trigger))
+    published = PublishedPairs(VersionedTable(spark, table), base, parts)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        # Readers that opened one of the last few pair sets can finish.
-        published.publish(current_pairs(base, batch), "pairs", keep_replaced=3)
+        # The first batch's referrals are all that have appointments so far.
+        (published.update if epoch_id else published.replace)(batch)
 
     restarted = _any_file(spark, f"{checkpoint.rstrip('/')}/commits/[0-9]*")
     if restarted or not _any_file(spark, f"{appointments_path.rstrip('/')}/{file_glob or '[!._]*'}"):
-        publish(fully_scheduled(saved_schedule_state(spark, checkpoint)), -1)
+        published.replace(saved_schedule_state(spark, checkpoint))
     writer = (
-        scheduled.writeStream.outputMode("complete")
+        state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return PairStream(writer.start(), published, base)
+    return PairStream(writer.start(), published.table, base)

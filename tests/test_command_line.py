@@ -7,7 +7,9 @@ from carepath.__main__ import main
 from carepath.config import AS_OF_CONF_KEY, WorklistConfig
 from carepath.jobs.worklist import unscheduled_referral_worklist
 from carepath.plans import worklist as plans
+from carepath.schemas import CORE_TABLES
 from carepath.sources.tables import Sources
+from tests.helpers import rows_of
 
 
 def test_validate_and_run(spark, data_root, scratch):
@@ -55,3 +57,21 @@ def test_report_writes_a_named_job(spark, data_root, scratch):
         assert written == collections.Counter(map(tuple, worklist_age_bands(spark, folder).collect()))
     finally:
         spark.conf.unset(AS_OF_CONF_KEY)
+
+
+def test_report_takes_settings_and_catalog_tables(spark, data_root, scratch):
+    folder, out, settings = f"{data_root}/sf0.001", f"{scratch}/pairs", f"{scratch}/settings.json"
+    with open(settings, "w") as f:
+        json.dump({"excluded_order_types": []}, f)
+    src = Sources.from_folder(spark, folder)
+    spark.sql("create database if not exists report_sources")
+    for table in CORE_TABLES:
+        src.table(table).write.mode("overwrite").saveAsTable(f"report_sources.{table}")
+    try:
+        assert main(["report", "unscheduled_referral_pairs", "--sources", "catalog:report_sources", "--output", out,
+                     "--as-of", "2025-06-30", "--settings", settings]) == 0
+        want = rows_of(plans.unscheduled_referral_pairs(src, WorklistConfig(excluded_order_types=())))
+        assert rows_of(spark.read.parquet(out)) == want
+        assert want != rows_of(plans.unscheduled_referral_pairs(src, WorklistConfig.from_session(spark)))
+    finally:
+        spark.conf.unset(AS_OF_CONF_KEY)

@@ -3,6 +3,7 @@ and restart from the checkpoint."""
 
 import datetime as dt
 import random
+from unittest import mock
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from carepath.config import WorklistConfig
 from carepath.plans.worklist import unscheduled_referral_pairs
 from carepath.sources.tables import Sources
 from carepath.sources.versions import VersionedTable
-from carepath.streaming.pairs import start_pair_stream
+from carepath.streaming.pairs import PublishedPairs, start_pair_stream
 from tests.helpers import rows_of
 
 
@@ -90,8 +91,6 @@ def test_start_publishes_without_new_appointments(spark, data_root, scratch):
 
 
 def test_first_start_shows_no_pairs_of_appointments_still_to_be_read(spark, data_root, scratch):
-    from unittest import mock
-
     folder = f"{data_root}/sf0.001"
     shown = []
     publish = VersionedTable.publish
@@ -103,3 +102,37 @@ def test_first_start_shows_no_pairs_of_appointments_still_to_be_read(spark, data
     with mock.patch.object(VersionedTable, "publish", watched):
         start_pair_stream(spark, folder, folder, f"{scratch}/pairs", f"{scratch}/checkpoint", file_glob="f_sched_appt.parquet").wait()
     assert shown and all(rows == _batch_pairs(spark, folder, spark.read.parquet(f"{folder}/f_sched_appt.parquet")) for rows in shown)
+
+
+def test_a_batch_rewrites_only_the_parts_it_changes(spark, data_root, scratch):
+    import json
+
+    folder, incoming, table = f"{data_root}/sf0.001", f"{scratch}/incoming", f"{scratch}/pairs"
+    appts = spark.read.parquet(f"{folder}/f_sched_appt.parquet")
+    appts.write.parquet(incoming)
+
+    def files():
+        with open(f"{table}/versions.json") as f:
+            return json.load(f)["versions"]["pairs"]["parts"]
+
+    steps = []
+    update = PublishedPairs.update
+
+    def watched(self, state):
+        before = files()
+        update(self, state)
+        steps.append((before, files()))
+
+    start_pair_stream(spark, folder, incoming, table, f"{scratch}/checkpoint").wait()
+    shown = VersionedTable(spark, table).read()
+    target = shown.join(appts, "referral_id", "left_anti").first().referral_id
+    # A made-up dated appointment takes one referral off the list; its copy then changes nothing.
+    row = appts.where("contact_date is not null").limit(1).withColumn("referral_id", F.lit(target).cast("bigint"))
+    with mock.patch.object(PublishedPairs, "update", watched):
+        for _ in range(2):
+            row.write.mode("append").parquet(incoming)
+            start_pair_stream(spark, folder, incoming, table, f"{scratch}/checkpoint").wait()
+    (before, after), (again, still) = steps
+    assert len(before) > 10 and sum(before[p] != after.get(p) for p in before) == 1
+    assert again == still
+    assert rows_of(VersionedTable(spark, table).read()) == _batch_pairs(spark, folder, spark.read.parquet(incoming))
