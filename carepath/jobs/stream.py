@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carepath.config import WorklistConfig
 from carepath.sources.staging import checkpoint_root
+from carepath.sources.tables import table_path
 from carepath.streaming.pairs import start_pair_stream
 
 
@@ -19,14 +20,18 @@ def unscheduled_referral_pairs_stream(spark: SparkSession, folder: str) -> DataF
     the session's reliable checkpoint folder.
     """
     run = f"{checkpoint_root(spark).rstrip('/')}/pair-stream-{uuid.uuid4().hex}"
+    # A table is one file or a folder of files; a file stream reads folders only.
+    table = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(folder, "f_sched_appt"))
+    files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    one_file = files.getFileStatus(table).isFile()
     stream = start_pair_stream(
         spark,
         folder,
-        appointments_path=folder,
+        appointments_path=folder if one_file else table_path(folder, "f_sched_appt"),
         table=f"{run}/pairs",
         checkpoint=f"{run}/checkpoint",
         cfg=WorklistConfig.from_session(spark),
-        file_glob="f_sched_appt.parquet",
+        file_glob=table.getName() if one_file else None,
     )
     stream.wait()
     return stream.table.read()

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from carepath.config import WorklistConfig
+from carepath.jobs.stream import unscheduled_referral_pairs_stream
 from carepath.plans.worklist import unscheduled_referral_pairs
 from carepath.sources.tables import Sources
 from carepath.sources.versions import VersionedTable
@@ -51,6 +52,18 @@ def test_stream_matches_batch_and_survives_restart(spark, data_root, scratch):
     assert rows_of(VersionedTable(spark, pairs_table).read()) == _batch_pairs(spark, folder, full)
 
 
+def test_job_reads_appointments_kept_in_a_folder_of_files(spark, data_root, scratch):
+    import os
+
+    folder = f"{data_root}/sf0.001"
+    for name in os.listdir(folder):
+        if name != "f_sched_appt.parquet":
+            os.symlink(f"{folder}/{name}", f"{scratch}/{name}")
+    appts = spark.read.parquet(f"{folder}/f_sched_appt.parquet")
+    appts.repartition(3).write.parquet(f"{scratch}/f_sched_appt.parquet")
+    assert rows_of(unscheduled_referral_pairs_stream(spark, scratch)) == _batch_pairs(spark, folder, appts)
+
+
 def test_pair_leaves_and_returns(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     pairs = unscheduled_referral_pairs(Sources.from_folder(spark, folder), WorklistConfig())
