@@ -152,6 +152,32 @@ def referral_info(src: Sources, cfg: WorklistConfig, detail: bool = False, cover
     return rows.select(*columns)
 
 
+# Columns of referral_info that come from the patient and from the referral.
+PATIENT_COLUMNS = (
+    "pat_mrn_id", "pat_first_name", "pat_last_name", "birth_date", "pat_living_stat_c", "send_sms_yn",
+) + PATIENT_DETAIL_COLUMNS
+REFERRAL_COLUMNS = ("entry_date", "close_date", "sched_status") + REFERRAL_DETAIL_COLUMNS
+
+
+def referral_keys(src: Sources, cfg: WorklistConfig) -> DataFrame:
+    """The ids in ``referral_info``, each combination once, for rows that get the
+    other columns from ``with_referral_details``."""
+    return referral_info(src, cfg).select("referral_id", "order_id", "pat_id", "cvg_id").distinct()
+
+
+def with_referral_details(src: Sources, cfg: WorklistConfig, rows: DataFrame, prefix: str = "") -> DataFrame:
+    """Adds the patient's and the referral's columns of the detailed ``referral_info`` to
+    rows that have its ids; all names carry ``prefix``."""
+    ref = recent_referrals(src, cfg)
+    patients = _patient_details(src, semi_join(living_patients(src, cfg), ref, "pat_id", "pat_id"))
+    patients = patients.withColumn("birth_date", calendar_day("birth_date")).select("pat_id", *PATIENT_COLUMNS)
+    referrals = _referral_details(src, ref).select("referral_id", "pat_id", *REFERRAL_COLUMNS)
+    # Referrals come last: their ids spread the rows evenly, and the extract's DISTINCT can use that.
+    for details, keys in ((patients, ["pat_id"]), (referrals, ["referral_id", "pat_id"])):
+        rows = rows.join(details.toDF(*[prefix + c for c in details.columns]), [prefix + k for k in keys])
+    return rows
+
+
 def worklist_referral_keys(referrals: DataFrame) -> DataFrame:
     """Distinct referral ids of ``referral_info`` with their row counts."""
     return referrals.groupBy("referral_id").agg(F.count(F.lit(1)).alias("rows"))

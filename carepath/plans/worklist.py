@@ -40,7 +40,9 @@ from carepath.plans.referrals import (
     rank1_spans,
     recent_referrals,
     referral_info,
+    referral_keys,
     schedule_info,
+    with_referral_details,
 )
 from carepath.sources.tables import Sources
 
@@ -55,8 +57,8 @@ class WorklistStages:
     coverage: DataFrame
     # True when ``coverage`` numbers every span; False when it holds only rank 1.
     coverage_fully_ranked: bool = True
-    # Where to look up the diagnoses' names once they have met the rows; None when
-    # ``diagnoses`` has its names or none are needed.
+    # Where to look up the diagnoses' names and the details of referrals and patients once
+    # the rows are joined; None when the datasets have them or none are needed.
     names_from: Sources | None = None
 
 
@@ -82,11 +84,15 @@ def build_stages(
     once instead of once per dataset they narrow.
     """
     keep = stage or (lambda name, df: df)
-    referrals = keep("referral_info", referral_info(src, cfg, detail))
-    # Orders that no recent referral links to never reach the worklist.
+    # Unstaged, only ids go through the joins; the details of referrals and patients follow.
+    late = detail and not narrow and stage is None
+    referrals = keep("referral_info", referral_keys(src, cfg) if late else referral_info(src, cfg, detail))
+    # Orders that no recent, unscheduled referral links to never reach the worklist.
     links = referrals
     if stage is None:
         links = semi_join(src.table("referral_order_id"), recent_referrals(src, cfg), "referral_id", "referral_id")
+        if late:
+            links = drop_fully_scheduled(links, src.table("f_sched_appt"), "referral_id", "contact_date")
     # The lean worklist outputs neither order status nor patient class.
     orders = keep("order_info", order_info(src, cfg, detail, statuses=detail or narrow, links=links, found_csn=not narrow))
     if not narrow:
@@ -99,13 +105,13 @@ def build_stages(
         if detail and stage is None:
             # Unstaged, the detailed datasets would be recomputed inside every
             # dataset they narrow; the lean forms carry the same keys.
-            referral_keys, order_keys = referral_info(src, cfg), order_info(src, cfg)
+            narrow_referrals, order_keys = referral_info(src, cfg), order_info(src, cfg)
         else:
-            referral_keys, order_keys = referrals, orders
-        appointments = schedule_info(src, referral_keys)
+            narrow_referrals, order_keys = referrals, orders
+        appointments = schedule_info(src, narrow_referrals)
         diagnoses = encounter_dx(src, order_keys, detail)
         cpt = procedure_cpt(src, order_keys)
-        spans_of = referral_keys
+        spans_of = narrow_referrals
     appointments = keep("schedule_info", appointments)
     diagnoses = keep("encounter_dx", diagnoses)
     cpt = keep("procedure_cpt", cpt)
@@ -126,10 +132,11 @@ def assemble(stages: WorklistStages, cfg: WorklistConfig) -> DataFrame:
     (``r_``, ``o_``, ``a_``, ``d_``, ``c_``, ``v_``).  No DISTINCT yet."""
     r = _prefixed(stages.referrals, "r_")
     o = _prefixed(stages.orders, "o_")
-    rows = r.join(o, r["r_order_id"] == o["o_order_proc_id"], "inner")
+    # Scheduled referrals go first, while the rows are short and lie by referral.
     a = _prefixed(stages.appointments, "a_").withColumnRenamed("a_referral_id", "r_referral_id")
-    rows = keep_unscheduled(rows, a, "r_referral_id", "a_contact_date")
+    rows = keep_unscheduled(r, a, "r_referral_id", "a_contact_date")
     rows = rows.withColumn("a_referral_id", F.col("r_referral_id"))
+    rows = rows.join(o, rows["r_order_id"] == o["o_order_proc_id"], "inner")
     d = _prefixed(stages.diagnoses, "d_")
     encounter = "o_found_csn" if "o_found_csn" in rows.columns else "o_order_csn"
     rows = rows.join(d, rows[encounter] == d["d_pat_enc_csn_id"], "left")
@@ -150,6 +157,8 @@ def assemble(stages: WorklistStages, cfg: WorklistConfig) -> DataFrame:
         start="v_mem_eff_from_date",
         end="v_mem_eff_to_date",
     )
+    if "r_entry_date" not in rows.columns:
+        rows = with_referral_details(stages.names_from, cfg, rows, "r_")
     return rows.withColumn("__order_age", days_from("o_order_date", cfg.as_of)).drop("__at")
 
 

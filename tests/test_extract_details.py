@@ -5,6 +5,8 @@ ids in the given tables, with invented names, codes and addresses.
 """
 
 import collections
+import contextlib
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -264,3 +266,21 @@ def test_a_missing_provider_or_location_hides_what_lies_behind_it(spark, detaile
         "order_provider_npi", "ordering_provider_specialty", "referred_to_provider_npi",
         "referred_from_location_address1", "referred_to_location_address").distinct().collect()
     assert [tuple(r) for r in rows] == [(None,) * 5]
+
+
+def test_details_of_patients_and_referrals_join_last(spark, data_root):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "1000"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        extract = unscheduled_referrals(Sources.from_folder(spark, f"{data_root}/sf0.001"), WorklistConfig())
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            extract.explain("formatted")
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    shuffled = [step.split("\nArguments")[0] for step in plan.getvalue().split("\n\n") if ") Exchange" in step.split("\n")[0]]
+    # Orders and patients' addresses travel together only once.
+    with_rows = [step for step in shuffled if "add_line_1#" in step and "order_proc_id#" in step]
+    assert len(shuffled) > 20 and len(with_rows) == 1
